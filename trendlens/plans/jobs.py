@@ -204,3 +204,116 @@ COUNT_COUNTRY_ROWS_SQL = """
 SELECT count(*)::BIGINT AS n FROM (SELECT DISTINCT * FROM trending_rows)
 WHERE substr(file_name, 1, 2) = 'US'
 """
+
+_EM = JOINED_ROWS_SQL + f", em AS ({ENGAGEMENT_METRICS_SELECT})"
+_ENG_ORDER = ("round(engagement_rate, 6) DESC NULLS LAST, title ASC NULLS LAST, "
+              "trending_year ASC NULLS LAST, upload_year ASC NULLS LAST, category ASC NULLS LAST")
+_TAG_ORDER = "num_tags DESC NULLS LAST, tag ASC NULLS LAST, upload_year ASC NULLS LAST"
+_CAT_ORDER = "num_categories DESC NULLS LAST, category ASC NULLS LAST"
+
+
+def _with_tags(select: str, normalized: bool = False) -> str:
+    """SQL that defines `tc` as a tag table, then runs `select` over it."""
+    inner = tag_count_normalized_select(False) if normalized else TAG_COUNT_SELECT
+    # The tag SELECT continues the WITH list; wrap its final SELECT as `tc`.
+    head, final = inner.rsplit("SELECT country, upload_year,", 1)
+    return (JOINED_ROWS_SQL + head + ", tc AS (SELECT country, upload_year," + final + ")\n"
+            + select)
+
+
+RANK_ENGAGEMENT_WITHIN_COUNTRY_SQL = _EM + f"""
+SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY {_ENG_ORDER}) AS INT) AS rank,
+  title, trending_year, upload_year, category, engagement_rate FROM em
+"""
+
+TOP_ENGAGEMENT_PER_COUNTRY_SQL = f"""
+SELECT country, rank, title, engagement_rate FROM ({RANK_ENGAGEMENT_WITHIN_COUNTRY_SQL}) WHERE rank <= 5
+"""
+
+_CC = _EM + f", cc AS (SELECT country, category, count(*)::BIGINT AS num_categories FROM em GROUP BY ALL)"
+
+TOP_CATEGORIES_PER_COUNTRY_SQL = _CC + f"""
+SELECT * FROM (SELECT country,
+  CAST(row_number() OVER (PARTITION BY country ORDER BY {_CAT_ORDER}) AS INT) AS rank,
+  category, num_categories FROM cc) WHERE rank <= 5
+"""
+
+RANK_TAGS_WITHIN_COUNTRY_SQL = _with_tags(f"""
+SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY {_TAG_ORDER}) AS INT) AS rank,
+  tag, upload_year, num_tags FROM tc
+""")
+
+TOP_TAGS_PER_COUNTRY_SQL = f"""
+SELECT country, rank, tag, num_tags FROM ({RANK_TAGS_WITHIN_COUNTRY_SQL}) WHERE rank <= 5
+"""
+
+TOP_NORMALIZED_TAGS_PER_COUNTRY_SQL = _with_tags(f"""
+SELECT country, rank, tag, num_tags FROM (SELECT *,
+  CAST(row_number() OVER (PARTITION BY country ORDER BY {_TAG_ORDER}) AS INT) AS rank FROM tc)
+WHERE rank <= 5
+""", normalized=True)
+
+TOP_TAGS_MERGED_YEARS_SQL = _with_tags("""
+SELECT country, rank, tag, num_tags FROM (SELECT country, tag, num_tags,
+  CAST(row_number() OVER (PARTITION BY country ORDER BY num_tags DESC, tag ASC NULLS LAST) AS INT) AS rank
+  FROM (SELECT country, tag, sum(num_tags)::BIGINT AS num_tags FROM tc GROUP BY ALL))
+WHERE rank <= 5
+""", normalized=True)
+
+COUNTRY_TOP_ENGAGEMENT_SQL = _EM + f"""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY {_ENG_ORDER}) AS INT) AS position, *
+  FROM em WHERE country = 'US') WHERE position <= 10
+"""
+
+COUNTRY_TOP_TAGS_SQL = _with_tags(f"""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY {_TAG_ORDER}) AS INT) AS position,
+  upload_year, tag, num_tags FROM tc WHERE country = 'US') WHERE position <= 20
+""")
+
+COUNTRY_CATEGORIES_SORTED_SQL = _CC + f"""
+SELECT CAST(row_number() OVER (ORDER BY {_CAT_ORDER}) AS INT) AS position, category, num_categories
+FROM cc WHERE country = 'US'
+"""
+
+ENGAGEMENT_GLOBAL_ORDER_SQL = _EM + """
+SELECT row_number() OVER (ORDER BY round(engagement_rate, 6) DESC NULLS LAST, country ASC NULLS LAST,
+  title ASC NULLS LAST, trending_year ASC NULLS LAST, upload_year ASC NULLS LAST,
+  category ASC NULLS LAST)::BIGINT AS position,
+  country, title, trending_year, upload_year, category, engagement_rate FROM em
+"""
+
+TAG_GLOBAL_ORDER_SQL = _with_tags("""
+SELECT row_number() OVER (ORDER BY num_tags DESC NULLS LAST, country ASC NULLS LAST,
+  tag ASC NULLS LAST, upload_year ASC NULLS LAST)::BIGINT AS position,
+  country, upload_year, tag, num_tags FROM tc
+""")
+
+CATEGORY_SHARE_BY_COUNTRY_SQL = JOINED_ROWS_SQL + """
+SELECT country, category, count(*)::BIGINT AS rows,
+  count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
+FROM joined GROUP BY country, category
+"""
+
+CATEGORY_ENGAGEMENT_BY_YEAR_SQL = JOINED_ROWS_SQL + """
+SELECT country, trending_year, category, count(*)::BIGINT AS rows,
+  count(CASE WHEN n_views <> 0 THEN (n_likes + n_comments) / n_views END)::BIGINT AS rated_rows,
+  avg(CASE WHEN n_views <> 0 THEN (n_likes + n_comments) / n_views END) AS mean_rate
+FROM joined GROUP BY ALL
+"""
+
+NEW_YEAR_SPLIT_TITLES_SQL = _EM + """
+SELECT country, upload_year, category, title, count(DISTINCT trending_year)::BIGINT AS years,
+  sum(video_count)::BIGINT AS video_count
+FROM em WHERE trending_year IS NOT NULL GROUP BY ALL HAVING count(DISTINCT trending_year) >= 2
+"""
+
+TAG_OCCURRENCES_SQL = JOINED_ROWS_SQL.replace("joined AS (", "unused AS (") + r"""
+, pieces AS (
+  SELECT file_name, line_no, country, upload_year,
+    string_split(regexp_replace(translate(tags, '"[]', ''), '[\r\n]+', ' ', 'g'), '|') AS parts
+  FROM typed WHERE tags IS NOT NULL
+)
+SELECT file_name, line_no, CAST(pos AS INT) AS position, country, upload_year, parts[pos] AS tag
+FROM pieces, range(1, len(parts) + 1) r(pos)
+WHERE parts[pos] <> '' AND parts[pos] <> 'none'
+"""
