@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.operators import metrics, ranking, tags
+from trendlens.operators import metrics, ranking, search, tags
 from trendlens.operators.metrics import (
     CATEGORY_COUNT_SELECT,
     ENGAGEMENT_AVERAGES_SELECT,
@@ -188,6 +188,49 @@ def tag_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     return tags.tag_occurrences(records)
 
 
+# Search --------------------------------------------------------------------------
+
+def search_engagement(spark: SparkSession, folder: str, country: str = "US",
+                      query: str = "roundup") -> DataFrame:
+    """One country's engagement titles whose loose key contains the query's."""
+    return search.search_engagement(engagement_table(spark, folder), country, query)
+
+
+def search_engagement_unicode(spark: SparkSession, folder: str, country: str = "JP",
+                              query: str = "\u306e") -> DataFrame:
+    """As search_engagement, with a key that keeps letters and digits of every script."""
+    return search.search_engagement(engagement_table(spark, folder), country, query, unicode=True)
+
+
+def search_categories(spark: SparkSession, folder: str, country: str = "US",
+                      query: str = "m.s") -> DataFrame:
+    return search.search_categories(category_table(spark, folder), country, query)
+
+
+def search_tags(spark: SparkSession, folder: str, country: str = "US",
+                query: str = "^ro") -> DataFrame:
+    return search.search_tags(raw_tag_table(spark, folder), country, query)
+
+
+def search_all_countries(spark: SparkSession, folder: str, table: str = "tags",
+                         query: str = "news") -> DataFrame:
+    if table == search.ENGAGEMENT:
+        return search.search_all_countries(engagement_table(spark, folder), None, None, table, query)
+    if table == search.CATEGORIES:
+        return search.search_all_countries(None, category_table(spark, folder), None, table, query)
+    if table == search.TAGS:
+        return search.search_all_countries(None, None, raw_tag_table(spark, folder), table, query)
+    return spark.createDataFrame([], "country string, rank int, label string, value double")
+
+
+def search_request_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every logged search request: hit count and best-ranked hit."""
+    requests = tables.read_table(spark, folder, tables.SEARCH_REQUESTS)
+    engagement = engagement_table(spark, folder)
+    return search.answer_requests(requests, engagement, metrics.category_count(engagement),
+                                  raw_tag_table(spark, folder))
+
+
 # Reference SQL (DuckDB, tables as views under their own names) -------------------
 # Each states what its job returns, for comparison in tests.
 
@@ -317,3 +360,36 @@ SELECT file_name, line_no, CAST(pos AS INT) AS position, country, upload_year, p
 FROM pieces, range(1, len(parts) + 1) r(pos)
 WHERE parts[pos] <> '' AND parts[pos] <> 'none'
 """
+
+SEARCH_ENGAGEMENT_SQL = _EM + f"""
+SELECT country, rank, title, engagement_rate FROM (
+  SELECT country, CAST(row_number() OVER (ORDER BY {_ENG_ORDER}) AS INT) AS rank, title, engagement_rate
+  FROM em WHERE country = 'US')
+WHERE contains(coalesce(regexp_replace(lower(title), '[^a-z0-9]', '', 'g'), ''), 'roundup')
+"""
+
+SEARCH_ENGAGEMENT_UNICODE_SQL = _EM + f"""
+SELECT country, rank, title, engagement_rate FROM (
+  SELECT country, CAST(row_number() OVER (ORDER BY {_ENG_ORDER}) AS INT) AS rank, title, engagement_rate
+  FROM em WHERE country = 'JP')
+WHERE contains(coalesce(regexp_replace(lower(title), '[^\\p{{L}}\\p{{Nd}}]', '', 'g'), ''), '\u306e')
+"""
+
+SEARCH_CATEGORIES_SQL = _CC + f"""
+SELECT * FROM (SELECT country, CAST(row_number() OVER (ORDER BY {_CAT_ORDER}) AS INT) AS rank,
+  category, num_categories FROM cc WHERE country = 'US')
+WHERE coalesce(regexp_matches(lower(category), 'm.s'), false)
+"""
+
+SEARCH_TAGS_SQL = _with_tags(f"""
+SELECT * FROM (SELECT country, CAST(row_number() OVER (ORDER BY {_TAG_ORDER}) AS INT) AS rank,
+  tag, upload_year, num_tags FROM tc WHERE country = 'US')
+WHERE coalesce(regexp_matches(lower(tag), '^ro'), false)
+""")
+
+SEARCH_ALL_COUNTRIES_SQL = _with_tags(f"""
+SELECT country, rank, tag AS label, CAST(num_tags AS DOUBLE) AS value FROM (
+  SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY {_TAG_ORDER}) AS INT) AS rank,
+  tag, num_tags FROM tc)
+WHERE coalesce(regexp_matches(lower(tag), 'news'), false)
+""")
