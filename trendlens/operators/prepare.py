@@ -12,6 +12,11 @@ from trendlens.sources.categories import flatten_categories
 from trendlens.sources.snapshots import snapshot_records
 
 COUNTERS = ["views", "likes", "comment_count"]
+# Columns of the typed snapshot table, in order.
+TYPED_SNAPSHOT_COLUMNS = [
+    "file_name", "line_no", "country", "video_id", "title", "category_id", "category", "tags",
+    "trending_year", "upload_year", "views", "likes", "comment_count", "arrived_at",
+]
 
 
 def derive_years(df: DataFrame) -> DataFrame:

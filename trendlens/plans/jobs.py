@@ -11,16 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.operators import metrics, ranking, search, tags
+from trendlens.operators import activity, metrics, quality, ranking, search, summary, tags
 from trendlens.operators.metrics import (
     CATEGORY_COUNT_SELECT,
     ENGAGEMENT_AVERAGES_SELECT,
     ENGAGEMENT_METRICS_SELECT,
 )
-from trendlens.operators.prepare import JOINED_ROWS_SQL, derive_years, joined_rows
+from trendlens.operators.prepare import (
+    JOINED_ROWS_SQL,
+    TYPED_SNAPSHOT_COLUMNS,
+    derive_years,
+    joined_rows,
+    with_trending_day,
+)
 from trendlens.operators.tags import TAG_COUNT_SELECT, tag_count_normalized_select
+from trendlens.functions import valid_tag
 from trendlens.sources import tables
-from trendlens.sources.snapshots import country_of, snapshot_records
+from trendlens.sources.categories import check_documents, flatten_categories
+from trendlens.sources.snapshots import SNAPSHOT_COLUMNS, country_of, snapshot_records
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,6 +239,121 @@ def search_request_results(spark: SparkSession, folder: str) -> DataFrame:
                                   raw_tag_table(spark, folder))
 
 
+# Countries and summaries -------------------------------------------------------------
+
+def _countries(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_table(spark, folder, tables.COUNTRIES)
+
+
+def _tagged_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries with at least one kept raw tag piece, i.e. the countries of tag_count
+    (the category join repeats rows but never removes them, so it is skipped)."""
+    records = snapshot_records(_raw(spark, folder), ["tags"])
+    return tags.explode_tags(records.select("country", "tags")).where(
+        valid_tag("tag", drop_none=True)).select("country").distinct()
+
+
+def countries_with_data(spark: SparkSession, folder: str) -> DataFrame:
+    engaged = _raw(spark, folder).select(country_of("file_name").alias("country"))
+    return summary.countries_with_data(_countries(spark, folder), engaged,
+                                       _tagged_countries(spark, folder)).select("country", "name")
+
+
+def country_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.country_attributes(snapshot_records(_raw(spark, folder), []),
+                                      _countries(spark, folder))
+
+
+def country_map_summary(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    engagement = engagement_table(spark, folder)
+    return summary.country_map_summary(_countries(spark, folder), engagement,
+                                       metrics.category_count(engagement),
+                                       raw_tag_table(spark, folder), n)
+
+
+def country_digests(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    engagement = engagement_table(spark, folder)
+    return summary.country_digests(engagement, metrics.category_count(engagement),
+                                   raw_tag_table(spark, folder), n)
+
+
+def trending_report(spark: SparkSession, folder: str, country: str = "US", k: int = 20) -> DataFrame:
+    return summary.trending_report(engagement_table(spark, folder),
+                                   normalized_tag_table(spark, folder), country, k)
+
+
+# Data quality ------------------------------------------------------------------------
+
+_CHECKED = ["trending_date", "publish_time", "title", "category_id", "views", "likes",
+            "comment_count"]
+
+
+def _lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten_categories(_docs(spark, folder))
+
+
+def validate_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
+    records = snapshot_records(_raw(spark, folder), _CHECKED)
+    return quality.validate_records(records, _lookup(spark, folder))
+
+
+def data_quality_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    records = snapshot_records(_raw(spark, folder), _CHECKED)
+    return quality.quality_by_country(records, _lookup(spark, folder))
+
+
+def ingest_category_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup rows of every category document; fails naming any malformed one."""
+    docs = _docs(spark, folder)
+    check_documents(docs)
+    return flatten_categories(docs)
+
+
+def category_lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    records = snapshot_records(_raw(spark, folder), ["category_id"])
+    return quality.lookup_coverage(records, _lookup(spark, folder))
+
+
+def duplicate_category_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_ids(_lookup(spark, folder))
+
+
+def file_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.file_counts(snapshot_records(_raw(spark, folder), []))
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    content = [c for c in raw.columns if c not in ("file_name", "arrived_at")]
+    return quality.redelivered_files(snapshot_records(raw), content)
+
+
+# Activity ------------------------------------------------------------------------------
+
+def _dated_records(spark: SparkSession, folder: str, columns) -> DataFrame:
+    return with_trending_day(snapshot_records(_raw(spark, folder), ["trending_date", *columns]))
+
+
+def daily_trending_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_counts(_dated_records(spark, folder, ["video_id"]))
+
+
+def video_trending_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.trending_streaks(_dated_records(spark, folder, ["video_id"]))
+
+
+def cross_country_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.cross_country_titles(snapshot_records(_raw(spark, folder), ["title"]))
+
+
+def ingest_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed snapshot rows: each record once per matching category item."""
+    rows = joined(spark, folder, ["video_id", "title", "category_id", "tags", "trending_date",
+                                  "publish_time", "views", "likes", "comment_count",
+                                  "arrived_at"])
+    return rows.select(*TYPED_SNAPSHOT_COLUMNS)
+
+
 # Reference SQL (DuckDB, tables as views under their own names) -------------------
 # Each states what its job returns, for comparison in tests.
 
@@ -393,3 +516,191 @@ SELECT country, rank, tag AS label, CAST(num_tags AS DOUBLE) AS value FROM (
   tag, num_tags FROM tc)
 WHERE coalesce(regexp_matches(lower(tag), 'news'), false)
 """)
+
+COUNTRIES_WITH_DATA_SQL = _with_tags("""
+SELECT c.country, c.name FROM countries c
+WHERE c.country IN (SELECT substr(file_name, 1, 2) FROM trending_rows)
+  AND c.country IN (SELECT country FROM tc)
+""")
+
+COUNTRY_ATTRIBUTES_SQL = """
+SELECT c.country, c.name, c.lat, c.lon, r.records FROM countries c
+JOIN (SELECT substr(file_name, 1, 2) AS country, count(*)::BIGINT AS records
+      FROM (SELECT DISTINCT * FROM trending_rows) GROUP BY 1) r ON r.country = c.country
+"""
+
+TRENDING_REPORT_SQL = _EM + f"""
+, eng AS (
+  SELECT 'engagement' AS section, CAST(row_number() OVER (ORDER BY {_ENG_ORDER}) AS INT) AS rank,
+    title AS label, category, upload_year, avg_likes AS likes, avg_comments AS comments,
+    avg_views AS views, engagement_rate AS value
+  FROM em WHERE country = 'US'
+)
+""" + tag_count_normalized_select(False).replace(
+    "SELECT country, upload_year, tag, count(*)::BIGINT AS num_tags",
+    ", tcn AS (SELECT country, upload_year, tag, count(*)::BIGINT AS num_tags", 1) + f""")
+SELECT * FROM eng WHERE rank <= 20
+UNION ALL
+SELECT * FROM (
+  SELECT 'tags' AS section, CAST(row_number() OVER (ORDER BY {_TAG_ORDER}) AS INT) AS rank,
+    tag AS label, NULL::VARCHAR AS category, upload_year, NULL::BIGINT AS likes,
+    NULL::BIGINT AS comments, NULL::BIGINT AS views, CAST(num_tags AS DOUBLE) AS value
+  FROM tcn WHERE country = 'US') WHERE rank <= 20
+"""
+
+_CHECKED_SQL = JOINED_ROWS_SQL.replace("joined AS (", "joined_unused AS (") + """
+, flags AS (
+  SELECT t.file_name, t.line_no, t.country,
+    trending_date IS NOT NULL AND trending_year IS NULL AS bad_trending_date,
+    publish_time IS NOT NULL AND upload_year IS NULL AS bad_publish_time,
+    views IS NOT NULL AND n_views IS NULL AS bad_views,
+    likes IS NOT NULL AND n_likes IS NULL AS bad_likes,
+    comment_count IS NOT NULL AND n_comments IS NULL AS bad_comments,
+    title IS NULL OR regexp_full_match(title, '[\\s\\p{Z}]*') AS missing_title,
+    NOT EXISTS (SELECT 1 FROM lookup l WHERE l.country = t.country AND l.category_id = t.category_id)
+      AS unknown_category
+  FROM typed t
+)
+"""
+
+VALIDATE_SNAPSHOT_ROWS_SQL = _CHECKED_SQL + """
+SELECT file_name, line_no, country, problems FROM (
+  SELECT file_name, line_no, country, list_filter([
+    CASE WHEN bad_comments THEN 'bad_comments' END, CASE WHEN bad_likes THEN 'bad_likes' END,
+    CASE WHEN bad_publish_time THEN 'bad_publish_time' END,
+    CASE WHEN bad_trending_date THEN 'bad_trending_date' END,
+    CASE WHEN bad_views THEN 'bad_views' END, CASE WHEN missing_title THEN 'missing_title' END,
+    CASE WHEN unknown_category THEN 'unknown_category' END], lambda x: x IS NOT NULL) AS problems
+  FROM flags) WHERE len(problems) > 0
+"""
+
+DATA_QUALITY_BY_COUNTRY_SQL = _CHECKED_SQL + """
+SELECT country, count(*)::BIGINT AS records,
+  count(*) FILTER (WHERE bad_trending_date)::BIGINT AS bad_trending_date,
+  count(*) FILTER (WHERE bad_publish_time)::BIGINT AS bad_publish_time,
+  count(*) FILTER (WHERE bad_views)::BIGINT AS bad_views,
+  count(*) FILTER (WHERE bad_likes)::BIGINT AS bad_likes,
+  count(*) FILTER (WHERE bad_comments)::BIGINT AS bad_comments,
+  count(*) FILTER (WHERE missing_title)::BIGINT AS missing_title,
+  count(*) FILTER (WHERE unknown_category)::BIGINT AS unknown_category
+FROM flags GROUP BY country
+"""
+
+_LOOKUP_SQL = """
+WITH items AS (
+  SELECT substr(file_name, 1, 2) AS country, unnest(json_extract(body, '$.items[*]')) AS item
+  FROM category_docs
+),
+lookup AS (
+  SELECT country, item ->> 'id' AS category_id, item -> 'snippet' ->> 'title' AS category
+  FROM items
+)
+"""
+
+INGEST_CATEGORY_DOCS_SQL = _LOOKUP_SQL + "SELECT country, category_id, category FROM lookup"
+
+CATEGORY_LOOKUP_COVERAGE_SQL = _LOOKUP_SQL + """
+SELECT country, category_id, count(*)::BIGINT AS records FROM (
+  SELECT substr(file_name, 1, 2) AS country, category_id FROM (SELECT DISTINCT * FROM trending_rows)) r
+WHERE NOT EXISTS (SELECT 1 FROM lookup l WHERE l.country = r.country AND l.category_id = r.category_id)
+GROUP BY ALL
+"""
+
+DUPLICATE_CATEGORY_IDS_SQL = _LOOKUP_SQL + """
+SELECT country, category_id, count(*)::BIGINT AS entries,
+  coalesce(list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))), []) AS titles
+FROM lookup GROUP BY ALL HAVING count(*) >= 2
+"""
+
+FILE_COUNTRY_COUNTS_SQL = """
+SELECT substr(file_name, 1, 2) AS country, count(DISTINCT file_name)::BIGINT AS files,
+  count(*)::BIGINT AS records
+FROM (SELECT DISTINCT * FROM trending_rows) GROUP BY 1
+"""
+
+_CONTENT = [c for c in SNAPSHOT_COLUMNS if c not in ("file_name", "arrived_at")]
+REDELIVERED_FILES_SQL = f"""
+WITH recs AS (SELECT DISTINCT * FROM trending_rows),
+files AS (SELECT file_name, min(arrived_at) AS arrived_at, count(*) AS records FROM recs GROUP BY 1),
+content AS (SELECT DISTINCT file_name, {", ".join(_CONTENT)} FROM recs),
+matches AS (
+  SELECT x.file_name AS f, y.file_name AS g, count(*) AS m FROM content x JOIN content y
+    ON x.file_name <> y.file_name AND {" AND ".join(f"x.{c} IS NOT DISTINCT FROM y.{c}" for c in _CONTENT)}
+  GROUP BY 1, 2
+),
+pairs AS (
+  SELECT f, g FROM matches JOIN files a ON a.file_name = f JOIN files b ON b.file_name = g
+  WHERE m = a.records AND m = b.records
+),
+groups AS (
+  SELECT p.f, min(struct_pack(t := h.arrived_at, n := h.file_name)) AS orig
+  FROM (SELECT f, g FROM pairs UNION SELECT f, f FROM pairs) p JOIN files h ON h.file_name = p.g
+  GROUP BY p.f
+)
+SELECT g.f AS file_name, g.orig.n AS original_file, fi.records::BIGINT AS records
+FROM groups g JOIN files fi ON fi.file_name = g.f WHERE g.orig.n <> g.f
+"""
+
+DAILY_TRENDING_COUNTS_SQL = JOINED_ROWS_SQL + """
+SELECT country, trending_day, count(*)::BIGINT AS records, count(DISTINCT video_id)::BIGINT AS videos
+FROM typed WHERE trending_day IS NOT NULL GROUP BY ALL
+"""
+
+VIDEO_TRENDING_STREAKS_SQL = JOINED_ROWS_SQL + """
+, d AS (SELECT country, video_id, trending_day, count(*) AS n FROM typed
+        WHERE trending_day IS NOT NULL AND video_id IS NOT NULL GROUP BY ALL),
+isl AS (SELECT *, trending_day - CAST(row_number() OVER (PARTITION BY country, video_id
+          ORDER BY trending_day) AS INT) AS island FROM d),
+runs AS (SELECT country, video_id, count(*) AS run FROM isl GROUP BY country, video_id, island)
+SELECT d.country, d.video_id, min(trending_day) AS first_day, max(trending_day) AS last_day,
+  count(*)::BIGINT AS days, sum(n)::BIGINT AS records,
+  (SELECT max(run) FROM runs r WHERE r.country = d.country AND r.video_id = d.video_id)::BIGINT AS longest_run
+FROM d GROUP BY d.country, d.video_id
+"""
+
+CROSS_COUNTRY_TITLES_SQL = """
+SELECT title, count(DISTINCT substr(file_name, 1, 2))::BIGINT AS countries, count(*)::BIGINT AS records
+FROM (SELECT DISTINCT * FROM trending_rows)
+WHERE title IS NOT NULL AND NOT regexp_full_match(title, '[\\s\\p{Z}]*')
+GROUP BY title HAVING count(DISTINCT substr(file_name, 1, 2)) >= 2
+"""
+
+INGEST_SNAPSHOT_FILES_SQL = JOINED_ROWS_SQL + """
+SELECT file_name, line_no, country, video_id, title, category_id, category, tags, trending_year,
+  upload_year, n_views AS views, n_likes AS likes, n_comments AS comment_count, arrived_at
+FROM joined
+"""
+
+_TOP5_SQL = _with_tags(f"""
+, cc AS (SELECT country, category, count(*)::BIGINT AS num_categories FROM em GROUP BY ALL),
+e5 AS (SELECT * FROM (SELECT country, title AS label, engagement_rate AS value,
+  CAST(row_number() OVER (PARTITION BY country ORDER BY {_ENG_ORDER}) AS INT) AS rank FROM em) WHERE rank <= 5),
+c5 AS (SELECT * FROM (SELECT country, category AS label, num_categories AS value,
+  CAST(row_number() OVER (PARTITION BY country ORDER BY {_CAT_ORDER}) AS INT) AS rank FROM cc) WHERE rank <= 5),
+t5 AS (SELECT * FROM (SELECT country, tag AS label, num_tags AS value,
+  CAST(row_number() OVER (PARTITION BY country ORDER BY {_TAG_ORDER}) AS INT) AS rank FROM tc) WHERE rank <= 5)
+""").replace(", tc AS (", f", em AS ({ENGAGEMENT_METRICS_SELECT}), tc AS (", 1)
+
+COUNTRY_MAP_SUMMARY_SQL = _TOP5_SQL + """
+SELECT c.country, c.name, c.lat, c.lon,
+  coalesce((SELECT list(struct_pack(rank := rank, label := label, value := CAST(value AS DOUBLE)) ORDER BY rank)
+            FROM e5 WHERE e5.country = c.country), []) AS top_engagement,
+  coalesce((SELECT list(struct_pack(rank := rank, label := label, value := CAST(value AS DOUBLE)) ORDER BY rank)
+            FROM c5 WHERE c5.country = c.country), []) AS top_categories,
+  coalesce((SELECT list(struct_pack(rank := rank, label := label, value := CAST(value AS DOUBLE)) ORDER BY rank)
+            FROM t5 WHERE t5.country = c.country), []) AS top_tags
+FROM countries c
+WHERE c.country IN (SELECT country FROM em) AND c.country IN (SELECT country FROM tc)
+"""
+
+COUNTRY_DIGESTS_SQL = _TOP5_SQL + """
+SELECT k.country,
+  coalesce((SELECT string_agg(coalesce(label, '(unknown)') || ' — '
+      || coalesce(CAST(CAST(round(value, 4) AS DECIMAL(38, 4)) AS VARCHAR), '(unknown)'), '<br><br>' ORDER BY rank)
+    FROM e5 WHERE e5.country = k.country), '') AS engagement_digest,
+  coalesce((SELECT string_agg(coalesce(label, '(unknown)') || ' — ' || CAST(value AS VARCHAR), '<br>' ORDER BY rank)
+    FROM c5 WHERE c5.country = k.country), '') AS category_digest,
+  coalesce((SELECT string_agg(coalesce(label, '(unknown)') || ' — ' || CAST(value AS VARCHAR), '<br>' ORDER BY rank)
+    FROM t5 WHERE t5.country = k.country), '') AS tag_digest
+FROM (SELECT DISTINCT country FROM em) k
+"""
