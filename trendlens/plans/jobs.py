@@ -8,6 +8,8 @@ and return DataFrames and can be reused on any table of the same shape.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,10 @@ from trendlens.operators.prepare import (
 )
 from trendlens.operators.tags import TAG_COUNT_SELECT, tag_count_normalized_select
 from trendlens.functions import valid_tag
-from trendlens.sources import tables
+from trendlens.operators.setops import union_by_name
+from trendlens.plans import load
+from trendlens.plans.session import work_dir
+from trendlens.sources import csv_files, jdbc, tables
 from trendlens.sources.categories import check_documents, flatten_categories
 from trendlens.sources.snapshots import SNAPSHOT_COLUMNS, country_of, snapshot_records
 
@@ -354,6 +359,62 @@ def ingest_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*TYPED_SNAPSHOT_COLUMNS)
 
 
+# Load job and stored tables --------------------------------------------------------------
+
+STORE_FOLDER = "trending_tables"
+# Projections the results page reads from the stored tables: (table, label, measure).
+PAGE_COLUMNS = [
+    ("engagement_metrics", "title", "engagement_rate"),
+    ("category_count", "category", "num_categories"),
+    ("tag_count", "tag", "num_tags"),
+]
+
+
+def table_store(spark: SparkSession, root: str | None = None) -> load.TableStore:
+    """The store under `root`, or under the session's checkpoint folder."""
+    return load.TableStore(spark, root or work_dir(spark, STORE_FOLDER))
+
+
+def load_trending_tables(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Build and publish the five stored tables; returns (table_name, row_count)."""
+    return load.load_trending_tables(spark, _raw(spark, folder), _docs(spark, folder),
+                                     table_store(spark, store_root))
+
+
+def stored_tables_readback(spark: SparkSession, folder: str, url: str | None = None,
+                           options: dict[str, str] | None = None) -> DataFrame:
+    """Load the tables, publish the three page tables to a JDBC database and read
+    them back as (table_name, country, label, value).
+
+    Without `url`, an in-process Derby database is used; it lives inside this
+    JVM only, which suits a single-machine session. Pass the URL and options of
+    a real database on a cluster.
+    """
+    store = table_store(spark)
+    load.load_trending_tables(spark, _raw(spark, folder), _docs(spark, folder), store)
+    if url is None:
+        url = f"jdbc:derby:memory:trendlens_{uuid.uuid4().hex};create=true"
+        options = {"driver": jdbc.DERBY_DRIVER, "pushDownPredicate": "false", **(options or {})}
+    frames = []
+    for name, label, value in PAGE_COLUMNS:
+        jdbc.jdbc_overwrite_sink(store.read(name), url, name, options)
+        back = jdbc.jdbc_query_scan(spark, url, name, options)
+        frames.append(back.select(F.lit(name).alias("table_name"), "country",
+                                  F.col(label).cast("string").alias("label"),
+                                  F.col(value).cast("double").alias("value")))
+    return union_by_name(frames)
+
+
+# CSV sources ------------------------------------------------------------------------------
+
+def snapshot_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the distinct records as quoted multi-line CSV and read them back as text."""
+    records = snapshot_records(_raw(spark, folder)).select(*SNAPSHOT_COLUMNS)
+    path = work_dir(spark, f"snapshot_csv_{uuid.uuid4().hex}")
+    csv_files.write_snapshot_csv(records, path)
+    return csv_files.csv_multiline_scan(spark, path, SNAPSHOT_COLUMNS)
+
+
 # Reference SQL (DuckDB, tables as views under their own names) -------------------
 # Each states what its job returns, for comparison in tests.
 
@@ -704,3 +765,26 @@ SELECT k.country,
     FROM t5 WHERE t5.country = k.country), '') AS tag_digest
 FROM (SELECT DISTINCT country FROM em) k
 """
+
+LOAD_TRENDING_TABLES_SQL = f"""
+SELECT 'engagement_metrics' AS table_name, (SELECT count(*) FROM ({ENGAGEMENT_METRICS_SQL}))::BIGINT AS row_count
+UNION ALL SELECT 'engagement_averages', (SELECT count(*) FROM ({ENGAGEMENT_AVERAGES_SQL}))::BIGINT
+UNION ALL SELECT 'category_count', (SELECT count(*) FROM ({CATEGORY_COUNT_SQL}))::BIGINT
+UNION ALL SELECT 'tag_count', (SELECT count(*) FROM ({TAG_COUNT_SQL}))::BIGINT
+UNION ALL SELECT 'tag_count_normalized', (SELECT count(*) FROM ({TAG_COUNT_NORMALIZED_SQL}))::BIGINT
+"""
+
+STORED_TABLES_READBACK_SQL = f"""
+SELECT 'engagement_metrics' AS table_name, country, title AS label, CAST(engagement_rate AS DOUBLE) AS value
+FROM ({ENGAGEMENT_METRICS_SQL})
+UNION ALL SELECT 'category_count', country, category, CAST(num_categories AS DOUBLE) FROM ({CATEGORY_COUNT_SQL})
+UNION ALL SELECT 'tag_count', country, tag, CAST(num_tags AS DOUBLE) FROM ({TAG_COUNT_SQL})
+"""
+
+SNAPSHOT_CSV_ROUNDTRIP_SQL = f"""
+SELECT {", ".join(
+    "CAST(line_no AS VARCHAR) AS line_no" if c == "line_no"
+    else "strftime(arrived_at, '%Y-%m-%d %H:%M:%S') AS arrived_at" if c == "arrived_at"
+    else f"nullif({c}, '') AS {c}" for c in SNAPSHOT_COLUMNS)}
+FROM (SELECT DISTINCT * FROM trending_rows)
+"""
