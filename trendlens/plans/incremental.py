@@ -1,0 +1,212 @@
+"""Tables kept equal to a full recomputation while new snapshot files arrive.
+
+A `MergeTable` stores mergeable state per key (counts and sums, never
+averages), so a batch is applied by aggregating only the new records and
+adding the result to the stored state. Averages and rates are computed from
+the state when the table is read.
+
+Exactly-once application:
+
+* a ledger lists the files already applied, and a batch skips them, so a
+  file logged again under the same name changes nothing (a copy under another
+  name is new input and is applied);
+* each batch writes a new state version and its ledger entries, then appends
+  a commit record; readers only see committed versions, so a batch stopped
+  half-way is invisible and simply applied again on the next run;
+* a batch may carry a tag (a streaming batch id); a tag already committed is
+  skipped, so a replayed micro-batch is not counted twice.
+
+Each version rewrites the state in full. That keeps the stored table a plain
+Parquet dataset any reader can use; its cost grows with the number of keys,
+not with the history of input.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trendlens.functions import engagement_ratio, round_to_int
+from trendlens.operators import metrics, tags
+from trendlens.operators.prepare import joined_rows
+from trendlens.plans.commits import CommitLog, utc_now
+from trendlens.sources.snapshots import RECORD_KEY
+
+
+class MergeTable:
+    """A keyed table of additive state with versioned, committed updates.
+
+    `partial` turns new raw snapshot rows into state rows (key columns plus
+    additive columns, summed on merge, and `maxima`, kept at their largest);
+    `view` turns state into the published table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], additive: list[str],
+                 partial: Callable[[DataFrame], DataFrame],
+                 view: Callable[[DataFrame], DataFrame], maxima: list[str] = ()):
+        self.spark = spark
+        self.maxima = list(maxima)
+        self.root = root.rstrip("/")
+        self.key = key
+        self.additive = additive
+        self.partial = partial
+        self.view = view
+        self._log: CommitLog | None = None
+
+    # Commit log -------------------------------------------------------------------
+    @property
+    def log(self) -> CommitLog:
+        if self._log is None:
+            self._log = CommitLog(self.spark, f"{self.root}/commits",
+                                  "version int, tag string, committed_at string")
+        return self._log
+
+    def committed_version(self, records: list | None = None) -> int:
+        rows = self.log.records() if records is None else records
+        return max((int(r.version) for r in rows), default=0)
+
+    # Reading ------------------------------------------------------------------------
+    def state(self, version: int | None = None) -> DataFrame | None:
+        v = self.committed_version() if version is None else version
+        if v == 0:
+            return None
+        return self.spark.read.parquet(f"{self.root}/state/version={v}")
+
+    def applied_files(self, version: int) -> DataFrame | None:
+        if version == 0:
+            return None
+        ledger = self.spark.read.parquet(f"{self.root}/ledger")
+        return ledger.where(F.col("version") <= version).select("file_name")
+
+    def table(self) -> DataFrame:
+        """The published table at the last committed version."""
+        state = self.state()
+        if state is None:
+            raise FileNotFoundError(f"nothing applied yet in {self.root}")
+        return self.view(state)
+
+    # Writing ------------------------------------------------------------------------
+    def apply(self, rows: DataFrame, tag: str | None = None) -> bool:
+        """Apply raw snapshot rows of newly arrived files. Returns False when the
+        batch (by tag) was already committed and nothing was done."""
+        records = self.log.records()
+        if tag is not None and str(tag) in {r.tag for r in records}:
+            return False
+        current = self.committed_version(records)
+        new = rows
+        done = self.applied_files(current)
+        if done is not None:
+            new = new.join(done, "file_name", "left_anti")
+        new = new.dropDuplicates(RECORD_KEY).persist()
+        part = self.partial(new)
+        old = self.state(current)
+        merged = part if old is None else old.unionByName(part)
+        merged = merged.groupBy(*[F.col(k) for k in self.key]).agg(
+            *[F.sum(c).alias(c) for c in self.additive],
+            *[F.max(c).alias(c) for c in self.maxima],
+        )
+        nxt = current + 1
+        merged.write.mode("overwrite").parquet(f"{self.root}/state/version={nxt}")
+        (new.select("file_name").distinct().withColumn("version", F.lit(nxt))
+            .write.mode("append").partitionBy("version").parquet(f"{self.root}/ledger"))
+        new.unpersist()
+        self.log.append(nxt, None if tag is None else str(tag), utc_now().isoformat())
+        return True
+
+
+# Engagement ---------------------------------------------------------------------------
+
+ENGAGEMENT_STATE = ["video_count", "s_views", "n_views", "s_likes", "n_likes", "s_comments",
+                    "n_comments", "s_rate", "n_rate", "s_lpc", "n_lpc"]
+
+
+def engagement_partial(docs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """New raw rows -> additive engagement state per group."""
+    def run(rows: DataFrame) -> DataFrame:
+        joined = joined_rows(rows, docs, metrics.ENGAGEMENT_INPUT)
+        rate = engagement_ratio("likes", "comment_count", "views")
+        lpc = F.col("likes") + F.col("comment_count")
+        return joined.groupBy(*metrics.ENGAGEMENT_KEY).agg(
+            F.count(F.lit(1)).alias("video_count"),
+            F.sum("views").alias("s_views"), F.count("views").alias("n_views"),
+            F.sum("likes").alias("s_likes"), F.count("likes").alias("n_likes"),
+            F.sum("comment_count").alias("s_comments"), F.count("comment_count").alias("n_comments"),
+            F.sum(rate).alias("s_rate"), F.count(rate).alias("n_rate"),
+            F.sum(lpc).alias("s_lpc"), F.count(lpc).alias("n_lpc"),
+        )
+    return run
+
+
+def _mean(s: str, n: str) -> Column:
+    return F.try_divide(F.col(s), F.col(n))
+
+
+def engagement_view(state: DataFrame) -> DataFrame:
+    """Engagement table (rounded averages, mean rate) from additive state."""
+    return state.select(
+        *metrics.ENGAGEMENT_KEY, F.col("video_count").cast("long").alias("video_count"),
+        round_to_int(_mean("s_views", "n_views")).alias("avg_views"),
+        round_to_int(_mean("s_likes", "n_likes")).alias("avg_likes"),
+        round_to_int(_mean("s_comments", "n_comments")).alias("avg_comments"),
+        _mean("s_rate", "n_rate").alias("engagement_rate"),
+    )
+
+
+def category_view(state: DataFrame) -> DataFrame:
+    """Category counts (engagement groups per country and category) from engagement state."""
+    return metrics.category_count(state.select(*metrics.ENGAGEMENT_KEY))
+
+
+def engagement_table(spark: SparkSession, root: str, docs: DataFrame,
+                     view: Callable[[DataFrame], DataFrame] = engagement_view) -> MergeTable:
+    return MergeTable(spark, root, metrics.ENGAGEMENT_KEY, ENGAGEMENT_STATE,
+                      engagement_partial(docs), view)
+
+
+# Tags ----------------------------------------------------------------------------------
+
+def tag_partial(docs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    def run(rows: DataFrame) -> DataFrame:
+        return tags.tag_count_raw(joined_rows(rows, docs, tags.TAG_INPUT))
+    return run
+
+
+def tag_view(state: DataFrame) -> DataFrame:
+    return state.select(*tags.TAG_KEY, F.col("num_tags").cast("long").alias("num_tags"))
+
+
+def tag_table(spark: SparkSession, root: str, docs: DataFrame) -> MergeTable:
+    return MergeTable(spark, root, tags.TAG_KEY, ["num_tags"], tag_partial(docs), tag_view)
+
+
+# Batches by arrival time ---------------------------------------------------------------
+
+def arrival_batches(raw: DataFrame, batches: int) -> list[DataFrame]:
+    """Split raw rows into `batches` consecutive arrival-time ranges, oldest first.
+
+    Only the earliest and latest arrival times reach the driver; each batch is
+    a filter on arrived_at, which the Parquet scan applies as a pushed filter.
+    A file has one arrival time, so it falls wholly into one batch.
+    """
+    bounds = raw.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
+    if bounds is None or bounds.lo is None:
+        return []
+    lo, hi = bounds.lo, bounds.hi
+    step = (hi - lo) / batches
+    edges = [lo + step * i for i in range(batches)] + [hi]
+    out = []
+    for i in range(batches):
+        cond = F.col("arrived_at") >= F.lit(edges[i])
+        cond = cond & ((F.col("arrived_at") < F.lit(edges[i + 1])) if i < batches - 1
+                       else (F.col("arrived_at") <= F.lit(edges[i + 1])))
+        out.append(raw.where(cond))
+    return out
+
+
+def apply_in_batches(table: MergeTable, raw: DataFrame, batches: int) -> DataFrame:
+    """Apply raw rows in arrival order, batch by batch; returns the final table."""
+    for part in arrival_batches(raw, batches):
+        table.apply(part)
+    return table.table()

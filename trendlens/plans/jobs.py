@@ -29,7 +29,7 @@ from trendlens.operators.prepare import (
 from trendlens.operators.tags import TAG_COUNT_SELECT, tag_count_normalized_select
 from trendlens.functions import valid_tag
 from trendlens.operators.setops import union_by_name
-from trendlens.plans import load
+from trendlens.plans import incremental, load
 from trendlens.plans.session import work_dir
 from trendlens.sources import csv_files, jdbc, tables
 from trendlens.sources.categories import check_documents, flatten_categories
@@ -415,6 +415,28 @@ def snapshot_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return csv_files.csv_multiline_scan(spark, path, SNAPSHOT_COLUMNS)
 
 
+# Incremental tables ----------------------------------------------------------------------
+
+UPSERT_BATCHES = 4
+
+
+def incremental_engagement_upsert(spark: SparkSession, folder: str, batches: int = UPSERT_BATCHES,
+                                  root: str | None = None) -> DataFrame:
+    """Apply the snapshot files in arrival order, `batches` at a time, to a stored
+    engagement table; returns the table after the last batch."""
+    table = incremental.engagement_table(
+        spark, root or work_dir(spark, f"engagement_upsert_{uuid.uuid4().hex}"), _docs(spark, folder))
+    return incremental.apply_in_batches(table, _raw(spark, folder), batches)
+
+
+def incremental_tag_count_upsert(spark: SparkSession, folder: str, batches: int = UPSERT_BATCHES,
+                                 root: str | None = None) -> DataFrame:
+    """As incremental_engagement_upsert, for the stored tag table."""
+    table = incremental.tag_table(
+        spark, root or work_dir(spark, f"tag_upsert_{uuid.uuid4().hex}"), _docs(spark, folder))
+    return incremental.apply_in_batches(table, _raw(spark, folder), batches)
+
+
 # Reference SQL (DuckDB, tables as views under their own names) -------------------
 # Each states what its job returns, for comparison in tests.
 
@@ -788,3 +810,12 @@ SELECT {", ".join(
     else f"nullif({c}, '') AS {c}" for c in SNAPSHOT_COLUMNS)}
 FROM (SELECT DISTINCT * FROM trending_rows)
 """
+
+INCREMENTAL_ENGAGEMENT_UPSERT_SQL = ENGAGEMENT_METRICS_SQL
+INCREMENTAL_TAG_COUNT_UPSERT_SQL = TAG_COUNT_SQL
+
+STREAM_DAILY_TRENDING_COUNTS_SQL = JOINED_ROWS_SQL + """
+SELECT country, trending_day, count(*)::BIGINT AS records, count(DISTINCT video_id)::BIGINT AS videos
+FROM typed WHERE trending_day IS NOT NULL AND arrived_at < CAST(trending_day + 8 AS TIMESTAMP)
+GROUP BY ALL
+"""

@@ -18,7 +18,6 @@ in place.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
@@ -29,6 +28,7 @@ from trendlens.functions import engagement_ratio, normalize_tag, round_to_int
 from trendlens.functions.text import NO_TAGS
 from trendlens.operators import metrics, tags
 from trendlens.operators.prepare import joined_rows
+from trendlens.plans.commits import CommitLog, utc_now
 from trendlens.sources.categories import check_coverage, check_documents
 from trendlens.sources.snapshots import country_of
 
@@ -54,28 +54,30 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: CommitLog | None = None
 
     def _run_path(self, run_id: str, name: str) -> str:
         return f"{self.root}/runs/{run_id}/{name}"
 
+    @property
+    def log(self) -> CommitLog:
+        if self._log is None:
+            self._log = CommitLog(self.spark, f"{self.root}/commits",
+                                  "run_id string, committed_at string, tables array<string>")
+        return self._log
+
     def current_run(self) -> str | None:
-        try:
-            commits = self.spark.read.json(f"{self.root}/commits")
-        except Exception:
-            return None
-        last = commits.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).limit(1).collect()
+        last = self.log.read().orderBy(F.col("committed_at").desc(), F.col("run_id").desc()) \
+            .limit(1).collect()
         return last[0].run_id if last else None
 
     def write_all(self, tables: dict[str, DataFrame]) -> str:
         """Write every table of a new run, then commit the run."""
-        now = dt.datetime.now(dt.timezone.utc)
+        now = utc_now()
         run_id = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(self._run_path(run_id, name))
-        record = self.spark.createDataFrame(
-            [(run_id, now.isoformat(), sorted(tables))], "run_id string, committed_at string, tables array<string>"
-        )
-        record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
+        self.log.append(run_id, now.isoformat(), sorted(tables))
         return run_id
 
     def read(self, name: str, run_id: str | None = None) -> DataFrame:
