@@ -13,7 +13,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.operators import activity, metrics, quality, ranking, search, summary, tags
+from trendlens.operators import (
+    activity,
+    approx,
+    graph,
+    metrics,
+    models,
+    quality,
+    ranking,
+    search,
+    summary,
+    tags,
+)
 from trendlens.operators.metrics import (
     CATEGORY_COUNT_SELECT,
     ENGAGEMENT_AVERAGES_SELECT,
@@ -24,10 +35,11 @@ from trendlens.operators.prepare import (
     TYPED_SNAPSHOT_COLUMNS,
     derive_years,
     joined_rows,
+    type_counters,
     with_trending_day,
 )
 from trendlens.operators.tags import TAG_COUNT_SELECT, tag_count_normalized_select
-from trendlens.functions import valid_tag
+from trendlens.functions import normalize_tag, valid_tag
 from trendlens.operators.setops import union_by_name
 from trendlens.plans import incremental, load
 from trendlens.plans.session import work_dir
@@ -437,6 +449,44 @@ def incremental_tag_count_upsert(spark: SparkSession, folder: str, batches: int
     return incremental.apply_in_batches(table, _raw(spark, folder), batches)
 
 
+# Approximate aggregates, graph and models ----------------------------------------------------
+
+def approx_distinct_videos_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _raw(spark, folder).select(country_of("file_name").alias("country"), "video_id")
+    return approx.approx_distinct_videos(rows)
+
+
+def approx_engagement_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    records = type_counters(snapshot_records(_raw(spark, folder), ["views", "likes", "comment_count"]))
+    return approx.approx_rate_quantiles(records)
+
+
+def approx_top_tags(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    occurrences = (
+        tags.explode_tags(joined(spark, folder, tags.TAG_INPUT).select("country", "tags"))
+        .withColumn("tag", normalize_tag("tag"))
+        .where(valid_tag("tag", drop_none=False))
+    )
+    return approx.approx_top_tags(occurrences, share)
+
+
+def video_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.video_components(_raw(spark, folder).select("video_id", "title"))
+
+
+def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Category predictions for records whose category id is not in the lookup."""
+    rows = joined(spark, folder, ["title", "tags", "category_id"])
+    return models.fill_missing_categories(rows)
+
+
+def engagement_rate_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video: actual and predicted engagement rate, with a held-out split."""
+    rows = joined(spark, folder, ["video_id", "title", "tags", "category_id", "views", "likes",
+                                  "comment_count"])
+    return models.engagement_rate_model(rows)
+
+
 # Reference SQL (DuckDB, tables as views under their own names) -------------------
 # Each states what its job returns, for comparison in tests.
 
@@ -819,3 +869,25 @@ SELECT country, trending_day, count(*)::BIGINT AS records, count(DISTINCT video_
 FROM typed WHERE trending_day IS NOT NULL AND arrived_at < CAST(trending_day + 8 AS TIMESTAMP)
 GROUP BY ALL
 """
+
+VIDEO_IDENTITY_COMPONENTS_SQL = """
+WITH RECURSIVE recs AS (SELECT DISTINCT video_id, title FROM trending_rows),
+edges AS (SELECT DISTINCT video_id, title FROM recs
+          WHERE video_id IS NOT NULL AND title IS NOT NULL AND NOT regexp_full_match(title, '[\\s\\p{Z}]*')),
+vv AS (SELECT DISTINCT a.video_id AS v, b.video_id AS w FROM edges a JOIN edges b ON a.title = b.title),
+reach(v, w) AS (
+  SELECT v, w FROM vv
+  UNION
+  SELECT r.v, vv.w FROM reach r JOIN vv ON r.w = vv.v
+),
+videos AS (SELECT DISTINCT video_id FROM recs WHERE video_id IS NOT NULL),
+comp AS (
+  SELECT x.video_id, coalesce((SELECT min(w) FROM reach WHERE v = x.video_id), x.video_id) AS component
+  FROM videos x
+)
+SELECT c.video_id, c.component,
+  (SELECT count(*) FROM comp d WHERE d.component = c.component)::BIGINT AS videos,
+  (SELECT count(DISTINCT e.title) FROM edges e JOIN comp d ON d.video_id = e.video_id
+   WHERE d.component = c.component)::BIGINT AS titles
+FROM comp c
+"""
