@@ -57,6 +57,11 @@ def count_where(df: DataFrame, column: str, value) -> DataFrame:
     return df.agg(F.count(F.when(cond, F.lit(1))).alias("n"))
 
 
+def count_matching(df: DataFrame, condition) -> DataFrame:
+    """One row `n`: the rows where a boolean column expression holds (0 when none)."""
+    return df.agg(F.count(F.when(condition, F.lit(1))).alias("n"))
+
+
 def distinct_countries(df: DataFrame) -> DataFrame:
     return df.select("country").distinct()
 
