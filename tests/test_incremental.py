@@ -1,0 +1,28 @@
+"""Incremental tables equal a full recomputation, whatever the batches."""
+
+from __future__ import annotations
+
+from trendlens.plans import incremental, jobs
+
+
+def _same(a, b) -> bool:
+    def norm(df):
+        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                       for r in df.collect()), key=repr)
+    return norm(a) == norm(b)
+
+
+def test_engagement_upsert_equals_full_table(spark, small, scratch):
+    table = incremental.engagement_table(spark, scratch, jobs._docs(spark, small))
+    raw = jobs._raw(spark, small)
+    got = incremental.apply_in_batches(table, raw, 3)
+    assert _same(got, jobs.engagement_table(spark, small))
+
+
+def test_reapplied_files_and_replayed_batches_change_nothing(spark, small, scratch):
+    table = incremental.tag_table(spark, scratch, jobs._docs(spark, small))
+    raw = jobs._raw(spark, small)
+    assert table.apply(raw, tag="b0")
+    assert not table.apply(raw, tag="b0")
+    table.apply(raw)
+    assert _same(table.table(), jobs.tag_count(spark, small))

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from trendlens.functions import clean_tags, engagement_ratio
 
 TEXT_FEATURES = 1 << 18
+# The rate model has one dense coefficient per feature, so it hashes into fewer.
+RATE_TEXT_FEATURES = 1 << 14
 
 
 def _text(df: DataFrame) -> DataFrame:
@@ -36,11 +38,11 @@ def _text(df: DataFrame) -> DataFrame:
     )
 
 
-def _token_stages(prefix: str) -> list:
+def _token_stages(prefix: str, features: int = TEXT_FEATURES) -> list:
     return [
         RegexTokenizer(inputCol="text", outputCol=f"{prefix}_tokens", pattern=r"[^\p{L}\p{N}]+",
                        toLowercase=False),
-        HashingTF(inputCol=f"{prefix}_tokens", outputCol=f"{prefix}_tf", numFeatures=TEXT_FEATURES),
+        HashingTF(inputCol=f"{prefix}_tokens", outputCol=f"{prefix}_tf", numFeatures=features),
     ]
 
 
@@ -106,9 +108,9 @@ def rate_regressor(videos: DataFrame) -> PipelineModel:
         StringIndexer(inputCol="category_key", outputCol="category_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["country_ix", "category_ix"],
                       outputCols=["country_vec", "category_vec"], handleInvalid="keep"),
-        *_token_stages("r"),
+        *_token_stages("r", RATE_TEXT_FEATURES),
         VectorAssembler(inputCols=["r_tf", "country_vec", "category_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="engagement_rate", regParam=1e-3,
+        LinearRegression(featuresCol="features", labelCol="engagement_rate", regParam=1e-2,
                          elasticNetParam=0.5, maxIter=50),
     ]
     return Pipeline(stages=stages).fit(_prepare_videos(videos))
