@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A counter is a plain decimal number once outer spaces are trimmed:
 # "12345", " 95358 ", "13092.0". Thousands separators, "n/a" and "NaN" are not.
 DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_FIRST = list("0123456789+-.")
+_LAST = list("0123456789.")
 
 
 def _col(c: Column | str) -> Column:
@@ -17,8 +19,16 @@ def _col(c: Column | str) -> Column:
 def to_number(s: Column | str) -> Column:
     """Text counter to double; null when malformed or not finite."""
     trimmed = F.trim(_col(s))
-    value = F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    value = trimmed.try_cast("double")
+    # The cast also reads NaN, Infinity, "1d" and hex floats; the first and
+    # last characters and the finiteness test rule those out, which leaves
+    # exactly the DECIMAL_NUMBER shape without a regex per value.
+    shaped = (
+        F.substring(trimmed, 1, 1).isin(_FIRST)
+        & F.substring(trimmed, -1, 1).isin(_LAST)
+        & ~F.lower(trimmed).contains("x")
+    )
+    return F.when(shaped & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def engagement_ratio(likes: Column | str, comments: Column | str, views: Column | str) -> Column:

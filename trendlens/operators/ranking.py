@@ -88,9 +88,15 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
         *[F.col(g).alias(a) for g, a in group_alias.items()],
         "_first",
         (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_before"),
-    ).checkpoint(eager=True)
-    if starts.count() <= BROADCAST_RUNS_MAX:
-        starts = F.broadcast(starts)
+    )
+    # The run table is bounded by partitions + groups; bring it to the driver
+    # once (checking its size) and broadcast it, so the join never moves the
+    # numbered rows.
+    small = starts.limit(BROADCAST_RUNS_MAX + 1).collect()
+    if len(small) <= BROADCAST_RUNS_MAX:
+        starts = F.broadcast(spark.createDataFrame(small, starts.schema))
+    else:
+        starts = starts.checkpoint(eager=True)
     cond = [F.col("_part") == F.col("_run_part")] + [
         F.col(g).eqNullSafe(F.col(a)) for g, a in group_alias.items()
     ]

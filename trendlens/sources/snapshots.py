@@ -38,14 +38,18 @@ def snapshot_records(raw: DataFrame, columns: Iterable[str] | None = None) -> Da
     """Distinct snapshot records with `country` added.
 
     `columns` limits the record to what the caller needs (the key is always
-    kept), which the Parquet scan honours as its read schema.
+    kept), which the Parquet scan honours as its read schema. Copies are
+    identical, so any one of them stands for the record; the aggregation is
+    keyed by (file_name, line_no), which spreads evenly however skewed the
+    content is.
     """
-    wanted = list(dict.fromkeys([*RECORD_KEY, *(columns or raw.columns)]))
-    return (
-        raw.select(*wanted)
-        .dropDuplicates(RECORD_KEY)
-        .withColumn("country", country_of("file_name"))
-    )
+    chosen = raw.columns if columns is None else columns
+    wanted = [c for c in dict.fromkeys(chosen) if c not in RECORD_KEY]
+    if wanted:
+        records = raw.groupBy(*RECORD_KEY).agg(*[F.any_value(c).alias(c) for c in wanted])
+    else:
+        records = raw.select(*RECORD_KEY).distinct()
+    return records.withColumn("country", country_of("file_name"))
 
 
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
