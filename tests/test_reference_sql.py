@@ -62,6 +62,7 @@ PAIRS = [
     ("incremental_engagement_upsert", jobs.INCREMENTAL_ENGAGEMENT_UPSERT_SQL),
     ("incremental_tag_count_upsert", jobs.INCREMENTAL_TAG_COUNT_UPSERT_SQL),
     ("video_identity_components", jobs.VIDEO_IDENTITY_COMPONENTS_SQL),
+    ("late_trending_records", jobs.LATE_TRENDING_RECORDS_SQL),
 ]
 
 

@@ -58,3 +58,15 @@ def cross_country_titles(records: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("countries"), F.sum("n").cast("long").alias("records"))
         .where(F.col("countries") >= 2)
     )
+
+
+def late_records(records: DataFrame, days: int = 8) -> DataFrame:
+    """Per (country, trending_day): records that arrived at or after midnight
+    starting day + `days`, the ones a stream with that lateness limit drops."""
+    dated = records.where(F.col("trending_day").isNotNull())
+    limit = F.date_add("trending_day", days).cast("timestamp_ntz")
+    return (
+        dated.where(F.col("arrived_at").cast("timestamp_ntz") >= limit)
+        .groupBy("country", "trending_day")
+        .agg(F.count(F.lit(1)).alias("late_records"))
+    )

@@ -363,6 +363,11 @@ def cross_country_titles(spark: SparkSession, folder: str) -> DataFrame:
     return activity.cross_country_titles(snapshot_records(_raw(spark, folder), ["title"]))
 
 
+def late_trending_records(spark: SparkSession, folder: str, days: int = 8) -> DataFrame:
+    """Per country and trending day: records arriving `days` or more days late."""
+    return activity.late_records(_dated_records(spark, folder, ["arrived_at"]), days)
+
+
 def ingest_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """Typed snapshot rows: each record once per matching category item."""
     rows = joined(spark, folder, ["video_id", "title", "category_id", "tags", "trending_date",
@@ -891,3 +896,9 @@ SELECT c.video_id, c.component,
    WHERE d.component = c.component)::BIGINT AS titles
 FROM comp c
 """
+
+LATE_TRENDING_RECORDS_SQL = JOINED_ROWS_SQL + """
+SELECT country, trending_day, count(*)::BIGINT AS late_records
+FROM typed WHERE trending_day IS NOT NULL AND arrived_at >= CAST(trending_day + 8 AS TIMESTAMP)
+GROUP BY ALL
+"""
