@@ -38,23 +38,23 @@ def upload_time(s: Column | str) -> Column:
 
     Offsets are subtracted so that `2020-01-01T05:00:00+09:00` becomes
     `2019-12-31 20:00:00`. Anything else, including impossible dates, is null.
+    Once the shape matches, date and time sit at fixed positions; only the
+    zone at the end needs a (short) pattern.
     """
     s = F.col(s) if isinstance(s, str) else s
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, ISO_DATE_TIME, i)
-
-    shaped = s.rlike(ISO_DATE_TIME)
-    local = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), part(6).cast("int"),
-    )
-    sign = F.when(part(9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_hours = F.when(part(10) != "", part(10).cast("int")).otherwise(F.lit(0))
-    offset_minutes = F.when(part(11) != "", part(11).cast("int")).otherwise(F.lit(0))
-    offset = sign * (offset_hours * 60 + offset_minutes)
+    def num(pos: int, size: int) -> Column:
+        return F.substring(s, pos, size).try_cast("int")
+
+    local = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2),
+                                     num(12, 2), num(15, 2), num(18, 2))
+    zone = F.regexp_extract(F.substring(s, 20, 64), r"[Z+-][0-9:]*$", 0)
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hours = F.when(F.length(zone) >= 3, F.substring(zone, 2, 2).try_cast("int")).otherwise(F.lit(0))
+    minutes = F.when(F.length(zone) >= 5, F.substring(zone, -2, 2).try_cast("int")).otherwise(F.lit(0))
+    offset = sign * (hours * 60 + minutes)
     utc = local - F.make_dt_interval(F.lit(0), F.lit(0), offset)
-    return F.when(shaped & (offset_minutes < 60), utc)
+    return F.when(s.rlike(ISO_DATE_TIME) & (minutes < 60), utc)
 
 
 def upload_year(s: Column | str) -> Column:

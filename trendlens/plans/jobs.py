@@ -251,8 +251,7 @@ def search_all_countries(spark: SparkSession, folder: str, table: str = "tags",
 def search_request_results(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged search request: hit count and best-ranked hit."""
     requests = tables.read_table(spark, folder, tables.SEARCH_REQUESTS)
-    engagement = engagement_table(spark, folder)
-    return search.answer_requests(requests, engagement, metrics.category_count(engagement),
+    return search.answer_requests(requests, engagement_table(spark, folder),
                                   raw_tag_table(spark, folder))
 
 
