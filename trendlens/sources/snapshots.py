@@ -39,16 +39,14 @@ def snapshot_records(raw: DataFrame, columns: Iterable[str] | None = None) -> Da
 
     `columns` limits the record to what the caller needs (the key is always
     kept), which the Parquet scan honours as its read schema. Copies are
-    identical, so any one of them stands for the record; the aggregation is
-    keyed by (file_name, line_no), which spreads evenly however skewed the
+    identical, so a DISTINCT over the projected columns keeps exactly one
+    row per record; it runs as a hash aggregation keyed by the whole
+    projected row (key included), which spreads evenly however skewed the
     content is.
     """
     chosen = raw.columns if columns is None else columns
     wanted = [c for c in dict.fromkeys(chosen) if c not in RECORD_KEY]
-    if wanted:
-        records = raw.groupBy(*RECORD_KEY).agg(*[F.any_value(c).alias(c) for c in wanted])
-    else:
-        records = raw.select(*RECORD_KEY).distinct()
+    records = raw.select(*RECORD_KEY, *wanted).distinct()
     return records.withColumn("country", country_of("file_name"))
 
 
