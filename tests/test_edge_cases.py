@@ -122,3 +122,42 @@ def test_invalid_pattern_is_an_error(engagement):
 def test_negative_n_is_rejected(engagement):
     with pytest.raises(ValueError):
         ranking.top_engagement(engagement, -2)
+
+
+def test_search_dispatch_one_country(engagement):
+    from trendlens.operators import search as s
+
+    cats = metrics.category_count(engagement)
+    hits = s.search(engagement, cats, None, "categories", "US", "music")
+    assert _rows(hits, ["country", "rank", "label"]) == [("US", 1, "Music")]
+    assert s.search(engagement, cats, None, "bogus", "US", "music").count() == 0
+
+
+def test_report_columns_and_digest(engagement):
+    from trendlens.operators import summary
+
+    rep = summary.report_columns(engagement)
+    assert rep.columns == ["title", "category", "upload_year", "likes", "comments", "views",
+                           "engagement_rate"]
+    digests = {r.country: r for r in summary.country_digests(
+        engagement, metrics.category_count(engagement), tags_table(engagement)).collect()}
+    assert digests["US"].engagement_digest.startswith("J-Hope! — 0.5000<br><br>Alpha — 0.1100")
+    assert digests["US"].category_digest == "Music — 2<br>Entertainment — 1<br>(unknown) — 1"
+
+
+def tags_table(engagement):
+    spark = engagement.sparkSession
+    return spark.createDataFrame([("US", 2017, "cats", 2)],
+                                 "country string, upload_year int, tag string, num_tags long")
+
+
+def test_materialize_and_views(spark, engagement):
+    from trendlens.plans import layout
+
+    laid = layout.materialize(engagement, 3)
+    assert laid.rdd.getNumPartitions() == 3
+    assert laid.count() == engagement.count()
+    layout.register_views({"engagement_metrics": laid})
+    top = spark.sql(layout.EXAMPLE_QUERIES["top_engagement_us"]).collect()
+    assert top[0].title == "J-Hope!"
+    laid.unpersist()

@@ -63,7 +63,8 @@ def country_map_summary(countries: DataFrame, engagement: DataFrame, categories:
     )
 
 
-def _digest(top: DataFrame, label: str, value: Column, sep: str, name: str) -> DataFrame:
+def ranked_digest(top: DataFrame, label: str, value: Column, sep: str, name: str) -> DataFrame:
+    """Per country, the top rows as 'label — value' lines joined by `sep` in rank order."""
     line = F.struct(F.col("rank"), result_label(label, value).alias("line"))
     return top.groupBy("country").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(line)), lambda e: e["line"]), sep)
@@ -75,12 +76,12 @@ def country_digests(engagement: DataFrame, categories: DataFrame, tags: DataFram
                     n: int = 5) -> DataFrame:
     """Per country of the engagement table, the three top-n lists as display strings:
     'label — value' lines in rank order, rates with four decimals."""
-    eng = _digest(ranking.top_engagement(engagement, n), "title",
-                  format_rate("engagement_rate"), "<br><br>", "engagement_digest")
-    cat = _digest(ranking.top_categories(categories, n), "category",
-                  F.col("num_categories").cast("string"), "<br>", "category_digest")
-    tag = _digest(ranking.top_tags(tags, n), "tag", F.col("num_tags").cast("string"),
-                  "<br>", "tag_digest")
+    eng = ranked_digest(ranking.top_engagement(engagement, n), "title",
+                        format_rate("engagement_rate"), "<br><br>", "engagement_digest")
+    cat = ranked_digest(ranking.top_categories(categories, n), "category",
+                        F.col("num_categories").cast("string"), "<br>", "category_digest")
+    tag = ranked_digest(ranking.top_tags(tags, n), "tag", F.col("num_tags").cast("string"),
+                        "<br>", "tag_digest")
     base = engagement.select("country").distinct()
     return (
         base.join(eng, "country", "left").join(cat, "country", "left").join(tag, "country", "left")
@@ -89,6 +90,16 @@ def country_digests(engagement: DataFrame, categories: DataFrame, tags: DataFram
     )
 
 
+def report_columns(engagement: DataFrame) -> DataFrame:
+    """The report's view of engagement rows: title, category, upload year, the
+    averages renamed likes, comments and views, and the rate."""
+    return engagement.select(
+        "title", "category", "upload_year", F.col("avg_likes").alias("likes"),
+        F.col("avg_comments").alias("comments"), F.col("avg_views").alias("views"),
+        "engagement_rate",
+    )
+
+
 def trending_report(engagement: DataFrame, normalized_tags: DataFrame, country: str = "US",
                     k: int = 20) -> DataFrame:
     """The printed report: one country's k highest-rate titles and k most frequent
