@@ -106,3 +106,24 @@ def test_inferred_csv_scan_and_whole_number_match(spark, scratch):
     df = csv_files.csv_inferred_scan(spark, os.path.join(scratch, "people.csv"))
     assert dict(csv_files.schema_rows(df))["zipcode"] == "string"
     assert df.where(csv_files.whole_number_equals("zipcode", 78727)).count() == 3
+
+
+def test_header_binding_across_arrow_batches(spark, scratch):
+    # Made-up files larger than one Arrow batch, with different column orders.
+    for name, header, row in (
+        ("USvideos.csv", "title,views,trending_date", "t{i},{i},20.1.1"),
+        ("GBvideos.csv", "views,trending_date,title", "{i},20.2.2,g{i}"),
+    ):
+        lines = [header] + [row.format(i=i) for i in range(1, 251)]
+        _write(os.path.join(scratch, name), "\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    try:
+        df = csv_files.country_file_scan(spark, scratch, ["title", "views", "trending_date"])
+        rows = df.collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(rows) == 500
+    for r in rows:
+        assert r.views == str(r.line_no)
+        assert r.title == ("t" if r.country == "US" else "g") + r.views
+        assert r.trending_date == ("20.1.1" if r.country == "US" else "20.2.2")

@@ -63,6 +63,7 @@ PAIRS = [
     ("incremental_tag_count_upsert", jobs.INCREMENTAL_TAG_COUNT_UPSERT_SQL),
     ("video_identity_components", jobs.VIDEO_IDENTITY_COMPONENTS_SQL),
     ("late_trending_records", jobs.LATE_TRENDING_RECORDS_SQL),
+    ("video_title_changes", jobs.VIDEO_TITLE_CHANGES_SQL),
 ]
 
 

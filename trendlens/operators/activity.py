@@ -70,3 +70,17 @@ def late_records(records: DataFrame, days: int = 8) -> DataFrame:
         .groupBy("country", "trending_day")
         .agg(F.count(F.lit(1)).alias("late_records"))
     )
+
+
+def title_changes(records: DataFrame) -> DataFrame:
+    """Per (country, video_id) listed under two or more distinct titles: the
+    titles in code point order and the number of records. Title-keyed tables
+    split such videos into several groups."""
+    titled = records.where(F.col("video_id").isNotNull() & F.col("title").isNotNull())
+    per_title = titled.groupBy("country", "video_id", "title").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_title.groupBy("country", "video_id")
+        .agg(F.array_sort(F.collect_list("title")).alias("titles"),
+             F.sum("n").cast("long").alias("records"))
+        .where(F.size("titles") >= 2)
+    )

@@ -362,6 +362,11 @@ def cross_country_titles(spark: SparkSession, folder: str) -> DataFrame:
     return activity.cross_country_titles(snapshot_records(_raw(spark, folder), ["title"]))
 
 
+def video_title_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos listed under more than one title in a country."""
+    return activity.title_changes(snapshot_records(_raw(spark, folder), ["video_id", "title"]))
+
+
 def late_trending_records(spark: SparkSession, folder: str, days: int = 8) -> DataFrame:
     """Per country and trending day: records arriving `days` or more days late."""
     return activity.late_records(_dated_records(spark, folder, ["arrived_at"]), days)
@@ -901,3 +906,11 @@ SELECT country, trending_day, count(*)::BIGINT AS late_records
 FROM typed WHERE trending_day IS NOT NULL AND arrived_at >= CAST(trending_day + 8 AS TIMESTAMP)
 GROUP BY ALL
 """
+
+VIDEO_TITLE_CHANGES_SQL = """
+SELECT country, video_id, list_sort(list(title)) AS titles, sum(n)::BIGINT AS records
+FROM (SELECT substr(file_name, 1, 2) AS country, video_id, title, count(*) AS n
+      FROM (SELECT DISTINCT * FROM trending_rows)
+      WHERE video_id IS NOT NULL AND title IS NOT NULL GROUP BY ALL)
+GROUP BY country, video_id HAVING count(*) >= 2
+"""

@@ -21,7 +21,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions import engagement_ratio, normalize_tag, round_to_int
@@ -71,14 +71,22 @@ class TableStore:
             .limit(1).collect()
         return last[0].run_id if last else None
 
-    def write_all(self, tables: dict[str, DataFrame]) -> str:
-        """Write every table of a new run, then commit the run."""
+    def write_all(self, tables: dict[str, DataFrame]) -> tuple[str, dict[str, int]]:
+        """Write every table of a new run, then commit the run.
+
+        Returns the run id and the row count of each table, counted while
+        writing (an observed metric), so no table is read again to count it.
+        """
         now = utc_now()
         run_id = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        counts = {}
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(self._run_path(run_id, name))
+            seen = Observation(f"rows_{name}")
+            df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
+                .parquet(self._run_path(run_id, name))
+            counts[name] = int(seen.get["rows"])
         self.log.append(run_id, now.isoformat(), sorted(tables))
-        return run_id
+        return run_id, counts
 
     def read(self, name: str, run_id: str | None = None) -> DataFrame:
         run = run_id or self.current_run()
@@ -153,9 +161,9 @@ def load_trending_tables(spark: SparkSession, raw: DataFrame, docs: DataFrame,
     check_coverage(raw.select(country_of("file_name").alias("country")), docs)
     built, kept = build_tables(raw, docs)
     try:
-        run_id = store.write_all(built)
+        _, counts = store.write_all(built)
     finally:
         for df in kept:
             df.unpersist()
-    counts = [(name, store.read(name, run_id).count()) for name in TABLE_NAMES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return spark.createDataFrame([(name, counts[name]) for name in TABLE_NAMES],
+                                 "table_name string, row_count bigint")
