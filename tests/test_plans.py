@@ -32,3 +32,9 @@ def test_core_jobs_have_no_python_udf(spark, small):
                jobs.validate_snapshot_rows(spark, small)):
         text = plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_single_country_jobs_push_a_prefix_filter_to_the_scan(spark, small):
+    text = plan(jobs.country_top_engagement(spark, small, "US", 10))
+    assert "PushedFilters" in text or "StringStartsWith" in text
+    assert "StringStartsWith(file_name,US)" in text.replace(" ", "")

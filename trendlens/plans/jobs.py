@@ -45,7 +45,16 @@ from trendlens.plans import incremental, load
 from trendlens.plans.session import work_dir
 from trendlens.sources import csv_files, jdbc, tables
 from trendlens.sources.categories import check_documents, flatten_categories
-from trendlens.sources.snapshots import SNAPSHOT_COLUMNS, country_of, snapshot_records
+from trendlens.sources.snapshots import (
+    SNAPSHOT_COLUMNS,
+    country_of,
+    country_rows,
+    snapshot_records,
+)
+
+
+# Marker for "every country" in the table helpers below.
+ALL = "*all*"
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,25 +65,32 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, folder, tables.CATEGORY_DOCS)
 
 
-def joined(spark: SparkSession, folder: str, columns) -> DataFrame:
-    """Distinct records projected to `columns`, typed and joined to categories."""
-    return joined_rows(_raw(spark, folder), _docs(spark, folder), columns)
+def _raw_of(spark: SparkSession, folder: str, country: str | None = ALL) -> DataFrame:
+    raw = _raw(spark, folder)
+    return raw if country is ALL else country_rows(raw, country)
+
+
+def joined(spark: SparkSession, folder: str, columns, country: str | None = ALL) -> DataFrame:
+    """Distinct records projected to `columns`, typed and joined to categories;
+    only one country's records when `country` is given."""
+    return joined_rows(_raw_of(spark, folder, country), _docs(spark, folder), columns)
 
 
-def engagement_table(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.engagement_metrics(joined(spark, folder, metrics.ENGAGEMENT_INPUT))
+def engagement_table(spark: SparkSession, folder: str, country: str | None = ALL) -> DataFrame:
+    return metrics.engagement_metrics(joined(spark, folder, metrics.ENGAGEMENT_INPUT, country))
 
 
-def raw_tag_table(spark: SparkSession, folder: str) -> DataFrame:
-    return tags.tag_count_raw(joined(spark, folder, tags.TAG_INPUT))
+def raw_tag_table(spark: SparkSession, folder: str, country: str | None = ALL) -> DataFrame:
+    return tags.tag_count_raw(joined(spark, folder, tags.TAG_INPUT, country))
 
 
-def normalized_tag_table(spark: SparkSession, folder: str, drop_none: bool = False) -> DataFrame:
-    return tags.tag_count_normalized(joined(spark, folder, tags.TAG_INPUT), drop_none)
+def normalized_tag_table(spark: SparkSession, folder: str, drop_none: bool = False,
+                         country: str | None = ALL) -> DataFrame:
+    return tags.tag_count_normalized(joined(spark, folder, tags.TAG_INPUT, country), drop_none)
 
 
-def category_table(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.category_count(engagement_table(spark, folder))
+def category_table(spark: SparkSession, folder: str, country: str | None = ALL) -> DataFrame:
+    return metrics.category_count(engagement_table(spark, folder, country))
 
 
 # Stored tables ---------------------------------------------------------------
@@ -119,7 +135,8 @@ def distinct_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_country_rows(spark: SparkSession, folder: str, country: str | None = "US") -> DataFrame:
     """Number of distinct records of one country (exact, case-sensitive match)."""
-    return metrics.count_where(snapshot_records(_raw(spark, folder), []), "country", country)
+    records = snapshot_records(_raw_of(spark, folder, country), [])
+    return metrics.count_where(records, "country", country)
 
 
 # Rankings ----------------------------------------------------------------------
@@ -154,7 +171,7 @@ def top_tags_merged_years(spark: SparkSession, folder: str, n: int = 5) -> DataF
 
 def country_top_engagement(spark: SparkSession, folder: str, country: str = "US",
                            k: int = 10) -> DataFrame:
-    top = ranking.country_top(engagement_table(spark, folder), country,
+    top = ranking.country_top(engagement_table(spark, folder, country), country,
                               ranking.engagement_order(), k)
     return top.select("position", *metrics.ENGAGEMENT_KEY, "video_count", "avg_views",
                       "avg_likes", "avg_comments", "engagement_rate")
@@ -162,13 +179,14 @@ def country_top_engagement(spark: SparkSession, folder: str, country: str = "US"
 
 def country_top_tags(spark: SparkSession, folder: str, country: str = "US",
                      k: int = 20) -> DataFrame:
-    top = ranking.country_top(raw_tag_table(spark, folder), country, ranking.tag_order(), k)
+    top = ranking.country_top(raw_tag_table(spark, folder, country), country,
+                              ranking.tag_order(), k)
     return top.select("position", "upload_year", "tag", "num_tags")
 
 
 def country_categories_sorted(spark: SparkSession, folder: str,
                               country: str = "US") -> DataFrame:
-    one = category_table(spark, folder).where(F.col("country") == F.lit(country))
+    one = category_table(spark, folder, country).where(F.col("country") == F.lit(country))
     return ranking.rank_within(one, ["country"], ranking.category_order(), "position").select(
         "position", "category", "num_categories"
     )
@@ -218,23 +236,24 @@ def tag_occurrences(spark: SparkSession, folder: str) -> DataFrame:
 def search_engagement(spark: SparkSession, folder: str, country: str = "US",
                       query: str = "roundup") -> DataFrame:
     """One country's engagement titles whose loose key contains the query's."""
-    return search.search_engagement(engagement_table(spark, folder), country, query)
+    return search.search_engagement(engagement_table(spark, folder, country), country, query)
 
 
 def search_engagement_unicode(spark: SparkSession, folder: str, country: str = "JP",
                               query: str = "\u306e") -> DataFrame:
     """As search_engagement, with a key that keeps letters and digits of every script."""
-    return search.search_engagement(engagement_table(spark, folder), country, query, unicode=True)
+    return search.search_engagement(engagement_table(spark, folder, country), country, query,
+                                    unicode=True)
 
 
 def search_categories(spark: SparkSession, folder: str, country: str = "US",
                       query: str = "m.s") -> DataFrame:
-    return search.search_categories(category_table(spark, folder), country, query)
+    return search.search_categories(category_table(spark, folder, country), country, query)
 
 
 def search_tags(spark: SparkSession, folder: str, country: str = "US",
                 query: str = "^ro") -> DataFrame:
-    return search.search_tags(raw_tag_table(spark, folder), country, query)
+    return search.search_tags(raw_tag_table(spark, folder, country), country, query)
 
 
 def search_all_countries(spark: SparkSession, folder: str, table: str = "tags",
@@ -294,8 +313,8 @@ def country_digests(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def trending_report(spark: SparkSession, folder: str, country: str = "US", k: int = 20) -> DataFrame:
-    return summary.trending_report(engagement_table(spark, folder),
-                                   normalized_tag_table(spark, folder), country, k)
+    return summary.trending_report(engagement_table(spark, folder, country),
+                                   normalized_tag_table(spark, folder, country=country), country, k)
 
 
 # Data quality ------------------------------------------------------------------------

@@ -50,6 +50,21 @@ def snapshot_records(raw: DataFrame, columns: Iterable[str] | None = None) -> Da
     return records.withColumn("country", country_of("file_name"))
 
 
+def country_rows(raw: DataFrame, country: str | None) -> DataFrame:
+    """Raw rows of one country.
+
+    For a two-character code, "the name's first two characters equal the
+    code" is the same as "the name starts with the code", which Parquet
+    evaluates as a pushed prefix filter and uses to skip row groups. Other
+    codes keep the exact comparison.
+    """
+    if country is None:
+        return raw.where(F.lit(False))
+    if len(country) == 2:
+        return raw.where(F.col("file_name").startswith(country))
+    return raw.where(country_of("file_name") == F.lit(country))
+
+
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     """Rows whose column equals a literal exactly; nulls never match."""
     if value is None:
