@@ -112,3 +112,19 @@ ODD_PAIRS = [p for p in PAIRS if p[0] in {
 @pytest.mark.parametrize("name,sql", ODD_PAIRS, ids=[p[0] for p in ODD_PAIRS])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
     same_rows(getattr(jobs, name)(spark, odd), odd, sql)
+
+
+TIME_SENSITIVE = [p for p in PAIRS if p[0] in {
+    "engagement_metrics", "tag_count", "daily_trending_counts", "late_trending_records",
+    "snapshot_csv_roundtrip", "validate_snapshot_rows",
+}]
+
+
+@pytest.mark.parametrize("name,sql", TIME_SENSITIVE, ids=[p[0] for p in TIME_SENSITIVE])
+def test_results_do_not_depend_on_session_time_zone(spark, small, name, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        same_rows(getattr(jobs, name)(spark, small), small, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
