@@ -26,3 +26,47 @@ def test_reapplied_files_and_replayed_batches_change_nothing(spark, small, scrat
     assert not table.apply(raw, tag="b0")
     table.apply(raw)
     assert _same(table.table(), jobs.tag_count(spark, small))
+
+
+def test_typed_ingest_loads_each_file_once(spark, small, scratch):
+    from trendlens.plans import ingest
+
+    raw = jobs._raw(spark, small)
+    table = ingest.TypedSnapshotTable(spark, scratch)
+    halves = incremental.arrival_batches(raw, 2)
+    assert table.load(halves[0], jobs._docs(spark, small)) is not None
+    table.load(raw, jobs._docs(spark, small))
+    assert table.load(raw, jobs._docs(spark, small)) is None
+    full = jobs.joined(spark, small, ingest.TYPED_INPUT).select(*table.table().columns)
+    assert _same(table.table(), full)
+    assert {p.name for p in __import__("pathlib").Path(scratch, "data").glob("*/country=*")}
+
+
+def test_daily_counts_drop_late_records_and_finalize_days(spark, scratch):
+    import datetime as dt
+
+    from trendlens.streaming import snapshots
+
+    # Made-up records: day 20.1.1 seen on time twice (two videos), once late.
+    rows = [
+        ("USvideos_a.csv", 1, dt.datetime(2020, 1, 1, 8), "20.1.1", "v1"),
+        ("USvideos_a.csv", 2, dt.datetime(2020, 1, 1, 8), "20.1.1", "v2"),
+        ("USvideos_b.csv", 1, dt.datetime(2020, 1, 8, 23, 59), "20.1.1", "v1"),
+        ("USvideos_c.csv", 1, dt.datetime(2020, 1, 9, 0, 0), "20.1.1", "v3"),
+        ("USvideos_d.csv", 1, dt.datetime(2020, 1, 9, 0, 0), "20.5.1", "v4"),
+    ]
+    raw = spark.createDataFrame(
+        rows, "file_name string, line_no long, arrived_at timestamp_ntz, trending_date string, "
+              "video_id string")
+    table = snapshots.daily_table(spark, scratch)
+    table.apply(raw.where("file_name < 'USvideos_c'"), tag="s:0")
+    table.apply(raw, tag="s:1")
+    table.apply(raw, tag="s:1")
+    state = table.state()
+    daily = {(r.country, r.trending_day.isoformat()): (r.records, r.videos)
+             for r in table.table().collect()}
+    assert daily == {("US", "2020-01-01"): (3, 2), ("US", "2020-01-05"): (1, 1)}
+    dropped = {r.trending_day.isoformat(): r.dropped for r in snapshots.dropped_late(state).collect()}
+    assert dropped == {"2020-01-01": 1}
+    final = {r.trending_day.isoformat() for r in snapshots.finalized_days(state).collect()}
+    assert final == {"2020-01-01"}

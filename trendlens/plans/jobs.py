@@ -32,7 +32,6 @@ from trendlens.operators.metrics import (
 )
 from trendlens.operators.prepare import (
     JOINED_ROWS_SQL,
-    TYPED_SNAPSHOT_COLUMNS,
     derive_years,
     joined_rows,
     type_counters,
@@ -41,7 +40,7 @@ from trendlens.operators.prepare import (
 from trendlens.operators.tags import TAG_COUNT_SELECT, tag_count_normalized_select
 from trendlens.functions import normalize_tag, valid_tag
 from trendlens.operators.setops import union_by_name
-from trendlens.plans import incremental, load
+from trendlens.plans import incremental, ingest, load
 from trendlens.plans.session import work_dir
 from trendlens.sources import csv_files, jdbc, tables
 from trendlens.sources.categories import check_documents, flatten_categories
@@ -391,12 +390,17 @@ def late_trending_records(spark: SparkSession, folder: str, days: int = 8) -> Da
     return activity.late_records(_dated_records(spark, folder, ["arrived_at"]), days)
 
 
-def ingest_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed snapshot rows: each record once per matching category item."""
-    rows = joined(spark, folder, ["video_id", "title", "category_id", "tags", "trending_date",
-                                  "publish_time", "views", "likes", "comment_count",
-                                  "arrived_at"])
-    return rows.select(*TYPED_SNAPSHOT_COLUMNS)
+def ingest_snapshot_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the snapshot files into the typed table partitioned by country and
+    return the table: each record once per matching category item.
+
+    Files already loaded under `root` (by default a fresh folder under the
+    session's checkpoint folder) are skipped, so rerunning loads nothing twice.
+    """
+    table = ingest.TypedSnapshotTable(
+        spark, root or work_dir(spark, f"typed_snapshots_{uuid.uuid4().hex}"))
+    table.load(_raw(spark, folder), _docs(spark, folder))
+    return table.table()
 
 
 # Load job and stored tables --------------------------------------------------------------
