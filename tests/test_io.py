@@ -127,3 +127,16 @@ def test_header_binding_across_arrow_batches(spark, scratch):
         assert r.views == str(r.line_no)
         assert r.title == ("t" if r.country == "US" else "g") + r.views
         assert r.trending_date == ("20.1.1" if r.country == "US" else "20.2.2")
+
+
+def test_quarantine_splits_records_whole(spark, odd, scratch):
+    from trendlens.plans import ingest
+
+    raw = spark.read.parquet(f"{odd}/trending_rows.parquet")
+    docs = spark.read.parquet(f"{odd}/category_docs.parquet")
+    counts = ingest.quarantine(raw, docs, f"{scratch}/clean", f"{scratch}/quarantine")
+    flagged = jobs.validate_snapshot_rows(spark, odd).count()
+    records = raw.select("file_name", "line_no").distinct().count()
+    assert counts == {"clean": records - flagged, "quarantined": flagged}
+    back = spark.read.parquet(f"{scratch}/quarantine")
+    assert back.where(F.size("problems") == 0).count() == 0

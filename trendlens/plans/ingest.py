@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.prepare import TYPED_SNAPSHOT_COLUMNS, joined_rows
+from trendlens.operators.quality import split_records
 from trendlens.plans.commits import CommitLog, utc_now
-from trendlens.sources.categories import check_coverage, check_documents
-from trendlens.sources.snapshots import country_of
+from trendlens.sources.categories import check_coverage, check_documents, flatten_categories
+from trendlens.sources.snapshots import country_of, snapshot_records
 
 TYPED_INPUT = ["video_id", "title", "category_id", "tags", "trending_date", "publish_time",
                "views", "likes", "comment_count", "arrived_at"]
@@ -70,3 +71,19 @@ class TypedSnapshotTable:
         data = self.spark.read.option("basePath", f"{self.root}/data").parquet(
             *[f"{self.root}/data/run_id={r}" for r in runs])
         return data.select(*TYPED_SNAPSHOT_COLUMNS)
+
+
+def quarantine(raw: DataFrame, docs: DataFrame, clean_path: str, quarantine_path: str) -> dict[str, int]:
+    """Split distinct records into clean ones (written unchanged) and flagged
+    ones (written with their `problems`), both partitioned by country.
+
+    Returns the number of rows written to each, counted during the writes.
+    """
+    clean, flagged = split_records(snapshot_records(raw), flatten_categories(docs))
+    counts = {}
+    for name, df, path in (("clean", clean, clean_path), ("quarantined", flagged, quarantine_path)):
+        seen = Observation(f"rows_{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
+            .partitionBy("country").parquet(path)
+        counts[name] = int(seen.get["rows"])
+    return counts
