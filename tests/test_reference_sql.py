@@ -8,62 +8,62 @@ import os
 import duckdb
 import pytest
 
-from trendlens.plans import jobs
+from trendlens.plans import job_sql, jobs
 
 PAIRS = [
-    ("engagement_metrics", jobs.ENGAGEMENT_METRICS_SQL),
-    ("engagement_averages", jobs.ENGAGEMENT_AVERAGES_SQL),
-    ("category_count", jobs.CATEGORY_COUNT_SQL),
-    ("tag_count", jobs.TAG_COUNT_SQL),
-    ("tag_count_normalized", jobs.TAG_COUNT_NORMALIZED_SQL),
-    ("tag_count_normalized_drop_none", jobs.TAG_COUNT_NORMALIZED_DROP_NONE_SQL),
-    ("distinct_countries", jobs.DISTINCT_COUNTRIES_SQL),
-    ("count_country_rows", jobs.COUNT_COUNTRY_ROWS_SQL),
-    ("rank_engagement_within_country", jobs.RANK_ENGAGEMENT_WITHIN_COUNTRY_SQL),
-    ("top_engagement_per_country", jobs.TOP_ENGAGEMENT_PER_COUNTRY_SQL),
-    ("top_categories_per_country", jobs.TOP_CATEGORIES_PER_COUNTRY_SQL),
-    ("rank_tags_within_country", jobs.RANK_TAGS_WITHIN_COUNTRY_SQL),
-    ("top_tags_per_country", jobs.TOP_TAGS_PER_COUNTRY_SQL),
-    ("top_normalized_tags_per_country", jobs.TOP_NORMALIZED_TAGS_PER_COUNTRY_SQL),
-    ("top_tags_merged_years", jobs.TOP_TAGS_MERGED_YEARS_SQL),
-    ("country_top_engagement", jobs.COUNTRY_TOP_ENGAGEMENT_SQL),
-    ("country_top_tags", jobs.COUNTRY_TOP_TAGS_SQL),
-    ("country_categories_sorted", jobs.COUNTRY_CATEGORIES_SORTED_SQL),
-    ("engagement_global_order", jobs.ENGAGEMENT_GLOBAL_ORDER_SQL),
-    ("tag_global_order", jobs.TAG_GLOBAL_ORDER_SQL),
-    ("category_share_by_country", jobs.CATEGORY_SHARE_BY_COUNTRY_SQL),
-    ("category_engagement_by_year", jobs.CATEGORY_ENGAGEMENT_BY_YEAR_SQL),
-    ("new_year_split_titles", jobs.NEW_YEAR_SPLIT_TITLES_SQL),
-    ("tag_occurrences", jobs.TAG_OCCURRENCES_SQL),
-    ("search_engagement", jobs.SEARCH_ENGAGEMENT_SQL),
-    ("search_engagement_unicode", jobs.SEARCH_ENGAGEMENT_UNICODE_SQL),
-    ("search_categories", jobs.SEARCH_CATEGORIES_SQL),
-    ("search_tags", jobs.SEARCH_TAGS_SQL),
-    ("search_all_countries", jobs.SEARCH_ALL_COUNTRIES_SQL),
-    ("countries_with_data", jobs.COUNTRIES_WITH_DATA_SQL),
-    ("country_attributes", jobs.COUNTRY_ATTRIBUTES_SQL),
-    ("trending_report", jobs.TRENDING_REPORT_SQL),
-    ("validate_snapshot_rows", jobs.VALIDATE_SNAPSHOT_ROWS_SQL),
-    ("data_quality_by_country", jobs.DATA_QUALITY_BY_COUNTRY_SQL),
-    ("ingest_category_docs", jobs.INGEST_CATEGORY_DOCS_SQL),
-    ("category_lookup_coverage", jobs.CATEGORY_LOOKUP_COVERAGE_SQL),
-    ("duplicate_category_ids", jobs.DUPLICATE_CATEGORY_IDS_SQL),
-    ("file_country_counts", jobs.FILE_COUNTRY_COUNTS_SQL),
-    ("redelivered_files", jobs.REDELIVERED_FILES_SQL),
-    ("daily_trending_counts", jobs.DAILY_TRENDING_COUNTS_SQL),
-    ("video_trending_streaks", jobs.VIDEO_TRENDING_STREAKS_SQL),
-    ("cross_country_titles", jobs.CROSS_COUNTRY_TITLES_SQL),
-    ("ingest_snapshot_files", jobs.INGEST_SNAPSHOT_FILES_SQL),
-    ("country_map_summary", jobs.COUNTRY_MAP_SUMMARY_SQL),
-    ("country_digests", jobs.COUNTRY_DIGESTS_SQL),
-    ("load_trending_tables", jobs.LOAD_TRENDING_TABLES_SQL),
-    ("stored_tables_readback", jobs.STORED_TABLES_READBACK_SQL),
-    ("snapshot_csv_roundtrip", jobs.SNAPSHOT_CSV_ROUNDTRIP_SQL),
-    ("incremental_engagement_upsert", jobs.INCREMENTAL_ENGAGEMENT_UPSERT_SQL),
-    ("incremental_tag_count_upsert", jobs.INCREMENTAL_TAG_COUNT_UPSERT_SQL),
-    ("video_identity_components", jobs.VIDEO_IDENTITY_COMPONENTS_SQL),
-    ("late_trending_records", jobs.LATE_TRENDING_RECORDS_SQL),
-    ("video_title_changes", jobs.VIDEO_TITLE_CHANGES_SQL),
+    ("engagement_metrics", job_sql.ENGAGEMENT_METRICS_SQL),
+    ("engagement_averages", job_sql.ENGAGEMENT_AVERAGES_SQL),
+    ("category_count", job_sql.CATEGORY_COUNT_SQL),
+    ("tag_count", job_sql.TAG_COUNT_SQL),
+    ("tag_count_normalized", job_sql.TAG_COUNT_NORMALIZED_SQL),
+    ("tag_count_normalized_drop_none", job_sql.TAG_COUNT_NORMALIZED_DROP_NONE_SQL),
+    ("distinct_countries", job_sql.DISTINCT_COUNTRIES_SQL),
+    ("count_country_rows", job_sql.COUNT_COUNTRY_ROWS_SQL),
+    ("rank_engagement_within_country", job_sql.RANK_ENGAGEMENT_WITHIN_COUNTRY_SQL),
+    ("top_engagement_per_country", job_sql.TOP_ENGAGEMENT_PER_COUNTRY_SQL),
+    ("top_categories_per_country", job_sql.TOP_CATEGORIES_PER_COUNTRY_SQL),
+    ("rank_tags_within_country", job_sql.RANK_TAGS_WITHIN_COUNTRY_SQL),
+    ("top_tags_per_country", job_sql.TOP_TAGS_PER_COUNTRY_SQL),
+    ("top_normalized_tags_per_country", job_sql.TOP_NORMALIZED_TAGS_PER_COUNTRY_SQL),
+    ("top_tags_merged_years", job_sql.TOP_TAGS_MERGED_YEARS_SQL),
+    ("country_top_engagement", job_sql.COUNTRY_TOP_ENGAGEMENT_SQL),
+    ("country_top_tags", job_sql.COUNTRY_TOP_TAGS_SQL),
+    ("country_categories_sorted", job_sql.COUNTRY_CATEGORIES_SORTED_SQL),
+    ("engagement_global_order", job_sql.ENGAGEMENT_GLOBAL_ORDER_SQL),
+    ("tag_global_order", job_sql.TAG_GLOBAL_ORDER_SQL),
+    ("category_share_by_country", job_sql.CATEGORY_SHARE_BY_COUNTRY_SQL),
+    ("category_engagement_by_year", job_sql.CATEGORY_ENGAGEMENT_BY_YEAR_SQL),
+    ("new_year_split_titles", job_sql.NEW_YEAR_SPLIT_TITLES_SQL),
+    ("tag_occurrences", job_sql.TAG_OCCURRENCES_SQL),
+    ("search_engagement", job_sql.SEARCH_ENGAGEMENT_SQL),
+    ("search_engagement_unicode", job_sql.SEARCH_ENGAGEMENT_UNICODE_SQL),
+    ("search_categories", job_sql.SEARCH_CATEGORIES_SQL),
+    ("search_tags", job_sql.SEARCH_TAGS_SQL),
+    ("search_all_countries", job_sql.SEARCH_ALL_COUNTRIES_SQL),
+    ("countries_with_data", job_sql.COUNTRIES_WITH_DATA_SQL),
+    ("country_attributes", job_sql.COUNTRY_ATTRIBUTES_SQL),
+    ("trending_report", job_sql.TRENDING_REPORT_SQL),
+    ("validate_snapshot_rows", job_sql.VALIDATE_SNAPSHOT_ROWS_SQL),
+    ("data_quality_by_country", job_sql.DATA_QUALITY_BY_COUNTRY_SQL),
+    ("ingest_category_docs", job_sql.INGEST_CATEGORY_DOCS_SQL),
+    ("category_lookup_coverage", job_sql.CATEGORY_LOOKUP_COVERAGE_SQL),
+    ("duplicate_category_ids", job_sql.DUPLICATE_CATEGORY_IDS_SQL),
+    ("file_country_counts", job_sql.FILE_COUNTRY_COUNTS_SQL),
+    ("redelivered_files", job_sql.REDELIVERED_FILES_SQL),
+    ("daily_trending_counts", job_sql.DAILY_TRENDING_COUNTS_SQL),
+    ("video_trending_streaks", job_sql.VIDEO_TRENDING_STREAKS_SQL),
+    ("cross_country_titles", job_sql.CROSS_COUNTRY_TITLES_SQL),
+    ("ingest_snapshot_files", job_sql.INGEST_SNAPSHOT_FILES_SQL),
+    ("country_map_summary", job_sql.COUNTRY_MAP_SUMMARY_SQL),
+    ("country_digests", job_sql.COUNTRY_DIGESTS_SQL),
+    ("load_trending_tables", job_sql.LOAD_TRENDING_TABLES_SQL),
+    ("stored_tables_readback", job_sql.STORED_TABLES_READBACK_SQL),
+    ("snapshot_csv_roundtrip", job_sql.SNAPSHOT_CSV_ROUNDTRIP_SQL),
+    ("incremental_engagement_upsert", job_sql.INCREMENTAL_ENGAGEMENT_UPSERT_SQL),
+    ("incremental_tag_count_upsert", job_sql.INCREMENTAL_TAG_COUNT_UPSERT_SQL),
+    ("video_identity_components", job_sql.VIDEO_IDENTITY_COMPONENTS_SQL),
+    ("late_trending_records", job_sql.LATE_TRENDING_RECORDS_SQL),
+    ("video_title_changes", job_sql.VIDEO_TITLE_CHANGES_SQL),
 ]
 
 
