@@ -61,3 +61,24 @@ def test_global_order_is_a_permutation(spark, small):
     out = jobs.tag_global_order(spark, small)
     n = out.count()
     assert sorted(r.position for r in out.select("position").collect()) == list(range(1, n + 1))
+
+
+def test_hot_country_is_ranked_across_many_tasks(spark):
+    # Made-up measures: one country holds 90% of the rows.
+    rows = [("US" if i % 10 else "JP", f"t{i % 997}", float((i * 7919) % 1000)) for i in range(20000)]
+    df = spark.createDataFrame(rows, "country string, title string, m double").repartition(8)
+    order = [ranking.desc("m"), ranking.asc("title")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = ranking.rank_within(df, ["country"], order).withColumn("_p", F.spark_partition_id())
+        spread = ranked.where("country = 'US'").select("_p").distinct().count()
+        got = {(r.country, r.title, r.m, r["rank"]) for r in ranked.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spread > 1
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("country").orderBy(*order)
+    want = {(r.country, r.title, r.m, r.rank)
+            for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want
