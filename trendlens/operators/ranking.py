@@ -69,8 +69,11 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     spark: SparkSession = df.sparkSession
     ensure_checkpoint_dir(spark)
     keys = [asc(g) for g in groups] + list(order)
+    # As many range partitions as the session's shuffle width, so later steps
+    # over the ranked rows (search indexes) keep their parallelism.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (
-        df.orderBy(*keys)
+        df.repartitionByRange(width, *keys).sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
         .checkpoint(eager=True)
