@@ -69,3 +69,8 @@ def test_search_key(spark):
                                         (1.23456, "1.2346"), (None, None)])
 def test_format_rate_plain_four_decimals(spark, value, text):
     assert _one(spark, format_rate, value, "double") == text
+
+
+def test_upload_year_reads_the_zone_after_a_long_fraction(spark):
+    text = "2020-01-01T05:00:00." + "0" * 100 + "+09:00"
+    assert _one(spark, upload_year, text) == 2019

@@ -48,7 +48,7 @@ def upload_time(s: Column | str) -> Column:
 
     local = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2),
                                      num(12, 2), num(15, 2), num(18, 2))
-    zone = F.regexp_extract(F.substring(s, 20, 64), r"[Z+-][0-9:]*$", 0)
+    zone = F.regexp_extract(s.substr(F.lit(20), F.length(s)), r"[Z+-][0-9:]*$", 0)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hours = F.when(F.length(zone) >= 3, F.substring(zone, 2, 2).try_cast("int")).otherwise(F.lit(0))
     minutes = F.when(F.length(zone) >= 5, F.substring(zone, -2, 2).try_cast("int")).otherwise(F.lit(0))
