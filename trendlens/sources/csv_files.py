@@ -78,6 +78,8 @@ def country_file_scan(spark: SparkSession, path: str | list[str],
     Files are read positionally with multi-line parsing, which keeps every
     file whole and in order inside one task; a per-partition step then takes
     each file's first record as its header. No file is opened on the driver.
+    A file whose header fills all `max_columns` positions raises an error
+    rather than losing columns.
     """
     wanted = list(columns or SNAPSHOT_TEXT_COLUMNS)
     positional = StructType([StructField(f"_c{i}", StringType()) for i in range(max_columns)])
@@ -111,6 +113,9 @@ def _name_by_header(wanted: list[str], max_columns: int):
                 name = seg["file_name"].iloc[0]
                 if name != state["file"]:
                     head = seg.iloc[0]
+                    if head[f"_c{max_columns - 1}"] is not None:
+                        raise ValueError(f"{name} may have more than {max_columns} columns; "
+                                         "pass a larger max_columns")
                     state = {"file": name, "line": 0,
                              "header": {str(head[f"_c{i}"]): i for i in range(max_columns)
                                         if head[f"_c{i}"] is not None}}
