@@ -161,3 +161,20 @@ def test_materialize_and_views(spark, engagement):
     top = spark.sql(layout.EXAMPLE_QUERIES["top_engagement_us"]).collect()
     assert top[0].title == "J-Hope!"
     laid.unpersist()
+
+
+def test_regex_summary_in_several_passes(spark, monkeypatch):
+    from trendlens.operators import search as s
+
+    rows = spark.createDataFrame(
+        [("US", 1, "Music", 3.0, "music"), ("US", 2, "Movies", 2.0, "movies"),
+         ("US", 3, None, 1.0, None), ("JP", 1, "Music", 5.0, "music")],
+        "country string, rank int, label string, value double, text string")
+    pats = spark.createDataFrame(
+        [("US", "m.s"), ("US", "^mo"), ("US", "(bad"), ("US", "zzz"), ("JP", "s"), ("JP", ".*")],
+        "country string, needle string")
+    monkeypatch.setattr(s, "PATTERNS_PER_LIST", 2)
+    got = {(r.country, r.needle): (r.hits, r.first_rank, r.first_label)
+           for r in s.regex_hit_summary(rows, pats).collect()}
+    assert got == {("US", "m.s"): (1, 1, "Music"), ("US", "^mo"): (1, 2, "Movies"),
+                   ("JP", "s"): (1, 1, "Music"), ("JP", ".*"): (1, 1, "Music")}
