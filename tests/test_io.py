@@ -140,3 +140,40 @@ def test_quarantine_splits_records_whole(spark, odd, scratch):
     assert counts == {"clean": records - flagged, "quarantined": flagged}
     back = spark.read.parquet(f"{scratch}/quarantine")
     assert back.where(F.size("problems") == 0).count() == 0
+
+
+def test_raw_files_end_to_end(spark, scratch):
+    from trendlens.operators import metrics, tags
+    from trendlens.operators.prepare import joined_rows
+
+    # Made-up snapshot files and category documents, as they would land.
+    csv_dir = os.path.join(scratch, "csv")
+    os.makedirs(csv_dir)
+    _write(os.path.join(csv_dir, "USvideos.csv"),
+           "trending_date,title,category_id,publish_time,tags,views,likes,comment_count\n"
+           '17.14.11,Alpha,10,2017-11-13T17:13:01.000Z,"Funny|""cats""",100,10,10\n'
+           "17.15.11,Alpha,10,2017-11-13T17:13:01.000Z,funny| cats |,1000,15,5\n"
+           "18.02.01,Alpha,10,2017-11-13T17:13:01.000Z,[none],0,1,1\n"
+           '18.03.01,"B, ""two""\nlines",99,2018-01-02T08:00:00Z,cats|cats,200,n/a,4\n'
+           "junk,J-Hope!,24,junk,,50,20,5\n")
+    _write(os.path.join(csv_dir, "JPvideos.csv"),
+           "title,trending_date,category_id,tags,views,likes,comment_count\n"
+           "日本語,18.05.02,24,猫,3000000000,30000000,0\n")
+    json_dir = os.path.join(scratch, "json")
+    os.makedirs(json_dir)
+    for name, body in fixtures.DOCS:
+        _write(os.path.join(json_dir, name), body)
+
+    raw = csv_files.country_file_scan(spark, csv_dir)
+    docs = categories.category_json_scan(spark, json_dir)
+    rows = joined_rows(raw, docs, metrics.ENGAGEMENT_INPUT + ["tags"])
+    eng = {(r.country, r.trending_year, r.upload_year, r.category, r.title): r.video_count
+           for r in metrics.engagement_metrics(rows).collect()}
+    assert eng == {("US", 2017, 2017, "Music", "Alpha"): 2, ("US", 2018, 2017, "Music", "Alpha"): 1,
+                   ("US", 2018, 2018, None, 'B, "two"\nlines'): 1,
+                   ("US", None, None, "Entertainment", "J-Hope!"): 1,
+                   ("JP", 2018, None, None, "日本語"): 1}
+    normalized = {(r.country, r.upload_year, r.tag): r.num_tags
+                  for r in tags.tag_count_normalized(rows).collect()}
+    assert normalized[("US", 2017, "none")] == 1
+    assert normalized[("US", 2017, "cats")] == 2
