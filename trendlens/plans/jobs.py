@@ -69,19 +69,23 @@ def joined(spark: SparkSession, folder: str, columns, country: str | None = ALL)
 
 
 def engagement_table(spark: SparkSession, folder: str, country: str | None = ALL) -> DataFrame:
+    """The engagement table (see `engagement_metrics`), optionally for one country."""
     return metrics.engagement_metrics(joined(spark, folder, metrics.ENGAGEMENT_INPUT, country))
 
 
 def raw_tag_table(spark: SparkSession, folder: str, country: str | None = ALL) -> DataFrame:
+    """The stored tag table: raw tag text, placeholder dropped; optionally one country."""
     return tags.tag_count_raw(joined(spark, folder, tags.TAG_INPUT, country))
 
 
 def normalized_tag_table(spark: SparkSession, folder: str, drop_none: bool = False,
                          country: str | None = ALL) -> DataFrame:
+    """Normalized tag counts (case and outer spaces folded); optionally one country."""
     return tags.tag_count_normalized(joined(spark, folder, tags.TAG_INPUT, country), drop_none)
 
 
 def category_table(spark: SparkSession, folder: str, country: str | None = ALL) -> DataFrame:
+    """Category counts: engagement groups per country and category; optionally one country."""
     return metrics.category_count(engagement_table(spark, folder, country))
 
 
@@ -134,35 +138,44 @@ def count_country_rows(spark: SparkSession, folder: str, country: str | None = "
 # Rankings ----------------------------------------------------------------------
 
 def rank_engagement_within_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Every engagement group with its rank in its country: rate (six places)
+    descending, then title, years and category."""
     return ranking.rank_engagement(engagement_table(spark, folder))
 
 
 def top_engagement_per_country(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The n highest-rate engagement groups of every country, with titles."""
     return ranking.top_engagement(engagement_table(spark, folder), n)
 
 
 def top_categories_per_country(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The n categories with the most engagement groups in every country."""
     return ranking.top_categories(category_table(spark, folder), n)
 
 
 def rank_tags_within_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored tag row with its rank in its country: count descending, then tag and year."""
     return ranking.rank_tags(raw_tag_table(spark, folder))
 
 
 def top_tags_per_country(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The n largest stored tag rows of every country; a tag places once per upload year."""
     return ranking.top_tags(raw_tag_table(spark, folder), n)
 
 
 def top_normalized_tags_per_country(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The n largest normalized tag rows of every country; the placeholder can place."""
     return ranking.top_tags(normalized_tag_table(spark, folder), n)
 
 
 def top_tags_merged_years(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The n most frequent normalized tags of every country with upload years summed."""
     return ranking.top_tags_merged(normalized_tag_table(spark, folder), n)
 
 
 def country_top_engagement(spark: SparkSession, folder: str, country: str = "US",
                            k: int = 10) -> DataFrame:
+    """One country's k highest-rate engagement groups with all columns and their position."""
     top = ranking.country_top(engagement_table(spark, folder, country), country,
                               ranking.engagement_order(), k)
     return top.select("position", *metrics.ENGAGEMENT_KEY, "video_count", "avg_views",
@@ -171,6 +184,7 @@ def country_top_engagement(spark: SparkSession, folder: str, country: str = "US"
 
 def country_top_tags(spark: SparkSession, folder: str, country: str = "US",
                      k: int = 20) -> DataFrame:
+    """One country's k largest stored tag rows with their position."""
     top = ranking.country_top(raw_tag_table(spark, folder, country), country,
                               ranking.tag_order(), k)
     return top.select("position", "upload_year", "tag", "num_tags")
@@ -178,6 +192,7 @@ def country_top_tags(spark: SparkSession, folder: str, country: str = "US",
 
 def country_categories_sorted(spark: SparkSession, folder: str,
                               country: str = "US") -> DataFrame:
+    """All of one country's categories, largest first, with their position."""
     one = category_table(spark, folder, country).where(F.col("country") == F.lit(country))
     return ranking.rank_within(one, ["country"], ranking.category_order(), "position").select(
         "position", "category", "num_categories"
@@ -185,6 +200,7 @@ def country_categories_sorted(spark: SparkSession, folder: str,
 
 
 def engagement_global_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Every engagement group of every country in one total order by rate."""
     order = [ranking.desc(ranking.rounded("engagement_rate")), ranking.asc("country"),
              ranking.asc("title"), ranking.asc("trending_year"), ranking.asc("upload_year"),
              ranking.asc("category")]
@@ -195,6 +211,7 @@ def engagement_global_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_global_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored tag row of every country in one total order by count."""
     order = [ranking.desc("num_tags"), ranking.asc("country"), ranking.asc("tag"),
              ranking.asc("upload_year")]
     return ranking.global_order(raw_tag_table(spark, folder), order).select(
@@ -205,20 +222,24 @@ def tag_global_order(spark: SparkSession, folder: str) -> DataFrame:
 # Further engagement views --------------------------------------------------------
 
 def category_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each country's joined records that falls in each category."""
     return metrics.category_share(joined(spark, folder, ["category_id"]))
 
 
 def category_engagement_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, rated rows and mean per-row rate per country, trending year and category."""
     return metrics.category_engagement_by_year(
         joined(spark, folder, ["trending_date", "category_id", "views", "likes", "comment_count"])
     )
 
 
 def new_year_split_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Title groups that two or more trending years split apart."""
     return metrics.new_year_split_titles(engagement_table(spark, folder))
 
 
 def tag_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every kept raw tag piece of every record with its position in the list."""
     records = derive_years(snapshot_records(_raw(spark, folder), ["publish_time", "tags"]))
     return tags.tag_occurrences(records)
 
@@ -240,16 +261,19 @@ def search_engagement_unicode(spark: SparkSession, folder: str, country: str = "
 
 def search_categories(spark: SparkSession, folder: str, country: str = "US",
                       query: str = "m.s") -> DataFrame:
+    """One country's categories matching a regular expression, with overall ranks."""
     return search.search_categories(category_table(spark, folder, country), country, query)
 
 
 def search_tags(spark: SparkSession, folder: str, country: str = "US",
                 query: str = "^ro") -> DataFrame:
+    """One country's stored tag rows matching a regular expression, with overall ranks."""
     return search.search_tags(raw_tag_table(spark, folder, country), country, query)
 
 
 def search_all_countries(spark: SparkSession, folder: str, table: str = "tags",
                          query: str = "news") -> DataFrame:
+    """One search over every country of the chosen table; hits keep their rank in their country."""
     if table == search.ENGAGEMENT:
         return search.search_all_countries(engagement_table(spark, folder), None, None, table, query)
     if table == search.CATEGORIES:
@@ -281,17 +305,20 @@ def _tagged_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def countries_with_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Known countries that have both engagement and stored tag rows."""
     engaged = _raw(spark, folder).select(country_of("file_name").alias("country"))
     return summary.countries_with_data(_countries(spark, folder), engaged,
                                        _tagged_countries(spark, folder)).select("country", "name")
 
 
 def country_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Display name, position and record count of every known country with records."""
     return summary.country_attributes(snapshot_records(_raw(spark, folder), []),
                                       _countries(spark, folder))
 
 
 def country_map_summary(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Per displayable country: name, position and its top-n engagement, category and tag lists."""
     engagement = engagement_table(spark, folder)
     return summary.country_map_summary(_countries(spark, folder), engagement,
                                        metrics.category_count(engagement),
@@ -299,12 +326,14 @@ def country_map_summary(spark: SparkSession, folder: str, n: int = 5) -> DataFra
 
 
 def country_digests(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Per country, the three top-n lists as display strings."""
     engagement = engagement_table(spark, folder)
     return summary.country_digests(engagement, metrics.category_count(engagement),
                                    raw_tag_table(spark, folder), n)
 
 
 def trending_report(spark: SparkSession, folder: str, country: str = "US", k: int = 20) -> DataFrame:
+    """One country's k highest-rate titles and k most frequent normalized tags, as two sections."""
     return summary.trending_report(engagement_table(spark, folder, country),
                                    normalized_tag_table(spark, folder, country=country), country, k)
 
@@ -320,11 +349,13 @@ def _lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Records with unreadable fields, each with its sorted list of problem codes."""
     records = snapshot_records(_raw(spark, folder), _CHECKED)
     return quality.validate_records(records, _lookup(spark, folder))
 
 
 def data_quality_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country: records and how many have each kind of problem."""
     records = snapshot_records(_raw(spark, folder), _CHECKED)
     return quality.quality_by_country(records, _lookup(spark, folder))
 
@@ -337,19 +368,23 @@ def ingest_category_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, the category ids of records that have no lookup entry, with counts."""
     records = snapshot_records(_raw(spark, folder), ["category_id"])
     return quality.lookup_coverage(records, _lookup(spark, folder))
 
 
 def duplicate_category_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids listed more than once in a country's category document, with their titles."""
     return quality.duplicate_ids(_lookup(spark, folder))
 
 
 def file_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country: distinct snapshot files and records."""
     return quality.file_counts(snapshot_records(_raw(spark, folder), []))
 
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose records repeat an earlier file under another name, with that original."""
     raw = _raw(spark, folder)
     content = [c for c in raw.columns if c not in ("file_name", "arrived_at")]
     return quality.redelivered_files(snapshot_records(raw), content)
@@ -362,14 +397,17 @@ def _dated_records(spark: SparkSession, folder: str, columns) -> DataFrame:
 
 
 def daily_trending_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and trending day: records and distinct videos."""
     return activity.daily_counts(_dated_records(spark, folder, ["video_id"]))
 
 
 def video_trending_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and video: first and last day, distinct days, records, longest run."""
     return activity.trending_streaks(_dated_records(spark, folder, ["video_id"]))
 
 
 def cross_country_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles trending in two or more countries."""
     return activity.cross_country_titles(snapshot_records(_raw(spark, folder), ["title"]))
 
 
@@ -477,16 +515,20 @@ def incremental_tag_count_upsert(spark: SparkSession, folder: str, batches: int
 # Approximate aggregates, graph and models ----------------------------------------------------
 
 def approx_distinct_videos_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct videos per country (relative error well under 5%)."""
     rows = _raw(spark, folder).select(country_of("file_name").alias("country"), "video_id")
     return approx.approx_distinct_videos(rows)
 
 
 def approx_engagement_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country: rated records and approximate 50th, 90th and 99th rate percentiles."""
     records = type_counters(snapshot_records(_raw(spark, folder), ["views", "likes", "comment_count"]))
     return approx.approx_rate_quantiles(records)
 
 
 def approx_top_tags(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Per country, normalized tags holding at least `share` of occurrences,
+    with estimated counts."""
     occurrences = (
         tags.explode_tags(joined(spark, folder, tags.TAG_INPUT).select("country", "tags"))
         .withColumn("tag", normalize_tag("tag"))
@@ -496,6 +538,7 @@ def approx_top_tags(spark: SparkSession, folder: str, share: float = 0.01) -> Da
 
 
 def video_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video id: its component in the video-title graph and the component's sizes."""
     return graph.video_components(_raw(spark, folder).select("video_id", "title"))
 
 
