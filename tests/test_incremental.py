@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from trendlens.plans import incremental, jobs
 
 
@@ -70,3 +72,15 @@ def test_daily_counts_drop_late_records_and_finalize_days(spark, scratch):
     assert dropped == {"2020-01-01": 1}
     final = {r.trending_day.isoformat() for r in snapshots.finalized_days(state).collect()}
     assert final == {"2020-01-01"}
+
+
+def test_a_stopped_attempt_is_never_taken_for_applied_input(spark, small, scratch):
+    table = incremental.tag_table(spark, scratch, jobs._docs(spark, small))
+    raw = jobs._raw(spark, small)
+    first, second = incremental.arrival_batches(raw, 2)
+    # An attempt that wrote its ledger entries but stopped before committing.
+    (second.select("file_name").distinct().withColumn("attempt", F.lit("stopped"))
+        .write.mode("append").partitionBy("attempt").parquet(f"{scratch}/ledger"))
+    table.apply(first)
+    table.apply(second)
+    assert _same(table.table(), jobs.tag_count(spark, small))

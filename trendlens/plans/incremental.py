@@ -10,9 +10,11 @@ Exactly-once application:
 * a ledger lists the files already applied, and a batch skips them, so a
   file logged again under the same name changes nothing (a copy under another
   name is new input and is applied);
-* each batch writes a new state version and its ledger entries, then appends
-  a commit record; readers only see committed versions, so a batch stopped
-  half-way is invisible and simply applied again on the next run;
+* each batch attempt writes a new state version and its ledger entries under
+  an attempt id of its own, then appends a commit record naming that
+  attempt; readers only see committed attempts, so a batch stopped half-way
+  is invisible, is never mistaken for applied input, and is simply applied
+  again on the next run;
 * a batch may carry a tag (a streaming batch id); a tag already committed is
   skipped, so a replayed micro-batch is not counted twice.
 
@@ -23,6 +25,7 @@ not with the history of input.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,25 +63,34 @@ class MergeTable:
     def log(self) -> CommitLog:
         if self._log is None:
             self._log = CommitLog(self.spark, f"{self.root}/commits",
-                                  "version int, tag string, committed_at string")
+                                  "version int, attempt string, tag string, committed_at string")
         return self._log
 
+    @staticmethod
+    def _last(records: list):
+        return max(records, key=lambda r: int(r.version), default=None)
+
     def committed_version(self, records: list | None = None) -> int:
-        rows = self.log.records() if records is None else records
-        return max((int(r.version) for r in rows), default=0)
+        last = self._last(self.log.records() if records is None else records)
+        return 0 if last is None else int(last.version)
 
     # Reading ------------------------------------------------------------------------
-    def state(self, version: int | None = None) -> DataFrame | None:
-        v = self.committed_version() if version is None else version
-        if v == 0:
+    def _state_path(self, version: int, attempt: str) -> str:
+        return f"{self.root}/state/version={version}/attempt={attempt}"
+
+    def state(self, records: list | None = None) -> DataFrame | None:
+        last = self._last(self.log.records() if records is None else records)
+        if last is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/state/version={v}")
+        return self.spark.read.parquet(self._state_path(int(last.version), last.attempt))
 
-    def applied_files(self, version: int) -> DataFrame | None:
-        if version == 0:
+    def applied_files(self, records: list) -> DataFrame | None:
+        """Files of committed attempts only."""
+        attempts = [r.attempt for r in records]
+        if not attempts:
             return None
         ledger = self.spark.read.parquet(f"{self.root}/ledger")
-        return ledger.where(F.col("version") <= version).select("file_name")
+        return ledger.where(F.col("attempt").isin(attempts)).select("file_name")
 
     def table(self) -> DataFrame:
         """The published table at the last committed version."""
@@ -95,24 +107,25 @@ class MergeTable:
         if tag is not None and str(tag) in {r.tag for r in records}:
             return False
         current = self.committed_version(records)
+        attempt = uuid.uuid4().hex
         new = rows
-        done = self.applied_files(current)
+        done = self.applied_files(records)
         if done is not None:
             new = new.join(done, "file_name", "left_anti")
         new = new.dropDuplicates(RECORD_KEY).persist()
         part = self.partial(new)
-        old = self.state(current)
+        old = self.state(records)
         merged = part if old is None else old.unionByName(part)
         merged = merged.groupBy(*[F.col(k) for k in self.key]).agg(
             *[F.sum(c).alias(c) for c in self.additive],
             *[F.max(c).alias(c) for c in self.maxima],
         )
         nxt = current + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/state/version={nxt}")
-        (new.select("file_name").distinct().withColumn("version", F.lit(nxt))
-            .write.mode("append").partitionBy("version").parquet(f"{self.root}/ledger"))
+        merged.write.mode("errorifexists").parquet(self._state_path(nxt, attempt))
+        (new.select("file_name").distinct().withColumn("attempt", F.lit(attempt))
+            .write.mode("append").partitionBy("attempt").parquet(f"{self.root}/ledger"))
         new.unpersist()
-        self.log.append(nxt, None if tag is None else str(tag), utc_now().isoformat())
+        self.log.append(nxt, attempt, None if tag is None else str(tag), utc_now().isoformat())
         return True
 
 
