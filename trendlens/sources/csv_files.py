@@ -141,7 +141,8 @@ def write_snapshot_csv(df: DataFrame, path: str) -> None:
 
     Timestamps are written as 'yyyy-MM-dd HH:mm:ss' and numbers as plain
     decimals. The output is a folder of part files written in parallel (a
-    single file would force the whole table through one task).
+    single file would force the whole table through one task); an existing
+    folder is an error, never replaced.
     """
     out = df.select(*[
         F.date_format(F.col(f.name), "yyyy-MM-dd HH:mm:ss").alias(f.name)
@@ -149,7 +150,7 @@ def write_snapshot_csv(df: DataFrame, path: str) -> None:
         else F.col(f.name).cast("string").alias(f.name)
         for f in df.schema.fields
     ])
-    (out.write.mode("overwrite")
+    (out.write.mode("errorifexists")
         .options(quoteAll="true", ignoreLeadingWhiteSpace="false",
                  ignoreTrailingWhiteSpace="false", **SNAPSHOT_CSV_OPTIONS)
         .csv(path))
