@@ -49,13 +49,20 @@ def _or_empty(c: str) -> Column:
 
 def country_map_summary(countries: DataFrame, engagement: DataFrame, categories: DataFrame,
                         tags: DataFrame, n: int = 5) -> DataFrame:
-    """One row per displayable country with its three top-n lists."""
-    shown = countries_with_data(countries, engagement, tags)
-    eng = ranked_list(ranking.top_engagement(engagement, n), "title", "engagement_rate",
-                      "top_engagement")
+    """One row per displayable country with its three top-n lists.
+
+    A country has engagement (or tag) rows exactly when it appears in the
+    top-n list for n >= 1, so the lists decide which countries are shown and
+    the tables are aggregated once.
+    """
+    eng_top = ranking.top_engagement(engagement, n)
+    tag_top = ranking.top_tags(tags, n)
+    shown = (countries_with_data(countries, eng_top, tag_top) if n >= 1
+             else countries_with_data(countries, engagement, tags))
+    eng = ranked_list(eng_top, "title", "engagement_rate", "top_engagement")
     cat = ranked_list(ranking.top_categories(categories, n), "category", "num_categories",
                       "top_categories")
-    tag = ranked_list(ranking.top_tags(tags, n), "tag", "num_tags", "top_tags")
+    tag = ranked_list(tag_top, "tag", "num_tags", "top_tags")
     return (
         shown.join(eng, "country", "left").join(cat, "country", "left").join(tag, "country", "left")
         .select("country", "name", "lat", "lon", _or_empty("top_engagement"),
@@ -76,13 +83,14 @@ def country_digests(engagement: DataFrame, categories: DataFrame, tags: DataFram
                     n: int = 5) -> DataFrame:
     """Per country of the engagement table, the three top-n lists as display strings:
     'label — value' lines in rank order, rates with four decimals."""
-    eng = ranked_digest(ranking.top_engagement(engagement, n), "title",
+    eng_top = ranking.top_engagement(engagement, n)
+    eng = ranked_digest(eng_top, "title",
                         format_rate("engagement_rate"), "<br><br>", "engagement_digest")
     cat = ranked_digest(ranking.top_categories(categories, n), "category",
                         F.col("num_categories").cast("string"), "<br>", "category_digest")
     tag = ranked_digest(ranking.top_tags(tags, n), "tag", F.col("num_tags").cast("string"),
                         "<br>", "tag_digest")
-    base = engagement.select("country").distinct()
+    base = (eng_top if n >= 1 else engagement).select("country").distinct()
     return (
         base.join(eng, "country", "left").join(cat, "country", "left").join(tag, "country", "left")
         .select("country", *[F.coalesce(F.col(c), F.lit("")).alias(c)
