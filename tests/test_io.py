@@ -177,3 +177,25 @@ def test_raw_files_end_to_end(spark, scratch):
                   for r in tags.tag_count_normalized(rows).collect()}
     assert normalized[("US", 2017, "none")] == 1
     assert normalized[("US", 2017, "cats")] == 2
+
+
+def test_malformed_json_file_is_named(spark, scratch):
+    for name, body in fixtures.DOCS:
+        _write(os.path.join(scratch, name), body)
+    # A truncated document, made up for the test.
+    _write(os.path.join(scratch, "KR_category_id.json"), '{"kind": "x", "items": [{"id": "1"')
+    docs = categories.category_json_scan(spark, scratch)
+    with pytest.raises(CategoryDocumentError, match="KR_category_id.json"):
+        categories.check_documents(docs)
+
+
+def test_run_without_commit_stays_invisible(spark, scratch):
+    raw = fixtures.raw_records(spark)
+    docs = fixtures.category_docs(spark)
+    store = load.TableStore(spark, scratch)
+    load.load_trending_tables(spark, raw, docs, store)
+    committed = store.current_run()
+    # Tables of a run that stopped before its commit record.
+    spark.range(3).write.parquet(f"{scratch}/runs/99999999T000000000000-stopped/engagement_metrics")
+    assert store.current_run() == committed
+    assert store.read("engagement_metrics").count() == 5
