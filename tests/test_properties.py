@@ -24,7 +24,7 @@ def test_category_counts_sum_to_engagement_rows(engagement):
     assert cats.agg(F.sum("num_categories")).first()[0] == engagement.count()
 
 
-def test_top5_is_prefix_of_top10(engagement):
+def test_top_five_is_prefix_of_top_ten(engagement):
     t5 = {tuple(r) for r in ranking.top_engagement(engagement, 5).collect()}
     t10 = {tuple(r) for r in ranking.top_engagement(engagement, 10).collect()}
     assert t5 <= t10

@@ -331,7 +331,7 @@ SELECT file_name, line_no, country, video_id, title, category_id, category, tags
 FROM joined
 """
 
-_TOP5_SQL = _with_tags(f"""
+_TOP_LISTS_SQL = _with_tags(f"""
 , cc AS (SELECT country, category, count(*)::BIGINT AS num_categories FROM em GROUP BY ALL),
 e5 AS (SELECT * FROM (SELECT country, title AS label, engagement_rate AS value,
   CAST(row_number() OVER (PARTITION BY country ORDER BY {_ENG_ORDER}) AS INT) AS rank FROM em) WHERE rank <= 5),
@@ -341,7 +341,7 @@ t5 AS (SELECT * FROM (SELECT country, tag AS label, num_tags AS value,
   CAST(row_number() OVER (PARTITION BY country ORDER BY {_TAG_ORDER}) AS INT) AS rank FROM tc) WHERE rank <= 5)
 """).replace(", tc AS (", f", em AS ({ENGAGEMENT_METRICS_SELECT}), tc AS (", 1)
 
-COUNTRY_MAP_SUMMARY_SQL = _TOP5_SQL + """
+COUNTRY_MAP_SUMMARY_SQL = _TOP_LISTS_SQL + """
 SELECT c.country, c.name, c.lat, c.lon,
   coalesce((SELECT list(struct_pack(rank := rank, label := label, value := CAST(value AS DOUBLE)) ORDER BY rank)
             FROM e5 WHERE e5.country = c.country), []) AS top_engagement,
@@ -353,7 +353,7 @@ FROM countries c
 WHERE c.country IN (SELECT country FROM em) AND c.country IN (SELECT country FROM tc)
 """
 
-COUNTRY_DIGESTS_SQL = _TOP5_SQL + """
+COUNTRY_DIGESTS_SQL = _TOP_LISTS_SQL + """
 SELECT k.country,
   coalesce((SELECT string_agg(coalesce(label, '(unknown)') || ' — '
       || coalesce(CAST(CAST(round(value, 4) AS DECIMAL(38, 4)) AS VARCHAR), '(unknown)'), '<br><br>' ORDER BY rank)
