@@ -67,3 +67,48 @@ def test_search_key_follows_the_ascii_rule(spark, values):
     values = [v if v is None or v.lower().isascii() or v.isascii() else v.encode("ascii", "ignore").decode()
               for v in values]
     assert _apply(spark, search_key, values) == [key_rule(v) for v in values]
+
+
+ISO = re.compile(r"(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|([+-])(\d{2}):?(\d{2})?)?")
+
+
+def upload_rule(text):
+    m = ISO.fullmatch(text) if text is not None else None
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(m.group(i)) for i in range(1, 7))
+    om = int(m.group(11)) if m.group(11) else 0
+    if om >= 60:
+        return None
+    # Python's calendar starts at year 1; a shift by a whole 400-year cycle of
+    # the Gregorian calendar keeps every date valid or invalid as it was.
+    shift = 400 if y < 5000 else -400
+    try:
+        local = dt.datetime(y + shift, mo, d, h, mi, s)
+    except ValueError:
+        return None
+    sign = -1 if m.group(9) == "-" else 1
+    oh = int(m.group(10)) if m.group(10) else 0
+    return (local - sign * dt.timedelta(hours=oh, minutes=om)).year - shift
+
+
+def _two(lo, hi):
+    return st.integers(lo, hi).map(lambda v: f"{v:02d}")
+
+
+date_times = st.builds(
+    lambda y, mo, d, sep, h, mi, s, frac, zone: f"{y}-{mo}-{d}{sep}{h}:{mi}:{s}{frac}{zone}",
+    st.sampled_from(["1999", "2019", "2020", "2021"]), _two(0, 13), _two(0, 32),
+    st.sampled_from(["T", " ", "t"]), _two(0, 24), _two(0, 60), _two(0, 60),
+    st.sampled_from(["", ".0", ".000", ".123456789"]),
+    st.sampled_from(["", "Z", "+09:00", "-05:00", "+0530", "+09", "-23:59", "+01:75"]),
+)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), date_times, st.text("0123456789-:T ", max_size=20)),
+                min_size=50, max_size=200))
+def test_upload_year_follows_the_iso_rule(spark, values):
+    from trendlens.functions import upload_year
+
+    assert _apply(spark, upload_year, values) == [upload_rule(v) for v in values]

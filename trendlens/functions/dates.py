@@ -54,7 +54,9 @@ def upload_time(s: Column | str) -> Column:
     minutes = F.when(F.length(zone) >= 5, F.substring(zone, -2, 2).try_cast("int")).otherwise(F.lit(0))
     offset = sign * (hours * 60 + minutes)
     utc = local - F.make_dt_interval(F.lit(0), F.lit(0), offset)
-    return F.when(s.rlike(ISO_DATE_TIME) & (minutes < 60), utc)
+    # make_timestamp would roll a seconds field of 60 into the next minute;
+    # a date-time with one is rejected like any other impossible time.
+    return F.when(s.rlike(ISO_DATE_TIME) & (minutes < 60) & (num(18, 2) < 60), utc)
 
 
 def upload_year(s: Column | str) -> Column:
