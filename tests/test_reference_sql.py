@@ -64,6 +64,7 @@ PAIRS = [
     ("video_identity_components", job_sql.VIDEO_IDENTITY_COMPONENTS_SQL),
     ("late_trending_records", job_sql.LATE_TRENDING_RECORDS_SQL),
     ("video_title_changes", job_sql.VIDEO_TITLE_CHANGES_SQL),
+    ("category_trend_by_day", job_sql.CATEGORY_TREND_BY_DAY_SQL),
 ]
 
 

@@ -84,3 +84,14 @@ def title_changes(records: DataFrame) -> DataFrame:
              F.sum("n").cast("long").alias("records"))
         .where(F.size("titles") >= 2)
     )
+
+
+def category_trend(joined: DataFrame) -> DataFrame:
+    """Per (country, trending_day, category): joined records on the list that day.
+
+    Records without a readable trending day are left out; a record whose
+    category id repeats in the lookup counts once per matching item, as in
+    the engagement table."""
+    dated = joined.where(F.col("trending_day").isNotNull())
+    return dated.groupBy("country", "trending_day", "category").agg(
+        F.count(F.lit(1)).alias("records"))

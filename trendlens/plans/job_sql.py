@@ -432,3 +432,8 @@ FROM (SELECT substr(file_name, 1, 2) AS country, video_id, title, count(*) AS n
       WHERE video_id IS NOT NULL AND title IS NOT NULL GROUP BY ALL)
 GROUP BY country, video_id HAVING count(*) >= 2
 """
+
+CATEGORY_TREND_BY_DAY_SQL = JOINED_ROWS_SQL + """
+SELECT country, trending_day, category, count(*)::BIGINT AS records
+FROM joined WHERE trending_day IS NOT NULL GROUP BY ALL
+"""

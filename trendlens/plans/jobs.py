@@ -416,6 +416,12 @@ def video_title_changes(spark: SparkSession, folder: str) -> DataFrame:
     return activity.title_changes(snapshot_records(_raw(spark, folder), ["video_id", "title"]))
 
 
+def category_trend_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, trending day and category: the joined records on the list."""
+    rows = with_trending_day(joined(spark, folder, ["trending_date", "category_id"]))
+    return activity.category_trend(rows)
+
+
 def late_trending_records(spark: SparkSession, folder: str, days: int = 8) -> DataFrame:
     """Per country and trending day: records arriving `days` or more days late."""
     return activity.late_records(_dated_records(spark, folder, ["arrived_at"]), days)
