@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import pytest
 
 from trendlens.plans import incremental, jobs
 
@@ -24,9 +24,8 @@ def test_engagement_upsert_equals_full_table(spark, small, scratch):
 def test_reapplied_files_and_replayed_batches_change_nothing(spark, small, scratch):
     table = incremental.tag_table(spark, scratch, jobs._docs(spark, small))
     raw = jobs._raw(spark, small)
-    assert table.apply(raw, tag="b0")
-    assert not table.apply(raw, tag="b0")
-    table.apply(raw)
+    assert table.apply(raw)
+    assert not table.apply(raw)
     assert _same(table.table(), jobs.tag_count(spark, small))
 
 
@@ -61,9 +60,9 @@ def test_daily_counts_drop_late_records_and_finalize_days(spark, scratch):
         rows, "file_name string, line_no long, arrived_at timestamp_ntz, trending_date string, "
               "video_id string")
     table = snapshots.daily_table(spark, scratch)
-    table.apply(raw.where("file_name < 'USvideos_c'"), tag="s:0")
-    table.apply(raw, tag="s:1")
-    table.apply(raw, tag="s:1")
+    table.apply(raw.where("file_name < 'USvideos_c'"))
+    table.apply(raw)
+    table.apply(raw)
     state = table.state()
     daily = {(r.country, r.trending_day.isoformat()): (r.records, r.videos)
              for r in table.table().collect()}
@@ -79,8 +78,37 @@ def test_a_stopped_attempt_is_never_taken_for_applied_input(spark, small, scratc
     raw = jobs._raw(spark, small)
     first, second = incremental.arrival_batches(raw, 2)
     # An attempt that wrote its ledger entries but stopped before committing.
-    (second.select("file_name").distinct().withColumn("attempt", F.lit("stopped"))
-        .write.mode("append").partitionBy("attempt").parquet(f"{scratch}/ledger"))
+    table.ledger.add(second, "stopped")
     table.apply(first)
     table.apply(second)
     assert _same(table.table(), jobs.tag_count(spark, small))
+
+
+def test_a_file_split_over_batches_counts_in_full(spark, small, scratch):
+    table = incremental.tag_table(spark, scratch, jobs._docs(spark, small))
+    raw = jobs._raw(spark, small)
+    table.apply(raw.where("line_no % 2 = 0"))
+    table.apply(raw)
+    assert _same(table.table(), jobs.tag_count(spark, small))
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_arrival_batches_hold_every_row_in_any_time_zone(spark, small, zone):
+    raw, before = jobs._raw(spark, small), spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert sum(part.count() for part in incremental.arrival_batches(raw, 3)) == raw.count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_batches_append_and_compaction_changes_nothing(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 2)
+    table = incremental.tag_table(spark, scratch, jobs._docs(spark, small))
+    raw = jobs._raw(spark, small)
+    seen = []
+    for k in range(4):
+        table.apply(raw.where(f"line_no % 4 = {k}"))
+        seen.append(len(table._current()))
+    assert max(seen) <= 3 and 1 in seen[1:]
+    assert _same(table.table(), jobs.tag_count(spark, small))

@@ -9,6 +9,7 @@ from tests import fixtures
 from trendlens.operators import metrics, tags
 from trendlens.operators.prepare import joined_rows
 from trendlens.plans import incremental
+from trendlens.plans.ingest import TypedSnapshotTable
 from trendlens.streaming import snapshots
 
 
@@ -24,16 +25,15 @@ def test_ingest_and_maintained_tags_survive_a_restart(spark, scratch):
     # A made-up redelivery: the JP file again under another name, a day later.
     jp_copy = jp.selectExpr("'JPvideos (1).csv' AS file_name", *[c for c in raw.columns if c != "file_name"]) \
         .withColumn("arrived_at", jp["arrived_at"] + dt.timedelta(days=1))
-    landing, table_path = f"{scratch}/landing", f"{scratch}/typed"
+    landing, typed = f"{scratch}/landing", TypedSnapshotTable(spark, f"{scratch}/typed")
     tag_table = incremental.tag_table(spark, f"{scratch}/tags", docs)
 
     def run():
         stream = snapshots.snapshot_stream(spark, f"{landing}/*", raw.schema, 1)
-        q1 = snapshots.ingest_stream(stream, docs, table_path, f"{scratch}/ck_ingest",
-                                     disorder="30 days")
+        q1 = snapshots.ingest_stream(stream, docs, typed, f"{scratch}/ck_ingest")
         q1.awaitTermination()
         stream = snapshots.snapshot_stream(spark, f"{landing}/*", raw.schema, 1)
-        q2 = snapshots.maintain_table(stream, tag_table, f"{scratch}/ck_tags", "tags")
+        q2 = snapshots.maintain_table(stream, tag_table, f"{scratch}/ck_tags")
         q2.awaitTermination()
 
     _land(us, f"{landing}/a")
@@ -46,8 +46,24 @@ def test_ingest_and_maintained_tags_survive_a_restart(spark, scratch):
     expected_input = raw.unionByName(jp_copy.select(*raw.columns))
     want = joined_rows(expected_input, docs, metrics.ENGAGEMENT_INPUT + ["tags", "video_id",
                                                                          "arrived_at"])
-    got = spark.read.parquet(table_path)
+    got = typed.table()
     assert got.count() == want.count() == 7
     want_tags = {tuple(r) for r in tags.tag_count_raw(want).collect()}
     got_tags = {tuple(r) for r in tag_table.table().select(*tags.TAG_KEY, "num_tags").collect()}
     assert got_tags == want_tags
+
+
+def test_old_files_and_a_new_checkpoint_lose_nothing(spark, scratch):
+    raw = fixtures.raw_records(spark)
+    docs = fixtures.category_docs(spark)
+    us, jp = raw.where("file_name = 'USvideos.csv'"), raw.where("file_name = 'JPvideos.csv'")
+    old = jp.withColumn("arrived_at", jp["arrived_at"] - dt.timedelta(days=40))
+    typed, counts = TypedSnapshotTable(spark, f"{scratch}/typed"), incremental.tag_table(spark, f"{scratch}/tags", docs)
+    for k, part in enumerate((us, old)):
+        _land(part, f"{scratch}/landing/{k}")
+        stream = snapshots.snapshot_stream(spark, f"{scratch}/landing/*", raw.schema, 1)
+        snapshots.ingest_stream(stream, docs, typed, f"{scratch}/ingest{k}").awaitTermination()
+        snapshots.maintain_table(stream, counts, f"{scratch}/counts{k}").awaitTermination()
+    want = joined_rows(raw, docs, metrics.ENGAGEMENT_INPUT + ["tags"])
+    assert typed.table().count() == want.count()
+    assert {tuple(r) for r in counts.table().collect()} == {tuple(r) for r in tags.tag_count_raw(want).collect()}

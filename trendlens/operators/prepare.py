@@ -17,6 +17,12 @@ TYPED_SNAPSHOT_COLUMNS = [
     "file_name", "line_no", "country", "video_id", "title", "category_id", "category", "tags",
     "trending_year", "upload_year", "views", "likes", "comment_count", "arrived_at",
 ]
+#: Types of the stored typed table. Reading with them keeps a country code such as 01 text.
+TYPED_SNAPSHOT_SCHEMA = (
+    "file_name string, line_no long, country string, video_id string, title string, category_id string, "
+    "category string, tags string, trending_year int, upload_year int, views double, likes double, "
+    "comment_count double, arrived_at timestamp_ntz"
+)
 
 
 def derive_years(df: DataFrame) -> DataFrame:

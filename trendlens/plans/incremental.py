@@ -7,24 +7,23 @@ the state when the table is read.
 
 Exactly-once application:
 
-* a ledger lists the files already applied, and a batch skips them, so a
-  file logged again under the same name changes nothing (a copy under another
-  name is new input and is applied);
-* each batch attempt writes a new state version and its ledger entries under
-  an attempt id of its own, then appends a commit record naming that
-  attempt; readers only see committed attempts, so a batch stopped half-way
-  is invisible, is never mistaken for applied input, and is simply applied
-  again on the next run;
-* a batch may carry a tag (a streaming batch id); a tag already committed is
-  skipped, so a replayed micro-batch is not counted twice.
-
-Each version rewrites the state in full. That keeps the stored table a plain
-Parquet dataset any reader can use; its cost grows with the number of keys,
-not with the history of input.
+* a ledger lists the records already applied, and a batch skips them, so a
+  record logged again under the same file name changes nothing, whether the
+  whole batch is replayed or a file's rows come in several batches (a copy
+  under another name is new input and is applied);
+* each batch attempt writes its own state rows and ledger entries under an
+  attempt id, then appends a commit record naming that attempt; readers only
+  see committed attempts, so a batch stopped half-way is invisible, is never
+  mistaken for applied input, and is simply applied again on the next run.
+
+A batch appends only the state of its own records. Reading adds the appended
+parts up, and every `COMPACT_AFTER` batches one part with their sum replaces
+them, so a batch costs what its records cost and readers see few parts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -34,8 +33,10 @@ from pyspark.sql import functions as F
 from trendlens.functions import engagement_ratio, round_to_int
 from trendlens.operators import metrics, tags
 from trendlens.operators.prepare import joined_rows
-from trendlens.plans.commits import CommitLog, utc_now
-from trendlens.sources.snapshots import RECORD_KEY
+from trendlens.plans.commits import CommitLog, RecordLedger, utc_now
+
+#: Appended parts that are summed up into one.
+COMPACT_AFTER = 16
 
 
 class MergeTable:
@@ -57,40 +58,50 @@ class MergeTable:
         self.partial = partial
         self.view = view
         self._log: CommitLog | None = None
+        self._ledger: RecordLedger | None = None
 
     # Commit log -------------------------------------------------------------------
     @property
     def log(self) -> CommitLog:
+        """Per commit its version, its attempt, and the first version whose state is still needed."""
         if self._log is None:
             self._log = CommitLog(self.spark, f"{self.root}/commits",
-                                  "version int, attempt string, tag string, committed_at string")
+                                  "version int, attempt string, since int, committed_at string")
         return self._log
 
-    @staticmethod
-    def _last(records: list):
-        return max(records, key=lambda r: int(r.version), default=None)
-
-    def committed_version(self, records: list | None = None) -> int:
-        last = self._last(self.log.records() if records is None else records)
-        return 0 if last is None else int(last.version)
+    @property
+    def ledger(self) -> RecordLedger:
+        if self._ledger is None:
+            self._ledger = RecordLedger(self.spark, f"{self.root}/ledger")
+        return self._ledger
+
+    def _current(self) -> list:
+        """The commits whose state adds up to the table, oldest first; at most COMPACT_AFTER + 1."""
+        last = self.log.read().orderBy(F.desc("version")).limit(1).collect()
+        if not last:
+            return []
+        return self.log.read().where(F.col("version") >= last[0].since).orderBy("version").collect()
+
+    def committed_version(self) -> int:
+        current = self._current()
+        return int(current[-1].version) if current else 0
 
     # Reading ------------------------------------------------------------------------
-    def _state_path(self, version: int, attempt: str) -> str:
-        return f"{self.root}/state/version={version}/attempt={attempt}"
+    def _state_path(self, attempt: str) -> str:
+        return f"{self.root}/state/attempt={attempt}"
 
-    def state(self, records: list | None = None) -> DataFrame | None:
-        last = self._last(self.log.records() if records is None else records)
-        if last is None:
+    def state(self) -> DataFrame | None:
+        current = self._current()
+        if not current:
             return None
-        return self.spark.read.parquet(self._state_path(int(last.version), last.attempt))
+        parts = self.spark.read.parquet(*[self._state_path(r.attempt) for r in current])
+        return self._summed(parts)
 
-    def applied_files(self, records: list) -> DataFrame | None:
-        """Files of committed attempts only."""
-        attempts = [r.attempt for r in records]
-        if not attempts:
-            return None
-        ledger = self.spark.read.parquet(f"{self.root}/ledger")
-        return ledger.where(F.col("attempt").isin(attempts)).select("file_name")
+    def _summed(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*[F.col(k) for k in self.key]).agg(
+            *[F.sum(c).alias(c) for c in self.additive],
+            *[F.max(c).alias(c) for c in self.maxima],
+        )
 
     def table(self) -> DataFrame:
         """The published table at the last committed version."""
@@ -100,34 +111,32 @@ class MergeTable:
         return self.view(state)
 
     # Writing ------------------------------------------------------------------------
-    def apply(self, rows: DataFrame, tag: str | None = None) -> bool:
-        """Apply raw snapshot rows of newly arrived files. Returns False when the
-        batch (by tag) was already committed and nothing was done."""
-        records = self.log.records()
-        if tag is not None and str(tag) in {r.tag for r in records}:
-            return False
-        current = self.committed_version(records)
+    def apply(self, rows: DataFrame) -> bool:
+        """Apply raw snapshot rows. Returns False when every record was applied
+        before and nothing was done; the first batch is always committed."""
+        current = self._current()
         attempt = uuid.uuid4().hex
-        new = rows
-        done = self.applied_files(records)
-        if done is not None:
-            new = new.join(done, "file_name", "left_anti")
-        new = new.dropDuplicates(RECORD_KEY).persist()
-        part = self.partial(new)
-        old = self.state(records)
-        merged = part if old is None else old.unionByName(part)
-        merged = merged.groupBy(*[F.col(k) for k in self.key]).agg(
-            *[F.sum(c).alias(c) for c in self.additive],
-            *[F.max(c).alias(c) for c in self.maxima],
-        )
-        nxt = current + 1
-        merged.write.mode("errorifexists").parquet(self._state_path(nxt, attempt))
-        (new.select("file_name").distinct().withColumn("attempt", F.lit(attempt))
-            .write.mode("append").partitionBy("attempt").parquet(f"{self.root}/ledger"))
-        new.unpersist()
-        self.log.append(nxt, attempt, None if tag is None else str(tag), utc_now().isoformat())
+        new = self.ledger.unseen(rows, self.log.read()).persist()
+        try:
+            if current and new.isEmpty():
+                return False
+            self._summed(self.partial(new)).write.parquet(self._state_path(attempt))
+            self.ledger.add(new, attempt)
+        finally:
+            new.unpersist()
+        version = int(current[-1].version) + 1 if current else 1
+        since = int(current[-1].since) if current else 1
+        self.log.append(version, attempt, since, utc_now().isoformat())
+        if version - since >= COMPACT_AFTER:
+            self._compact(version + 1)
         return True
 
+    def _compact(self, version: int) -> None:
+        """Commit the sum of all current parts as the only part needed from now on."""
+        attempt = uuid.uuid4().hex
+        self.state().write.parquet(self._state_path(attempt))
+        self.log.append(version, attempt, version, utc_now().isoformat())
+
 
 # Engagement ---------------------------------------------------------------------------
 
@@ -199,23 +208,22 @@ def tag_table(spark: SparkSession, root: str, docs: DataFrame) -> MergeTable:
 def arrival_batches(raw: DataFrame, batches: int) -> list[DataFrame]:
     """Split raw rows into `batches` consecutive arrival-time ranges, oldest first.
 
-    Only the earliest and latest arrival times reach the driver; each batch is
-    a filter on arrived_at, which the Parquet scan applies as a pushed filter.
-    A file has one arrival time, so it falls wholly into one batch.
+    Only the earliest and latest arrival times reach the driver, as text, so no
+    time zone comes into play; each batch is a filter on arrived_at, which the
+    Parquet scan applies as a pushed filter. A file has one arrival time, so it
+    falls wholly into one batch. Rows without arrival time are in the last one.
     """
-    bounds = raw.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
-    if bounds is None or bounds.lo is None:
-        return []
-    lo, hi = bounds.lo, bounds.hi
-    step = (hi - lo) / batches
-    edges = [lo + step * i for i in range(batches)] + [hi]
-    out = []
-    for i in range(batches):
-        cond = F.col("arrived_at") >= F.lit(edges[i])
-        cond = cond & ((F.col("arrived_at") < F.lit(edges[i + 1])) if i < batches - 1
-                       else (F.col("arrived_at") <= F.lit(edges[i + 1])))
-        out.append(raw.where(cond))
-    return out
+    kind, arrived = raw.schema["arrived_at"].dataType, F.col("arrived_at")
+    first = raw.agg(F.min(arrived).cast("string").alias("lo"), F.max(arrived).cast("string").alias("hi")).first()
+    if first.lo is None:
+        return [] if raw.isEmpty() else [raw]
+    lo, hi = dt.datetime.fromisoformat(first.lo), dt.datetime.fromisoformat(first.hi)
+    edges = [F.lit(str(lo + (hi - lo) * i / batches)).cast(kind) for i in range(1, batches)]
+    out, since = [], F.lit(True)
+    for edge in edges:
+        out.append(raw.where(since & (arrived < edge)))
+        since = arrived >= edge
+    return [*out, raw.where(since | arrived.isNull())]
 
 
 def apply_in_batches(table: MergeTable, raw: DataFrame, batches: int) -> DataFrame:

@@ -1,10 +1,11 @@
 """Typed snapshot table, loaded file by file, partitioned by country.
 
-Each run takes the snapshot files not loaded yet, types them, joins the
+Each run takes the snapshot records not loaded yet, types them, joins the
 categories and appends the rows under a folder of its own, partitioned by
-country. A ledger of loaded files and a commit log make the load
-exactly-once: a rerun skips loaded files, and a run stopped before its commit
-leaves nothing visible, so the next run loads those files again.
+country. A ledger of loaded records and a commit log make the load
+exactly-once: a rerun skips loaded records, a file whose rows come in several
+runs is loaded in full, and a run stopped before its commit leaves nothing
+visible, so the next run loads its records again.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.operators.prepare import TYPED_SNAPSHOT_COLUMNS, joined_rows
+from trendlens.operators.prepare import TYPED_SNAPSHOT_COLUMNS, TYPED_SNAPSHOT_SCHEMA, joined_rows
 from trendlens.operators.quality import split_records
-from trendlens.plans.commits import CommitLog, utc_now
+from trendlens.plans.commits import CommitLog, RecordLedger, utc_now
 from trendlens.sources.categories import check_coverage, check_documents, flatten_categories
-from trendlens.sources.snapshots import country_of, snapshot_records
+from trendlens.sources.snapshots import RECORD_KEY, country_of, snapshot_records
 
 TYPED_INPUT = ["video_id", "title", "category_id", "tags", "trending_date", "publish_time",
                "views", "likes", "comment_count", "arrived_at"]
@@ -30,47 +31,37 @@ class TypedSnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = CommitLog(spark, f"{self.root}/commits", "run_id string, committed_at string")
-
-    def committed_runs(self) -> list[str]:
-        return sorted(r.run_id for r in self.log.records())
-
-    def loaded_files(self, runs: list[str]) -> DataFrame | None:
-        if not runs:
-            return None
-        ledger = self.spark.read.parquet(f"{self.root}/ledger")
-        return ledger.where(F.col("run_id").isin(runs)).select("file_name").distinct()
+        self.log = CommitLog(spark, f"{self.root}/commits", "attempt string, committed_at string")
+        self.ledger = RecordLedger(spark, f"{self.root}/ledger")
 
     def load(self, raw: DataFrame, docs: DataFrame) -> str | None:
-        """Load the files of `raw` not loaded yet; returns the run id, or None
-        when every file was already loaded."""
+        """Load the records of `raw` not loaded yet; returns the run id, or None
+        when every record was already loaded."""
         check_documents(docs)
-        runs = self.committed_runs()
-        done = self.loaded_files(runs)
-        new = raw if done is None else raw.join(done, "file_name", "left_anti")
-        files = new.select("file_name").distinct().persist()
+        new = self.ledger.unseen(raw, self.log.read()).select(*RECORD_KEY, *TYPED_INPUT).persist()
         try:
-            if files.isEmpty():
+            if new.isEmpty():
                 return None
-            check_coverage(files.select(country_of("file_name").alias("country")), docs)
+            check_coverage(new.select(country_of("file_name").alias("country")).distinct(), docs)
             run_id = f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
             rows = joined_rows(new, docs, TYPED_INPUT).select(*TYPED_SNAPSHOT_COLUMNS)
             rows.write.partitionBy("country").parquet(f"{self.root}/data/run_id={run_id}")
-            files.withColumn("run_id", F.lit(run_id)).write.mode("append") \
-                .partitionBy("run_id").parquet(f"{self.root}/ledger")
+            self.ledger.add(new, run_id)
             self.log.append(run_id, utc_now().isoformat())
             return run_id
         finally:
-            files.unpersist()
+            new.unpersist()
 
     def table(self) -> DataFrame:
-        """Rows of every committed run, in the typed snapshot columns."""
-        runs = self.committed_runs()
-        if not runs:
+        """Rows of every committed run, in the typed snapshot columns.
+
+        Runs are matched in a join, so the plan does not grow with their number.
+        """
+        runs = self.log.read().select(F.col("attempt").alias("run_id"))
+        if runs.isEmpty():
             raise FileNotFoundError(f"nothing loaded yet in {self.root}")
-        data = self.spark.read.option("basePath", f"{self.root}/data").parquet(
-            *[f"{self.root}/data/run_id={r}" for r in runs])
-        return data.select(*TYPED_SNAPSHOT_COLUMNS)
+        data = self.spark.read.schema(f"{TYPED_SNAPSHOT_SCHEMA}, run_id string").parquet(f"{self.root}/data")
+        return data.join(runs, "run_id", "left_semi").select(*TYPED_SNAPSHOT_COLUMNS)
 
 
 def quarantine(raw: DataFrame, docs: DataFrame, clean_path: str, quarantine_path: str) -> dict[str, int]:

@@ -4,35 +4,28 @@ Raw snapshot rows land as Parquet files (one source CSV per file, or several
 whole files per landed file); the stream reads new files as they appear.
 
 * `ingest_stream` appends typed, category-joined rows to a table partitioned
-  by country through Spark's file sink, whose metadata log makes every batch
-  visible exactly once, also after a restart from the checkpoint.
+  by country;
 * `maintain_table` keeps a `MergeTable` (engagement, tag or category counts,
-  daily counts) current: each micro-batch is merged into the stored state
-  and committed with its batch id, so a batch replayed after a failure is
-  skipped.
+  daily counts) current.
+
+Both take in each record once, by the table's own ledger. A batch replayed
+after a failure adds nothing, a file is never too late, and a new checkpoint
+on an existing table goes on where the table is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from trendlens.functions import trending_day
-from trendlens.operators.prepare import (
-    TYPED_SNAPSHOT_COLUMNS,
-    derive_years,
-    join_categories,
-    type_counters,
-)
 from trendlens.plans.incremental import MergeTable
-from trendlens.sources.categories import check_documents, flatten_categories
-from trendlens.sources.snapshots import RECORD_KEY, country_of
-
-# Landed files are grouped by arrival; rows can be out of arrival order by at
-# most this much before the de-duplicating state forgets them.
-DEFAULT_DISORDER = "1 hour"
+from trendlens.plans.ingest import TypedSnapshotTable
+from trendlens.sources.snapshots import country_of
 
 
 def snapshot_stream(spark: SparkSession, path: str, schema: StructType,
@@ -44,47 +37,21 @@ def snapshot_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def typed_stream(stream: DataFrame, docs: DataFrame, disorder: str = DEFAULT_DISORDER) -> DataFrame:
-    """Typed, category-joined rows of a raw snapshot stream.
-
-    Copies of a record (a file logged twice) share file_name, line_no and
-    arrival time, so de-duplicating within the arrival-time watermark removes
-    them while keeping state bounded. The category documents are a static,
-    checked lookup joined to every batch.
-    """
-    check_documents(docs)
-    # Watermarks need TIMESTAMP; only the order of arrival times matters here.
-    records = (
-        stream.withColumn("_arrival", F.col("arrived_at").cast("timestamp"))
-        .withWatermark("_arrival", disorder)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-        .withColumn("country", country_of("file_name"))
-    )
-    typed = type_counters(derive_years(records))
-    return join_categories(typed, flatten_categories(docs)).select(*TYPED_SNAPSHOT_COLUMNS)
-
-
-def ingest_stream(stream: DataFrame, docs: DataFrame, table_path: str, checkpoint: str,
-                  available_now: bool = True, disorder: str = DEFAULT_DISORDER) -> StreamingQuery:
-    """Append each micro-batch of typed rows to a country-partitioned Parquet table."""
-    writer = (
-        typed_stream(stream, docs, disorder).writeStream.format("parquet")
-        .partitionBy("country").option("path", table_path)
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    )
+def _run(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def maintain_table(stream: DataFrame, table: MergeTable, checkpoint: str, name: str,
-                   available_now: bool = True) -> StreamingQuery:
-    """Merge every micro-batch of raw rows into `table`, exactly once per batch id."""
-    def each(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, tag=f"{name}:{batch_id}")
+def ingest_stream(stream: DataFrame, docs: DataFrame, table: TypedSnapshotTable, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Load the new records of every micro-batch into the typed table."""
+    return _run(stream, lambda batch, _: table.load(batch, docs), checkpoint, available_now)
 
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+
+def maintain_table(stream: DataFrame, table: MergeTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge the new records of every micro-batch of raw rows into `table`."""
+    return _run(stream, lambda batch, _: table.apply(batch), checkpoint, available_now)
 
 
 # Daily counts with a lateness limit ---------------------------------------------------------
@@ -130,11 +97,11 @@ def dropped_late(state: DataFrame) -> DataFrame:
 def finalized_days(state: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Days no on-time record can still reach: the stream has seen an arrival at
     or after midnight starting day + `days`."""
-    clock = state.agg(F.max("last_arrival").alias("clock")).first().clock
+    clock = state.agg(F.max("last_arrival").cast("string").alias("clock")).first().clock
     view = daily_view(state)
     if clock is None:
         return view.where(F.lit(False))
-    return view.where(F.date_add("trending_day", days).cast("timestamp_ntz") <= F.lit(clock))
+    return view.where(F.date_add("trending_day", days).cast("timestamp_ntz") <= F.lit(clock).cast("timestamp_ntz"))
 
 
 def daily_table(spark: SparkSession, root: str) -> MergeTable:
