@@ -87,7 +87,7 @@ def _slots(targets: DataFrame) -> DataFrame:
         .where("slots > 0")
     )
     runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SLOT_RUN).cast("long"))))
-    runs = runs.repartition("source_no", "run")
+    runs = runs.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "run")
     slot = F.explode(F.sequence("run", F.least(F.col("run") + SLOT_RUN, "slots") - 1))
     at, pass_no = F.pmod("slot", "blocks"), F.floor(F.col("slot") / F.col("blocks"))
     before = F.col("at") * BLOCK_WORDS - F.when(F.col("short_at") < F.col("at"), BLOCK_WORDS - F.col("short")).otherwise(0)
@@ -140,8 +140,9 @@ def mixed_pieces(numbered: DataFrame, targets: DataFrame) -> DataFrame:
     opens = F.col("block") * BLOCK_WORDS
     begin = F.greatest("start", opens)
     taken = F.least(end, opens + F.col("words")) - begin
+    # The slots grow with the data, which the planner can't tell from the few sources they are made of.
     return (
-        pieces.join(_slots(targets), ["source_no", "block"])
+        pieces.join(_slots(targets).hint("merge"), ["source_no", "block"])
         .select("source_no", "start", "doc_id", "text_key", "pass_no", "block", "shard",
                 (begin - F.col("start")).alias("first_word"), taken.alias("taken"))
         .where("taken > 0")
