@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -90,7 +91,7 @@ FORMS = (  # the patterns' plain Python form
     ("access", r"AKIA[A-Z0-9]+", 0, 20), ("hex", r"[0-9a-f]+", 0, 24))
 
 
-def test_secrets(spark):
+def test_secrets(spark, scratch):
     # All secrets are made up.
     key = "q8Zr2LxV0bTn7YcKd4WmHs9PfJ1uGa6EoX3iRt5B"
     texts = ["é😀 secret=token:abcdefgh", f"id {key} end", "AKIA" + "Q7" * 9, "ab" * 20, "Donaudampfschifffahrtsgesellschaft",
@@ -101,6 +102,11 @@ def test_secrets(spark):
         want = sorted((m.start(), rank, name, m.end()) for rank, (name, form, group, least) in enumerate(FORMS)
                       for m in re.finditer(form, text or "") if len(m[group]) >= least)
         assert [tuple(s) for s in got[doc_id].base] == want, doc_id
+    documents(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    for r in jobs.document_secrets(spark, scratch).collect():
+        kinds, base = Counter(s.kind for s in got[r.doc_id].base), ",".join(f"{s.kind}:{s.start}:{s.end}" for s in got[r.doc_id].base)
+        assert (r.n_assign, r.n_access, r.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert r.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
     assert [tuple(s) for s in got[1].spans] == [(3, 3, "random", 3 + len(key))]
     assert got[4].spans == []
 

@@ -70,8 +70,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: numbers of the known forms, a digest of them, and all spans."""
     found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, n=name: s["kind"] == n)).cast("long").alias(f"n_{name}")
-              for name, *_ in secret_scan.FORMS]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, name))).cast("long").alias(f"n_{name}") for name, *_ in secret_scan.FORMS]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_text(F.col("base")), 256).alias("base_sha256"),
                         secret_scan.span_text(F.col("spans")).alias("spans"))
 
