@@ -199,3 +199,33 @@ def test_run_without_commit_stays_invisible(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/runs/99999999T000000000000-stopped/engagement_metrics")
     assert store.current_run() == committed
     assert store.read("engagement_metrics").count() == 5
+
+
+def test_parallel_jdbc_reads_every_row_once_and_refuses_wrong_types(spark):
+    import pytest
+
+    from trendlens.sources import jdbc
+
+    url, options = "jdbc:derby:memory:parallel_read;create=true", {"driver": jdbc.DERBY_DRIVER}
+    rows = [("US", 1), ("US", 2), ("O'X", 3), (None, 4), ("JP", 5)]
+    df = spark.createDataFrame(rows, "country string, n long")
+    jdbc.jdbc_overwrite_sink(df, url, "counts", options, expected={"n": "bigint"})
+    back = jdbc.jdbc_parallel_scan(spark, url, "counts", 'CAST("country" AS VARCHAR(64))', ["US", "O'X"], options)
+    assert back.rdd.getNumPartitions() == 3
+    assert sorted(r.n for r in back.collect()) == [1, 2, 3, 4, 5]
+    with pytest.raises(ValueError, match="n"):
+        jdbc.jdbc_overwrite_sink(df.withColumn("n", df["n"].cast("string")), url, "counts", options, expected={"n": "bigint"})
+    assert jdbc.jdbc_query_scan(spark, url, "counts", options).count() == 5
+
+
+def test_csv_times_do_not_depend_on_the_session_zone(spark, scratch):
+    from trendlens.sources import csv_files
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("select timestamp_ntz'2020-03-08 02:30:00' as arrived_at")
+        csv_files.write_snapshot_csv(df, f"{scratch}/csv")
+        assert spark.read.csv(f"{scratch}/csv", header=True).first().arrived_at == "2020-03-08 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

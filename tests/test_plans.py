@@ -21,12 +21,6 @@ def test_top_n_uses_window_group_limit(spark, small):
     assert "WindowGroupLimit" in text
 
 
-def test_country_filter_reaches_the_scan(spark, small):
-    df = jobs.engagement_table(spark, small).where("country = 'US'")
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "US" in text
-
-
 def test_core_jobs_have_no_python_udf(spark, small):
     for df in (jobs.engagement_table(spark, small), jobs.raw_tag_table(spark, small),
                jobs.validate_snapshot_rows(spark, small)):

@@ -348,10 +348,16 @@ def _lookup(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_categories(_docs(spark, folder))
 
 
-def validate_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Records with unreadable fields, each with its sorted list of problem codes."""
-    records = snapshot_records(_raw(spark, folder), _CHECKED)
-    return quality.validate_records(records, _lookup(spark, folder))
+def validate_snapshot_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Set records with unreadable fields aside, each with its sorted list of problem codes.
+
+    The flagged records go to `quarantine` and the others, unchanged, to `clean`, both under `root`
+    (by default a fresh folder under the session's checkpoint folder). Returns the flagged ones.
+    """
+    home = root or work_dir(spark, f"validated_{uuid.uuid4().hex}")
+    ingest.quarantine(_raw(spark, folder), _docs(spark, folder), f"{home}/clean", f"{home}/quarantine")
+    schema = "file_name string, line_no long, problems array<string>, country string"
+    return spark.read.schema(schema).parquet(f"{home}/quarantine").select("file_name", "line_no", "country", "problems")
 
 
 def data_quality_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,6 +456,8 @@ PAGE_COLUMNS = [
     ("tag_count", "tag", "num_tags"),
 ]
 
+PAGE_TYPES = {"engagement_rate": "double", "num_categories": "bigint", "num_tags": "bigint"}
+
 
 def table_store(spark: SparkSession, root: str | None = None) -> load.TableStore:
     """The store under `root`, or under the session's checkpoint folder."""
@@ -463,9 +471,12 @@ def load_trending_tables(spark: SparkSession, folder: str, store_root: str | Non
 
 
 def stored_tables_readback(spark: SparkSession, folder: str, url: str | None = None,
-                           options: dict[str, str] | None = None) -> DataFrame:
+                           options: dict[str, str] | None = None,
+                           country_sql: str = 'CAST("country" AS VARCHAR(64))') -> DataFrame:
     """Load the tables, publish the three page tables to a JDBC database and read
-    them back as (table_name, country, label, value).
+    them back as (table_name, country, label, value), one task per country.
+
+    `country_sql` is how the database's own SQL names the country as text that it can compare.
 
     Without `url`, an in-process Derby database is used; it lives inside this
     JVM only, which suits a single-machine session. Pass the URL and options of
@@ -478,8 +489,10 @@ def stored_tables_readback(spark: SparkSession, folder: str, url: str | None = N
         options = {"driver": jdbc.DERBY_DRIVER, "pushDownPredicate": "false", **(options or {})}
     frames = []
     for name, label, value in PAGE_COLUMNS:
-        jdbc.jdbc_overwrite_sink(store.read(name), url, name, options)
-        back = jdbc.jdbc_query_scan(spark, url, name, options)
+        table = store.read(name)
+        jdbc.jdbc_overwrite_sink(table, url, name, options, expected={"country": "string", label: "string", value: PAGE_TYPES[value]})
+        countries = [r.country for r in table.select("country").where("country is not null").distinct().collect()]
+        back = jdbc.jdbc_parallel_scan(spark, url, name, country_sql, countries, options)
         frames.append(back.select(F.lit(name).alias("table_name"), "country",
                                   F.col(label).cast("string").alias("label"),
                                   F.col(value).cast("double").alias("value")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -139,14 +139,19 @@ def _name_by_header(wanted: list[str], max_columns: int):
 def write_snapshot_csv(df: DataFrame, path: str) -> None:
     """Write records as headered CSV with every field quoted and text kept as is.
 
-    Timestamps are written as 'yyyy-MM-dd HH:mm:ss' and numbers as plain
+    Timestamps are written as 'yyyy-MM-dd HH:mm:ss' in UTC and numbers as plain
     decimals. The output is a folder of part files written in parallel (a
     single file would force the whole table through one task); an existing
     folder is an error, never replaced.
     """
+    def utc_text(field: StructField) -> Column:
+        """Zone-less times are UTC already; formatting them would go through the session's zone."""
+        if isinstance(field.dataType, TimestampNTZType):
+            return F.substring(F.col(field.name).cast("string"), 1, 19)
+        return F.date_format(F.to_utc_timestamp(field.name, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+
     out = df.select(*[
-        F.date_format(F.col(f.name), "yyyy-MM-dd HH:mm:ss").alias(f.name)
-        if isinstance(f.dataType, (TimestampType, TimestampNTZType))
+        utc_text(f).alias(f.name) if isinstance(f.dataType, (TimestampType, TimestampNTZType))
         else F.col(f.name).cast("string").alias(f.name)
         for f in df.schema.fields
     ])
