@@ -229,3 +229,35 @@ def test_csv_times_do_not_depend_on_the_session_zone(spark, scratch):
         assert spark.read.csv(f"{scratch}/csv", header=True).first().arrived_at == "2020-03-08 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_raw_folder_load_sums_up_each_table(spark, scratch):
+    # Made-up files as they would land; the second lacks publish_time and orders its columns differently.
+    _write(os.path.join(scratch, "USvideos.csv"),
+           "trending_date,title,category_id,publish_time,tags,views,likes,comment_count\n"
+           '17.14.11,Alpha,10,2017-11-13T17:13:01.000Z,"Funny|""cats""",100,10,10\n'
+           '17.14.11,Alpha,10,2017-11-13T17:13:01.000Z,"Funny|""cats""",100,10,10\n'
+           '18.03.01,"",99,2018-01-02T08:00:00Z,[none],200,n/a,4\n')
+    _write(os.path.join(scratch, "JPvideos.csv"),
+           "title,trending_date,category_id,tags,views,likes,comment_count\n日本語,18.05.02,24,猫,3000000000,30000000,0\n")
+    for name, body in fixtures.DOCS:
+        _write(os.path.join(scratch, name), body)
+    store = load.TableStore(spark, os.path.join(scratch, "tables"))
+    found = {(r.table_name, r.country): (r.row_count, r.total) for r in load.load_raw_folder(spark, scratch, store).collect()}
+    assert found == {
+        ("engagement_metrics", "US"): (2, 3), ("engagement_metrics", "JP"): (1, 1),
+        ("engagement_averages", "US"): (2, 3), ("engagement_averages", "JP"): (1, 1),
+        ("category_count", "US"): (2, 2), ("category_count", "JP"): (1, 1),
+        ("tag_count", "US"): (2, 4), ("tag_count", "JP"): (1, 1),
+        ("tag_count_normalized", "US"): (3, 5), ("tag_count_normalized", "JP"): (1, 1)}
+    assert store.read("engagement_metrics").where("title = ''").isEmpty()
+
+
+def test_load_refuses_a_wrong_schema(spark):
+    built, kept = load.build_tables(fixtures.raw_records(spark), fixtures.category_docs(spark))
+    load.check_schemas(built)
+    built["tag_count"] = built["tag_count"].withColumn("num_tags", F.col("num_tags").cast("string"))
+    with pytest.raises(ValueError, match="tag_count must have"):
+        load.check_schemas(built)
+    for df in kept:
+        df.unpersist()

@@ -28,8 +28,11 @@ from trendlens.functions import engagement_ratio, normalize_tag, round_to_int
 from trendlens.functions.text import NO_TAGS
 from trendlens.operators import metrics, tags
 from trendlens.operators.prepare import joined_rows
+from trendlens.operators.setops import union_by_name
 from trendlens.plans.commits import CommitLog, utc_now
-from trendlens.sources.categories import check_coverage, check_documents
+from trendlens.plans.session import work_dir
+from trendlens.sources.categories import category_json_scan, check_coverage, check_documents
+from trendlens.sources.csv_files import country_file_scan
 from trendlens.sources.snapshots import country_of
 
 TABLE_NAMES = [
@@ -39,6 +42,24 @@ TABLE_NAMES = [
     "tag_count",
     "tag_count_normalized",
 ]
+# The number column whose sum describes each table.
+MEASURES = {
+    "engagement_metrics": "video_count",
+    "engagement_averages": "video_count",
+    "category_count": "num_categories",
+    "tag_count": "num_tags",
+    "tag_count_normalized": "num_tags",
+}
+_GROUP_TYPES = "country string, trending_year int, upload_year int, category string, title string, video_count bigint"
+# Columns and types that each table must have.
+TABLE_SCHEMAS = {
+    "engagement_metrics": f"{_GROUP_TYPES}, avg_views bigint, avg_likes bigint, avg_comments bigint, engagement_rate double",
+    "engagement_averages": f"{_GROUP_TYPES}, avg_views double, avg_likes double, avg_comments double, "
+                           "avg_likes_plus_comments double",
+    "category_count": "country string, category string, num_categories bigint",
+    "tag_count": "country string, upload_year int, tag string, num_tags bigint",
+    "tag_count_normalized": "country string, upload_year int, tag string, num_tags bigint",
+}
 LOAD_INPUT = sorted(set(metrics.ENGAGEMENT_INPUT) | set(tags.TAG_INPUT))
 
 
@@ -149,21 +170,51 @@ def build_tables(raw: DataFrame, docs: DataFrame) -> tuple[dict[str, DataFrame],
     return built, [rows, groups, pieces]
 
 
+def check_schemas(built: dict[str, DataFrame]) -> None:
+    """Raise ValueError naming every table whose columns or types are not those of TABLE_SCHEMAS."""
+    wrong = []
+    for name, df in built.items():
+        found = ", ".join(f"{column} {kind}" for column, kind in df.dtypes)
+        if found != TABLE_SCHEMAS[name]:
+            wrong.append(f"{name} must have ({TABLE_SCHEMAS[name]}), not ({found})")
+    if wrong:
+        raise ValueError("; ".join(wrong))
+
+
 def load_trending_tables(spark: SparkSession, raw: DataFrame, docs: DataFrame,
                          store: TableStore) -> DataFrame:
     """Check the inputs, build the five tables and publish them as one run.
 
     Fails, naming the file, when a category document is malformed or a
-    country with records has none; nothing is written then. Returns
-    (table_name, row_count) for the tables written.
+    country with records has none, and when a table would get a wrong schema;
+    nothing is written then. Returns (table_name, row_count) for the tables
+    written.
     """
     check_documents(docs)
     check_coverage(raw.select(country_of("file_name").alias("country")), docs)
     built, kept = build_tables(raw, docs)
     try:
+        check_schemas(built)
         _, counts = store.write_all(built)
     finally:
         for df in kept:
             df.unpersist()
     return spark.createDataFrame([(name, counts[name]) for name in TABLE_NAMES],
                                  "table_name string, row_count bigint")
+
+
+def load_raw_folder(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Load a folder of snapshot CSV and category JSON files into the five tables.
+
+    CSV files can't be split and are slow to parse, so their records first go to Parquet under the
+    session's checkpoint folder. Returns (table_name, country, row_count, total): the rows written
+    per table and country, and the sum of the table's measure over them.
+    """
+    landed = work_dir(spark, f"raw_records_{uuid.uuid4().hex}")
+    country_file_scan(spark, f"{folder}/*.csv", LOAD_INPUT).write.parquet(landed)
+    load_trending_tables(spark, spark.read.parquet(landed), category_json_scan(spark, f"{folder}/*.json"), store)
+    run = store.current_run()
+    return union_by_name([
+        store.read(name, run).groupBy("country").agg(F.count("*").alias("row_count"), F.sum(measure).alias("total"))
+        .select(F.lit(name).alias("table_name"), "country", "row_count", "total")
+        for name, measure in MEASURES.items()])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -73,13 +75,14 @@ def country_file_scan(spark: SparkSession, path: str | list[str],
     Each file is bound by its own header: columns are matched by name, so
     reordered columns land in the right place and a column a file lacks is
     null. Returns file_name, line_no (record number in the file, from 1),
-    country and `columns` (the snapshot text columns by default), all text.
+    arrived_at (when the file was last changed, in UTC), `columns` (the
+    snapshot text columns by default) and country. An empty field is null.
 
     Files are read positionally with multi-line parsing, which keeps every
-    file whole and in order inside one task; a per-partition step then takes
-    each file's first record as its header. No file is opened on the driver.
-    A file whose header fills all `max_columns` positions raises an error
-    rather than losing columns.
+    file whole and in order inside one task. A step over Arrow batches then
+    takes each file's first record as its header and picks whole columns by
+    it. No file is opened on the driver. A file whose header fills all
+    `max_columns` positions raises an error rather than losing columns.
     """
     wanted = list(columns or SNAPSHOT_TEXT_COLUMNS)
     positional = StructType([StructField(f"_c{i}", StringType()) for i in range(max_columns)])
@@ -87,51 +90,41 @@ def country_file_scan(spark: SparkSession, path: str | list[str],
         spark.read.schema(positional)
         .options(multiLine="true", header="false", mode="PERMISSIVE", quote='"', escape='"')
         .csv(path)
-        .select(F.col("_metadata.file_name").alias("file_name"), *positional.fieldNames())
+        .select(F.col("_metadata.file_name").alias("file_name"),
+                F.unix_micros("_metadata.file_modification_time").alias("changed"), *positional.fieldNames())
     )
     out_schema = StructType(
-        [StructField("file_name", StringType()), StructField("line_no", LongType())]
+        [StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("changed", LongType())]
         + [StructField(c, StringType()) for c in wanted]
     )
-    named = raw.mapInPandas(_name_by_header(wanted, max_columns), out_schema)
-    return named.withColumn("country", country_of("file_name"))
+    arrived = F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, changed / 1000000)")
+    return raw.mapInArrow(_name_by_header(wanted, max_columns), out_schema).select(
+        "file_name", "line_no", arrived.alias("arrived_at"),
+        *(F.nullif(F.col(c), F.lit("")).alias(c) for c in wanted), country_of("file_name").alias("country"))
 
 
 def _name_by_header(wanted: list[str], max_columns: int):
     """Per-partition function binding positional fields to each file's header."""
 
-    def run(batches):
-        import pandas as pd
-
-        state = {"file": None, "header": None, "line": 0}
-        for pdf in batches:
-            out = []
-            starts = pdf["file_name"].ne(pdf["file_name"].shift()).to_numpy()
-            bounds = [i for i, s in enumerate(starts) if s] + [len(pdf)]
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                seg = pdf.iloc[lo:hi]
-                name = seg["file_name"].iloc[0]
-                if name != state["file"]:
-                    head = seg.iloc[0]
-                    if head[f"_c{max_columns - 1}"] is not None:
-                        raise ValueError(f"{name} may have more than {max_columns} columns; "
-                                         "pass a larger max_columns")
-                    state = {"file": name, "line": 0,
-                             "header": {str(head[f"_c{i}"]): i for i in range(max_columns)
-                                        if head[f"_c{i}"] is not None}}
-                    seg = seg.iloc[1:]
-                if seg.empty:
-                    continue
-                n = len(seg)
-                block = {"file_name": seg["file_name"].to_numpy(),
-                         "line_no": range(state["line"] + 1, state["line"] + n + 1)}
-                for c in wanted:
-                    i = state["header"].get(c)
-                    block[c] = seg[f"_c{i}"].to_numpy() if i is not None else [None] * n
-                state["line"] += n
-                out.append(pd.DataFrame(block))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, header, line = None, {}, 0
+        for batch in batches:
+            files = batch["file_name"].to_pylist()
+            starts = [i for i in range(len(files)) if i == 0 or files[i] != files[i - 1]]
+            for start, end in zip(starts, [*starts[1:], len(files)], strict=True):
+                part = batch.slice(start, end - start)
+                if files[start] != name:
+                    name, line = files[start], 0
+                    header = {part[f"_c{i}"][0].as_py(): f"_c{i}" for i in range(max_columns)}
+                    if part[f"_c{max_columns - 1}"][0].is_valid:
+                        raise ValueError(f"{name} may have more than {max_columns} columns; pass a larger max_columns")
+                    part = part.slice(1)
+                count = len(part)
+                yield pa.RecordBatch.from_arrays(
+                    [part["file_name"], pa.array(range(line + 1, line + count + 1), pa.int64()), part["changed"],
+                     *(part[header[c]] if c in header else pa.nulls(count, pa.string()) for c in wanted)],
+                    names=["file_name", "line_no", "changed", *wanted])
+                line += count
 
     return run
 
