@@ -1,12 +1,14 @@
 """Write web pages as WARC archives, and merge the archives' indexes into capture histories.
 
 Spark's text writer produces the archives: a record is a row and the record separator is the line
-separator. Each file is sorted by URL key and capture time, so its index entries form a sorted run.
-The runs are range-partitioned and a loser tree merges them, which yields one globally ordered index.
+separator. The files are compressed with gzip. Each is sorted by URL key and capture time, so its
+index entries form a sorted run. The runs are range-partitioned and a loser tree merges them, which
+yields one globally ordered index.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 from itertools import groupby
@@ -76,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     (rows.join(shared, "digest", "left").withColumn("revisit", revisit).withColumn("http", http).withColumn("block", block)
      .sortWithinPartitions(url_key(F.col("url")), "captured_at", "page_id")
      .select(F.concat(head, "block").alias("value"))
-     .write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).text(folder))
+     .write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(folder))
 
 
 def _fields(header: str) -> dict[str, str]:
@@ -89,7 +91,7 @@ def _number(record_id: str | None) -> int | None:
 
 
 def records(content: bytes) -> Iterator[tuple[int, dict[str, str], dict[str, str], bytes]]:
-    """Position, WARC fields, HTTP fields and payload of every record of an archive file."""
+    """Position, WARC fields, HTTP fields and payload of every record of an uncompressed archive."""
     at = 0
     while at < len(content):
         start = content.index(END.encode(), at) + len(END)
@@ -106,7 +108,7 @@ def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
             rows = []
-            for at, fields, http, payload in records(content.as_py()):
+            for at, fields, http, payload in records(gzip.decompress(content.as_py())):
                 digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
                 if fields["WARC-Type"] == RESPONSE and hashlib.sha1(payload).hexdigest() != digest:
                     raise ValueError(f"the payload at byte {at} of {path} does not match its digest")
@@ -166,8 +168,9 @@ def _merged_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def capture_index(spark: SparkSession, folder: str) -> DataFrame:
     """The captures in the archives of `folder`, ordered by URL key, capture time and page.
 
-    Payloads are checked against their digests. The size of a revisit's payload comes from its HTTP
-    header. A range of keys is merged in one task, and captures of one URL can be in several ranges.
+    `position` is a record's first byte in the uncompressed file. Payloads are checked against their
+    digests. The size of a revisit's payload comes from its HTTP header. A range of keys is merged in
+    one task, and captures of one URL can be in several ranges.
     """
     ensure_checkpoint_dir(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
