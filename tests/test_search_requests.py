@@ -47,3 +47,20 @@ def test_request_answers_match_brute_force(spark, request, which):
     got = {r.request_id: (r.hits, r.first_rank, r.first_label)
            for r in jobs.search_request_results(spark, folder).collect()}
     assert got == _brute(spark, folder)
+
+
+def test_result_lines_show_rank_label_and_value(spark):
+    from tests import fixtures
+    from trendlens.operators import metrics, search, tags
+    from trendlens.operators.prepare import joined_rows
+
+    rows = joined_rows(fixtures.raw_records(spark), fixtures.category_docs(spark), metrics.ENGAGEMENT_INPUT + ["tags"])
+    engagement, counts = metrics.engagement_metrics(rows), tags.tag_count_raw(rows)
+
+    def lines(table, query):
+        hits = search.search(engagement, metrics.category_count(engagement), counts, table, "US", query)
+        return [r.line for r in search.result_lines(hits, table).orderBy("rank").collect()]
+
+    assert lines("engagement", "alpha") == ["2. Alpha — 0.1100", "3. Alpha — (unknown)"]
+    # Of the tags counted once, " cats " and "Funny" come before "cats".
+    assert lines("tags", "^cats$") == ["1. cats — 2", "4. cats — 1"]

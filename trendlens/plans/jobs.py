@@ -283,6 +283,14 @@ def search_all_countries(spark: SparkSession, folder: str, table: str = "tags",
     return spark.createDataFrame([], "country string, rank int, label string, value double")
 
 
+def search_result_lines(spark: SparkSession, folder: str, table: str = search.ENGAGEMENT,
+                        country: str = "US", query: str = "roundup") -> DataFrame:
+    """One search of one country, each hit as the line that a results page shows."""
+    hits = search.search(engagement_table(spark, folder, country), category_table(spark, folder, country),
+                         raw_tag_table(spark, folder, country), table, country, query)
+    return search.result_lines(hits, table)
+
+
 def search_request_results(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged search request: hit count and best-ranked hit."""
     requests = tables.read_table(spark, folder, tables.SEARCH_REQUESTS)
