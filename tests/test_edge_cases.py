@@ -163,18 +163,23 @@ def test_materialize_and_views(spark, engagement):
     laid.unpersist()
 
 
-def test_regex_summary_in_several_passes(spark, monkeypatch):
+def test_hit_summary_of_texts_and_patterns(spark, monkeypatch):
     from trendlens.operators import search as s
 
+    monkeypatch.setattr(s, "BLOCK_ROWS", 2)
     rows = spark.createDataFrame(
-        [("US", 1, "Music", 3.0, "music"), ("US", 2, "Movies", 2.0, "movies"),
-         ("US", 3, None, 1.0, None), ("JP", 1, "Music", 5.0, "music")],
-        "country string, rank int, label string, value double, text string")
-    pats = spark.createDataFrame(
-        [("US", "m.s"), ("US", "^mo"), ("US", "(bad"), ("US", "zzz"), ("JP", "s"), ("JP", ".*")],
-        "country string, needle string")
-    monkeypatch.setattr(s, "PATTERNS_PER_LIST", 2)
-    got = {(r.country, r.needle): (r.hits, r.first_rank, r.first_label)
-           for r in s.regex_hit_summary(rows, pats).collect()}
-    assert got == {("US", "m.s"): (1, 1, "Music"), ("US", "^mo"): (1, 2, "Movies"),
-                   ("JP", "s"): (1, 1, "Music"), ("JP", ".*"): (1, 1, "Music")}
+        [("tags", "US", 1, "music"), ("tags", "US", 2, "movies"), ("tags", "US", 3, None), ("tags", "US", 4, "ab\ncmovies"),
+         ("tags", "US", 5, "abc"), ("tags", "JP", 1, "music"), ("engagement", "US", 1, "movies"), ("engagement", "US", 2, ""),
+         ("tags", "KR", 1, "a\U0001F600bc\U0001F600")],
+        "table string, country string, rank int, text string")
+    # Plain texts, patterns with and without a required literal, and an invalid one.
+    wanted = {
+        ("tags", "US", "m.s"): (1, 1), ("tags", "US", "^mo"): (1, 2), ("tags", "US", "movies$"): (2, 2), ("tags", "US", "movies"): (2, 2),
+        ("tags", "US", "mo"): (2, 2), ("tags", "US", "ab\n?c"): (2, 4), ("tags", "US", "(bad"): None, ("tags", "US", "zzz"): None,
+        ("tags", "US", "movies?x"): None, ("tags", "US", "[a-c]{2}"): (2, 4), ("tags", "JP", ".*"): (1, 1), ("tags", "JP", "s"): (1, 1),
+        ("engagement", "US", ""): (2, 1), ("tags", "BR", "music"): None,
+        ("tags", "KR", "\U0001F600"): (1, 1), ("tags", "KR", "\U0001F600bc\U0001F600"): (1, 1),
+    }
+    needles = spark.createDataFrame(list(wanted), "table string, country string, needle string")
+    got = {(r.table, r.country, r.needle): (r.hits, r.first_rank) for r in s.hit_summary(rows, needles).collect()}
+    assert got == {k: v for k, v in wanted.items() if v}
