@@ -158,7 +158,7 @@ def test_materialize_and_views(spark, engagement):
     assert laid.rdd.getNumPartitions() == 3
     assert laid.count() == engagement.count()
     layout.register_views({"engagement_metrics": laid})
-    top = spark.sql(layout.EXAMPLE_QUERIES["top_engagement_us"]).collect()
+    top = spark.sql("select title from engagement_metrics where country = 'US' order by engagement_rate desc limit 1").collect()
     assert top[0].title == "J-Hope!"
     laid.unpersist()
 

@@ -11,6 +11,8 @@ TAG_SEPARATOR = "|"
 NO_TAGS = "none"
 UNKNOWN_LABEL = "(unknown)"
 LABEL_DASH = " — "
+# Text of nothing but white space, in any script.
+BLANK = r"^[\s\p{Z}]*$"
 
 
 def _col(c: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLANK = r"^[\s\p{Z}]*$"
+from trendlens.functions.text import BLANK
 
 
 def daily_counts(records: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
-# Heavy-hitter summary size per partition and country; the count error is
-# at most N / (k + 1), below 0.001 N for k = 1000.
-HEAVY_HITTER_K = 1000
+# Tags that a country's frequency sketch tracks. It holds a table of 16,384 slots, which keeps counts
+# within 3.5 / 16,384 of all occurrences, well below a thousandth.
+TRACKED_TAGS = 12_000
+COUNT_ERROR = 0.001
 
 
 def approx_distinct_videos(rows: DataFrame) -> DataFrame:
@@ -41,57 +44,15 @@ def approx_rate_quantiles(records: DataFrame) -> DataFrame:
     )
 
 
-def _partition_summary(k: int):
-    """Per partition: for each country the k most frequent tags, each count
-    lowered by the (k+1)-th largest count (a mergeable Misra-Gries summary)."""
-
-    def run(batches):
-        import pandas as pd
-
-        counts = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = pdf.groupby(["country", "tag"], sort=False, dropna=False).size()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None:
-            return
-        counts = counts.astype("int64")
-        out = []
-        for country, grp in counts.groupby(level=0, sort=False, dropna=False):
-            top = grp.nlargest(k + 1)
-            floor = top.iloc[k] if len(top) > k else 0
-            kept = top.iloc[:k] - floor
-            kept = kept[kept > 0]
-            if len(kept):
-                out.append(pd.DataFrame({"country": country,
-                                         "tag": kept.index.get_level_values(1),
-                                         "n": kept.to_numpy()}))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-    return run
+def approx_top_tags(occurrences: DataFrame, share: float = 0.01) -> DataFrame:
+    """Per country, the tags that hold at least `share` of its occurrences, with estimated counts.
 
-
-def approx_top_tags(occurrences: DataFrame, share: float = 0.01,
-                    k: int = HEAVY_HITTER_K) -> DataFrame:
-    """Per country, tags whose share of the country's occurrences is at least
-    `share`, with counts within N / (k + 1) below the exact ones.
-
-    Each partition summarizes its occurrences into at most k counters per
-    country; summaries are summed by key, so the shuffle carries at most k
-    rows per partition and country however many distinct tags there are.
-    A tag is returned when its estimate reaches (share - 1/(k+1)) N, which
-    includes every tag at or above `share` and none below share - 1/(k+1).
+    An estimate is at most COUNT_ERROR of the country's occurrences above the exact count and never
+    below it. So no tag at or above `share` is missed, and none below share - COUNT_ERROR is returned.
+    Sketches are merged map-side; a country's size doesn't depend on how many tags it has.
     """
-    eps = 1.0 / (k + 1)
-    totals = occurrences.groupBy("country").agg(F.count(F.lit(1)).alias("total"))
-    summary = occurrences.select("country", "tag").mapInPandas(
-        _partition_summary(k), "country string, tag string, n long"
-    )
-    merged = summary.groupBy("country", "tag").agg(F.sum("n").alias("est"))
-    return (
-        merged.join(totals, "country")
-        .where(F.col("est") >= (F.lit(share) - F.lit(eps)) * F.col("total"))
-        .select("country", "tag", F.col("est").cast("double").alias("est_count"))
-    )
+    most = math.ceil(1 / (share - COUNT_ERROR))
+    sketched = occurrences.groupBy("country").agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(tag, {most}, {TRACKED_TAGS})").alias("top"))
+    return sketched.select("country", "total", F.inline("top")).where(F.col("count") >= share * F.col("total")).select(
+        "country", F.col("item").alias("tag"), F.col("count").cast("double").alias("est_count"))

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.functions.text import BLANK
 from trendlens.plans.session import ensure_checkpoint_dir
 
-BLANK = r"^[\s\p{Z}]*$"
-
 
 def video_title_edges(records: DataFrame) -> DataFrame:
     """Distinct (video_id, title) pairs with a non-null video and a usable title."""
@@ -61,13 +60,8 @@ def video_components(records: DataFrame) -> DataFrame:
     videos = records.where(F.col("video_id").isNotNull()).select("video_id").distinct()
     edges = video_title_edges(records)
     comp = component_labels(videos, edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("videos"))
-    titles = (
-        edges.join(comp, "video_id").select("component", "title").distinct()
-        .groupBy("component").agg(F.count(F.lit(1)).alias("titles"))
-    )
-    return (
-        comp.join(sizes, "component").join(titles, "component", "left")
-        .select("video_id", "component", F.col("videos").cast("long"),
-                F.coalesce(F.col("titles"), F.lit(0)).cast("long").alias("titles"))
-    )
+    titles = edges.join(comp, "video_id").select("component", "title").distinct()
+    members = comp.select("component", F.lit(1).alias("videos"), F.lit(0).alias("titles")).unionByName(
+        titles.select("component", F.lit(0).alias("videos"), F.lit(1).alias("titles")))
+    sizes = members.groupBy("component").agg(F.sum("videos").alias("videos"), F.sum("titles").alias("titles"))
+    return comp.join(sizes, "component").select("video_id", "component", "videos", "titles")

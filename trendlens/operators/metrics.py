@@ -62,10 +62,6 @@ def count_matching(df: DataFrame, condition) -> DataFrame:
     return df.agg(F.count(F.when(condition, F.lit(1))).alias("n"))
 
 
-def distinct_countries(df: DataFrame) -> DataFrame:
-    return df.select("country").distinct()
-
-
 def category_share(joined: DataFrame) -> DataFrame:
     """Per (country, category): joined rows and their share of the country's rows."""
     per = joined.groupBy("country", "category").agg(F.count(F.lit(1)).alias("rows"))

@@ -177,11 +177,6 @@ def country_top(df: DataFrame, country: str, order: Sequence[Column], k: int,
     return top_n_within(one, ["country"], order, k, rank_col=position)
 
 
-def sort_descending(df: DataFrame, measure: str, ties: Sequence[str] = ()) -> DataFrame:
-    """All rows in one order: the measure descending, then `ties` ascending, nulls last."""
-    return df.orderBy(desc(measure), *[asc(t) for t in ties])
-
-
 def global_order(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
     """Number every row 1..n in one total order across the whole table."""
     return rank_within(df, [], order, rank_col=position, rank_type="long")

@@ -401,7 +401,7 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files whose records repeat an earlier file under another name, with that original."""
     raw = _raw(spark, folder)
     content = [c for c in raw.columns if c not in ("file_name", "arrived_at")]
-    return quality.redelivered_files(snapshot_records(raw), content)
+    return quality.redelivered_files(raw, content)
 
 
 # Activity ------------------------------------------------------------------------------

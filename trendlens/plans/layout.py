@@ -27,12 +27,3 @@ def register_views(tables: dict[str, DataFrame]) -> list[str]:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return sorted(tables)
-
-
-# The documented example queries over the stored tables.
-EXAMPLE_QUERIES = {
-    "top_engagement_us": "SELECT * FROM engagement_metrics WHERE country = 'US' "
-                         "ORDER BY engagement_rate DESC LIMIT 10",
-    "categories_us": "SELECT * FROM category_count WHERE country = 'US' ORDER BY num_categories DESC",
-    "top_tags_us": "SELECT * FROM tag_count WHERE country = 'US' ORDER BY num_tags DESC LIMIT 20",
-}

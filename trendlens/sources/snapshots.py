@@ -63,10 +63,3 @@ def country_rows(raw: DataFrame, country: str | None) -> DataFrame:
     if len(country) == 2:
         return raw.where(F.col("file_name").startswith(country))
     return raw.where(country_of("file_name") == F.lit(country))
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose column equals a literal exactly; nulls never match."""
-    if value is None:
-        return df.where(F.lit(False))
-    return df.where(F.col(column) == F.lit(value))
