@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import jobs
+from trendlens.llm import jobs, packing
 from trendlens.llm.exact_duplicates import exact_duplicates, text_digest
 from trendlens.llm.near_duplicates import near_duplicate_groups
 from trendlens.llm.quality_rules import good_documents
@@ -47,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of the tokenized documents and their places in training sequences."""
-    return jobs.packed(docs)
+    """Pieces of the tokenized documents with their token ids, and their places in training sequences."""
+    return packing.pack(packing.token_pieces(docs, jobs.ranks_file()))
 
 
 STAGES = [

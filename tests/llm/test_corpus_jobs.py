@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -173,3 +174,18 @@ def test_the_pipeline_takes_odd_rows(spark, scratch):
     kept = spark.read.parquet(f"{scratch}/near_duplicates").select("doc_id").collect()
     assert len({r.doc_id for r in kept}) == len(kept) and {100 + k for k in range(30)} <= {r.doc_id for r in kept}
     assert docs.count() >= len(kept)
+
+    mixed = Counter((r.doc_id, r.text or "") for r in spark.read.parquet(f"{scratch}/source_mix").collect())
+    sequences = defaultdict(list)
+    for r in docs.collect():
+        sequences[r.sequence_id].append(r)
+    tokenizer = packing.encoding(Path(jobs.ranks_file()).read_bytes())
+    short = Counter()
+    for own in sequences.values():
+        own.sort(key=lambda r: r.offset)
+        ids = np.frombuffer(b"".join(r.ids for r in own), "<u4")
+        assert len(ids) == sum(r.length for r in own) <= packing.SEQUENCE
+        for r in own:
+            if r.doc_tokens == r.length:
+                short[r.doc_id, tokenizer.decode(ids[r.offset : r.offset + r.length - 1].tolist())] += 1
+    assert short and short == Counter({k: n for k, n in mixed.items() if len(tokenizer.encode_ordinary(k[1])) < packing.SEQUENCE})

@@ -95,15 +95,9 @@ def ranks_file() -> str:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each tokenized document lies in sequences of 2048 tokens."""
-    return packed(read_table(spark, folder, "documents"))
-
-
-def packed(docs: DataFrame) -> DataFrame:
-    """Pieces of `docs` with a checksum of their token ids, and their places in sequences."""
-    pieces = packing.token_pieces(docs, ranks_file())
-    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """Where each piece of each tokenized document lies in sequences of 2048 tokens, with a checksum of its token ids."""
+    packed = packing.pack(packing.token_pieces(read_table(spark, folder, "documents"), ranks_file()))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
