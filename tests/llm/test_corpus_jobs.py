@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import string
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.rows import documents, odd_texts, sentence, varied
+from tests.llm.rows import ENGLISH, GERMAN, documents, odd_texts, sentence, varied
 from trendlens.llm import (exact_duplicates, jobs, languages, near_duplicates, packing, quality_model, quality_rules, secret_scan,
                            source_mix, url_rules, web_archives)
 
@@ -112,6 +113,24 @@ def test_secrets(spark, scratch):
     assert got[4].spans == []
 
 
+def test_random_keys_are_found_in_long_texts(spark):
+    # All keys are made up.
+    order, upper, lower, digits = random.Random(6), string.ascii_uppercase, string.ascii_lowercase, string.digits
+    alphabets = (digits + "ABCDEF", upper + "234567", upper + lower + digits, upper + lower + digits + "-_", upper + lower + digits + "+/")
+    paths = [f"/{'/'.join(order.choices(ENGLISH + GERMAN, k=6))}/index-{k}" for k in range(300)]
+    names = ["".join(w.title() for w in order.choices(ENGLISH, k=7)) for _ in range(100)]
+    plain = [*paths, *names, "-" * 40, "=" * 30, "a" + "=" * 30, "ab" + "=" * 30, "2024010112000000000000", "INTERNATIONALIZATIONS"]
+    rows, want = [(0, " ".join(plain), None, None)], {0: []}
+    for alphabet in alphabets:
+        for length in (32, 40) * 5:
+            key = "".join(order.choices(alphabet, k=length))
+            text = " ".join([*plain[:200], key, *plain[200:]])
+            want[len(rows)] = [(text.index(key), 3, "random", text.index(key) + length)]
+            rows.append((len(rows), text, None, None))
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.find_secrets(documents(spark, rows)).collect()}
+    assert got == want
+
+
 def test_archives_give_every_page_back(spark, scratch):
     big, trap = "<p>é</p>" * 200, "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nb" * 40
     pages = [(1, "http://b.org/x", big), (5, "http://a.b.org/", big), (3, None, big), (4, "http://b.org/x", trap), (6, "no\r\nurl", None),

@@ -3,15 +3,19 @@
 Known forms are assignments to secret-like names, access keys and long hexadecimal runs. Other long
 tokens go through a battery of tests over the alphabet of their inferred encoding. A random token
 uses its alphabet evenly (chi-squared), changes between the alphabet's halves as often as chance
-would (runs) and has neighbours that don't depend on each other (serial correlation). The evenness
-is judged by how rarely an ordinary word of the same length would reach it, so short tokens need
-more evidence. The Benjamini-Hochberg rule over a text's tokens keeps false finds rare.
+would (runs) and has neighbours that don't depend on each other (serial correlation). Tokens that
+fail can't be keys. The others are compared with a model of ordinary tokens: words, numbers and
+symbols in a row, as in names and paths. The token's likelihood under that model over the one under
+even use of its alphabet bounds the chance that an ordinary token looks as random. The
+Benjamini-Hochberg rule over these chances of a text's tokens keeps false finds rare.
 
 Everything is built from column functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +38,14 @@ ENCODINGS = (
     (r"^[A-Za-z0-9_=-]+$", UPPER + LOWER + DIGITS + "-_"),
     (r"^", UPPER + LOWER + DIGITS + "+/"),
 )
-#: Chance that two, and that three, letters of ordinary words are equal.
-TEXT_PAIRS, TEXT_TRIPLES = 0.075, 0.0085
-#: Bound of the runs and serial-correlation tests, in standard deviations.
+#: Parts of an ordinary token: words, numbers and symbols. The chance that a part ends after a character, and
+#: the number of its kinds (lower-case, capitalized and upper-case words, numbers, symbols).
+PART, PART_ENDS, PART_KINDS = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+", 0.2, 5
+#: How often words have each letter, a to z, in per mille; a tenth of the letters counts as evenly spread, for other languages.
+LETTERS = (82, 15, 28, 43, 127, 22, 20, 61, 70, 1.5, 7.7, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 9.8, 24, 1.5, 20, 0.7)
+#: Log chances of a symbol (one of `+/_=-`), the letters and the digits within their parts.
+CHARACTERS = [math.log(1 / 5), *(math.log(0.9 * n / sum(LETTERS) + 0.1 / 26) for n in LETTERS), *[math.log(1 / 10)] * 10]
+#: Bound of the tests of randomness, in standard deviations.
 MAX_DEVIATION = 3.3
 FALSE_DISCOVERIES = 0.01
 _CHUNK = 256
@@ -76,16 +85,9 @@ def _with_matches(docs: DataFrame, name: str, pattern: str, group: int) -> DataF
     return docs.withColumn(name, F.coalesce(spans, empty)).drop("_all", "_gaps", "_values", "_ends")
 
 
-def _upper_tail(z: Column) -> Column:
-    """Chance that a normal variable exceeds z, by the usual five-term polynomial."""
-    t = 1 / (1 + 0.2316419 * F.abs(z))
-    series = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
-    tail = F.exp(-z * z / 2) / 2.5066282746310002 * series
-    return F.when(z >= 0, tail).otherwise(1 - tail)
-
-
 def _chance_of_word(token: Column) -> Column:
-    """How likely an ordinary word is as even as `token`; 1 for tokens that fail a randomness test."""
+    """Bound of the chance that an ordinary token looks as random as `token`; null for tokens that fail a randomness test."""
+    token = F.rtrim(token, F.lit("="))
     n = F.char_length(token).cast("double")
     alphabet = F.lit(None).cast("string")
     bits = F.lit(None).cast("string")
@@ -98,9 +100,9 @@ def _chance_of_word(token: Column) -> Column:
     letters = F.split(token, "")
     squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda a, c: a + F.pow(n - F.char_length(F.replace(token, c, F.lit(""))), F.lit(2.0)))
     chi = size / n * squares - n
-    word_chi = size + (n - 1) * size * TEXT_PAIRS - n
-    pairs = n * (n - 1)
-    spread = size / n * F.sqrt(2 * pairs * TEXT_PAIRS * (1 - TEXT_PAIRS) + 4 * pairs * (n - 2) * (TEXT_TRIPLES - TEXT_PAIRS**2))
+    # The cube root of a chi-squared variable is close to normal, also in its tail.
+    spread = 2 / (9 * (size - 1))
+    uneven = (F.cbrt(chi / (size - 1)) - 1 + spread) / F.sqrt(spread)
 
     ones = F.char_length(F.replace(bits, F.lit("0"), F.lit(""))).cast("double")
     zeros = F.char_length(bits) - ones
@@ -117,8 +119,14 @@ def _chance_of_word(token: Column) -> Column:
                          F.lit(0.0), lambda a, x: a + x)
     serial_off = lagged / power * F.sqrt(n)
 
-    random = (ones > 0) & (zeros > 0) & (F.abs(runs_off) <= MAX_DEVIATION) & (F.abs(serial_off) <= MAX_DEVIATION)
-    return F.when(random, _upper_tail((word_chi - chi) / spread)).otherwise(1.0)
+    parts = F.char_length(F.regexp_replace(token, PART, "x"))
+    characters = F.aggregate(F.split(F.lower(token), ""), F.lit(0.0), lambda a, c: a + F.element_at(
+        F.lit(CHARACTERS), F.position(c, F.lit(LOWER + DIGITS)) + 1))
+    word = characters + (n - parts) * math.log(1 - PART_ENDS) + (parts - 1) * math.log(PART_ENDS) - parts * math.log(PART_KINDS)
+
+    random = (n > 2) & (ones > 0) & (zeros > 0) & (uneven <= MAX_DEVIATION) & (F.abs(runs_off) <= MAX_DEVIATION) & (
+        F.abs(serial_off) <= MAX_DEVIATION)
+    return F.when(random, F.exp(F.least(word + n * F.log(size), F.lit(0.0))))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -140,8 +148,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     known = F.array_sort(F.concat(*(ranked(name, rank, least) for rank, (name, _, _, least) in enumerate(FORMS))))
     rows = rows.select("doc_id", RANDOM, known.alias("base"))
     other = F.filter(RANDOM, lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    rows = rows.withColumn("_tokens", other).withColumn("_tokens", F.array_sort(F.transform("_tokens", lambda t: F.struct(
-        _chance_of_word(t["value"]).alias("chance"), t["start"].alias("start"), t["end"].alias("end")))))
+    judged = F.transform("_tokens", lambda t: F.struct(
+        _chance_of_word(t["value"]).alias("chance"), t["start"].alias("start"), t["end"].alias("end")))
+    rows = rows.withColumn("_tokens", other).withColumn("_tokens", judged).withColumn(
+        "_tokens", F.array_sort(F.filter("_tokens", lambda t: t["chance"].isNotNull())))
     passing = F.filter(F.transform("_tokens", lambda t, i: F.when(
         t["chance"] <= FALSE_DISCOVERIES * (i + 1) / F.size("_tokens"), i + 1)), lambda i: i.isNotNull())
     rows = rows.withColumn("_most", F.coalesce(F.array_max(passing), F.lit(0)))
