@@ -166,6 +166,14 @@ def test_url_rules_match_brute_force(spark):
         assert (r.host, r.path, r.rule, r.verdict) == (host, path, *(max(fits)[2:] if fits else (None, "allow"))), urls[r.page_id]
 
 
+def test_all_good_labels_count_as_trusted(spark, scratch):
+    docs = documents(spark, odd_texts() + [(100 + k, varied(k), "en", "s") for k in range(60)])
+    labels = spark.range(130, 1_000_000).selectExpr("id as doc_id", "1 as quality")
+    labels.union(labels.limit(20)).union(spark.sql("select 110L, 0 union all select null, 1")).write.parquet(f"{scratch}/labels.parquet")
+    want = quality_rules.log_ratios(docs.selectExpr("text", "coalesce(doc_id >= 130, false) as trusted"))
+    assert want.any() and np.array_equal(jobs.quality_ratios(spark, docs, scratch), want)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     ratios = quality_rules.log_ratios(docs.selectExpr("text", "true as trusted"))

@@ -78,8 +78,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_ratios(spark: SparkSession, docs: DataFrame, folder: str) -> np.ndarray:
     """The quality rules' n-gram ratios for `docs`; documents labelled good are the trusted ones."""
-    good = labelled_sample(read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct())
-    texts = docs.select("doc_id", "text").join(F.broadcast(good.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("trusted")).distinct()
+    texts = docs.select("doc_id", "text").join(good.hint("shuffle_hash"), "doc_id", "left")
     return quality_rules.log_ratios(texts)
 
 
