@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import (exact_duplicates, languages, near_duplicates, packing, quality_model, quality_rules, secret_scan,
-                           source_mix, url_rules, web_archives)
+from trendlens.llm import (exact_duplicates, languages, near_duplicates, packing, page_text, quality_model, quality_rules,
+                           secret_scan, source_mix, url_rules, web_archives)
 from trendlens.llm.labelled import labelled_sample
 from trendlens.plans.session import work_dir
 from trendlens.sources.tables import read_table
@@ -112,3 +112,9 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the URL rules allow each page, and the rule that decides."""
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, without what frames it, and its length in characters."""
+    texts = page_text.page_texts(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
