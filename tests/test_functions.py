@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from trendlens.functions import (
     clean_tags,
     format_rate,
+    match_normalized,
     normalize_tag,
     search_key,
     split_tags,
     to_number,
     trending_day,
+    trending_year,
     upload_year,
 )
 
@@ -58,6 +60,20 @@ def test_normalize_tag_trims_spaces_only(spark):
     assert _one(spark, normalize_tag, "\tCats ") == "\tcats "
 
 
+@pytest.mark.parametrize("title,query,found", [
+    ("की बात", "की", True), ("का", "की", False), ("Café au lait", "cafe\u0301", False), ("cafe\u0301!", "CAFE\u0301", True),
+    ("葛\U000e0100城", "葛城", True), ("❤\ufe0f love", "love", True), ("love", "❤\ufe0f", True), ("서울 FM", "울f", True), (None, "a", False)])
+def test_unicode_search_keeps_marks_and_drops_variation_selectors(spark, title, query, found):
+    df = spark.createDataFrame([(title,)], "title string")
+    assert df.select(match_normalized("title", query, unicode=True)).first()[0] is found
+
+
+def test_dates_end_where_the_text_ends(spark):
+    assert _one(spark, upload_year, "2020-01-03T10:00:00.000Z") == 2020
+    assert _one(spark, upload_year, "2020-01-03T10:00:00.000Z\n") is None
+    assert _one(spark, trending_year, "20.03.01\n") is None
+
+
 def test_search_key(spark):
     assert _one(spark, search_key, "J-Hope!") == "jhope"
     assert _one(spark, search_key, None) == ""

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 # A trending day is written year.day.month with a two-digit year, and one or
 # two digits for day and month, e.g. "19.21.11" or "20.5.6".
-TRENDING_DATE_SHAPE = r"^\d{2}\.\d{1,2}\.\d{1,2}$"
+TRENDING_DATE_SHAPE = r"^\d{2}\.\d{1,2}\.\d{1,2}\z"
 TRENDING_DATE_FORMAT = "yy.d.M"
 
+# In both patterns \z is the very end of the text; $ would also match before a final line break.
 # ISO 8601 date-time: date, 'T' or a space, time, optional fraction, and an
 # optional 'Z' or numeric offset (+09:00, +0900 or +09).
 ISO_DATE_TIME = (
     r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?"
-    r"(Z|([+-])(\d{2}):?(\d{2})?)?$"
+    r"(Z|([+-])(\d{2}):?(\d{2})?)?\z"
 )
 
 
@@ -59,6 +60,13 @@ def upload_time(s: Column | str) -> Column:
     return F.when(s.rlike(ISO_DATE_TIME) & (minutes < 60) & (num(18, 2) < 60), utc)
 
 
+def utc_instant(time: Column | str) -> Column:
+    """The instant that a time without zone denotes in UTC, as TIMESTAMP, whatever the session's time zone."""
+    time = F.col(time) if isinstance(time, str) else time
+    since = (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("interval second")
+    return F.timestamp_seconds(since.cast("decimal(20,6)"))
+
+
 def upload_year(s: Column | str) -> Column:
     """UTC year of an ISO 8601 upload time as an int; null when unreadable."""
     return F.year(upload_time(s))

@@ -11,6 +11,7 @@ TAG_SEPARATOR = "|"
 NO_TAGS = "none"
 UNKNOWN_LABEL = "(unknown)"
 LABEL_DASH = " — "
+OUTSIDE_UNICODE_KEY = r"[^\p{L}\p{Nd}\p{Mn}\p{Mc}]|[\x{FE00}-\x{FE0F}\x{E0100}-\x{E01EF}]"
 # Text of nothing but white space, in any script.
 BLANK = r"^[\s\p{Z}]*$"
 
@@ -42,9 +43,12 @@ def valid_tag(tag: Column | str, drop_none: bool = True) -> Column:
 
 
 def search_key(s: Column | str, unicode: bool = False) -> Column:
-    """Loose search key: lower-case, keep only a-z and 0-9 (or, with unicode=True,
-    letters and decimal digits of every script). Null becomes ''."""
-    pattern = r"[^\p{L}\p{Nd}]" if unicode else r"[^a-z0-9]"
+    """Loose search key: lower-case, keep only a-z and 0-9. Null becomes ''.
+
+    With unicode=True, letters, decimal digits and combining marks of every script are kept. Marks tell
+    many words apart, such as the Hindi "ki" and "ka". Variation selectors, which only choose a
+    character's looks, are dropped."""
+    pattern = OUTSIDE_UNICODE_KEY if unicode else r"[^a-z0-9]"
     return F.coalesce(F.regexp_replace(F.lower(_col(s)), pattern, ""), F.lit(""))
 
 

@@ -98,11 +98,11 @@ def country_digests(engagement: DataFrame, categories: DataFrame, tags: DataFram
     )
 
 
-def report_columns(engagement: DataFrame) -> DataFrame:
-    """The report's view of engagement rows: title, category, upload year, the
+def report_columns(engagement: DataFrame, *keys: str) -> DataFrame:
+    """The report's view of engagement rows: `keys`, title, category, upload year, the
     averages renamed likes, comments and views, and the rate."""
     return engagement.select(
-        "title", "category", "upload_year", F.col("avg_likes").alias("likes"),
+        *keys, "title", "category", "upload_year", F.col("avg_likes").alias("likes"),
         F.col("avg_comments").alias("comments"), F.col("avg_views").alias("views"),
         "engagement_rate",
     )
@@ -112,10 +112,10 @@ def trending_report(engagement: DataFrame, normalized_tags: DataFrame, country:
                     k: int = 20) -> DataFrame:
     """The printed report: one country's k highest-rate titles and k most frequent
     normalized tags, as two sections of one table."""
-    eng = ranking.country_top(engagement, country, ranking.engagement_order(), k, "rank").select(
+    top = ranking.country_top(engagement, country, ranking.engagement_order(), k, "rank")
+    eng = report_columns(top, "rank").select(
         F.lit("engagement").alias("section"), "rank", F.col("title").alias("label"), "category",
-        "upload_year", F.col("avg_likes").alias("likes"), F.col("avg_comments").alias("comments"),
-        F.col("avg_views").alias("views"), F.col("engagement_rate").cast("double").alias("value"),
+        "upload_year", "likes", "comments", "views", F.col("engagement_rate").cast("double").alias("value"),
     )
     tag = ranking.country_top(normalized_tags, country, ranking.tag_order(), k, "rank").select(
         F.lit("tags").alias("section"), "rank", F.col("tag").alias("label"),

@@ -155,7 +155,8 @@ SEARCH_ENGAGEMENT_UNICODE_SQL = _EM + f"""
 SELECT country, rank, title, engagement_rate FROM (
   SELECT country, CAST(row_number() OVER (ORDER BY {_ENG_ORDER}) AS INT) AS rank, title, engagement_rate
   FROM em WHERE country = 'JP')
-WHERE contains(coalesce(regexp_replace(lower(title), '[^\\p{{L}}\\p{{Nd}}]', '', 'g'), ''), '\u306e')
+WHERE contains(coalesce(regexp_replace(lower(title),
+  '[^\\p{{L}}\\p{{Nd}}\\p{{Mn}}\\p{{Mc}}]|[\\x{{FE00}}-\\x{{FE0F}}\\x{{E0100}}-\\x{{E01EF}}]', '', 'g'), ''), '\u306e')
 """
 
 SEARCH_CATEGORIES_SQL = _CC + f"""

@@ -254,7 +254,7 @@ def search_engagement(spark: SparkSession, folder: str, country: str = "US",
 
 def search_engagement_unicode(spark: SparkSession, folder: str, country: str = "JP",
                               query: str = "\u306e") -> DataFrame:
-    """As search_engagement, with a key that keeps letters and digits of every script."""
+    """As search_engagement, with a key that keeps letters, digits and combining marks of every script."""
     return search.search_engagement(engagement_table(spark, folder, country), country, query,
                                     unicode=True)
 
