@@ -53,6 +53,18 @@ def test_quality_rules_count_exactly_and_drop_junk(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == sorted(r[0] or 0 for r in rows if got[r[0]].kept)
 
 
+def test_a_text_in_four_languages_has_four_shares(spark):
+    # Each invented language has letters of its own.
+    words = {name: ["".join(letters[(a * b + k) % 5] for k in range(4 + a % 3)) for a in range(1, 6) for b in range(1, 5)]
+             for name, letters in {"one": "abcde", "two": "fghij", "three": "klmno", "four": "pqrst"}.items()}
+    model = fit_languages(documents(spark, [(k, sentence(k, own), name, None) for k in range(12) for name, own in words.items()]))
+    mixed = " ".join(sentence(50, own, length=150) for own in words.values())
+    found = detect_languages(documents(spark, [(1, mixed, None, None), (2, sentence(9, words["two"]), None, None)]), model).collect()
+    shares = {r.doc_id: r.languages for r in found}
+    assert set(shares[1]) == set(words) and all(0.15 < s < 0.35 for s in shares[1].values())
+    assert set(shares[2]) == {"two"}
+
+
 def test_languages_of_unseen_texts(spark):
     rows = [(k, sentence(k, (ENGLISH, GERMAN)[k % 2]), ("en", "de")[k % 2], "s") for k in range(60)]
     both = (100, sentence(1, ENGLISH, 300) + " " + sentence(2, GERMAN, 200), None, "s")

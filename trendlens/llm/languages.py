@@ -22,8 +22,7 @@ NGRAM_BYTES = 3
 BUCKETS = 1 << 15
 SMOOTHING = 0.5
 PASSAGE = 64
-#: Most languages a document can have, and rounds of expectation-maximisation.
-MAX_LANGUAGES = 3
+#: Rounds of expectation-maximisation.
 ROUNDS = 12
 UNDETERMINED = "und"
 
@@ -65,7 +64,7 @@ def _mixtures(likelihood: np.ndarray, owner: np.ndarray, allowed: np.ndarray) ->
 def infer_mixtures(likelihood: np.ndarray, owner: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """The chosen languages' proportions in each document; languages left out have 0.
 
-    Sets of the 1, 2, ... most frequent languages compete. Each further language costs half the
+    Sets of the 1, 2, ... most frequent languages compete, up to all of them. Each further language costs half the
     logarithm of the number of n-grams, for its proportion, plus the logarithm of the number of
     languages, for naming it.
     """
@@ -73,7 +72,7 @@ def infer_mixtures(likelihood: np.ndarray, owner: np.ndarray, grams: np.ndarray)
     full, _ = _mixtures(likelihood, owner, np.ones((len(grams), languages)))
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
     best, chosen = np.full(len(grams), -np.inf), full
-    for size in range(1, min(MAX_LANGUAGES, languages) + 1):
+    for size in range(1, languages + 1):
         share, fit = _mixtures(likelihood, owner, (rank < size).astype(float))
         fit = fit - (size - 1) * (0.5 * np.log(grams) + np.log(languages))
         chosen = np.where((fit > best)[:, None], share, chosen)

@@ -150,19 +150,21 @@ def mixed_pieces(numbered: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
-    """(doc_id, size, source_size, target, taken) of every row of `docs` (doc_id, text, source).
+    """(doc_id, size, source_size, target, taken, shards) of every row of `docs` (doc_id, text, source).
 
     `taken` counts the words that the mix takes from the document, repeats included; it never exceeds
-    MAX_PASSES times the size. The words taken from a source add up to its target, rounded down. Null
+    MAX_PASSES times the size. `shards` lists the output shards that they go to. The words taken from a source add up to its target, rounded down. Null
     is a source of its own, after the others. A text without words has size 0 and gives nothing. Rows
     that repeat a doc_id are documents of their own. Reruns give the same mix.
     """
     numbered, targets = numbered_documents(docs)
-    taken = mixed_pieces(numbered, targets).groupBy("source_no", "start").agg(F.sum("taken").alias("taken"))
+    taken = mixed_pieces(numbered, targets).groupBy("source_no", "start").agg(
+        F.sum("taken").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
     # A text without words starts where the next one does, so it must not meet that one's count.
     return numbered.withColumn("at", F.when(F.col("size") > 0, F.col("start"))).join(
         taken.withColumnRenamed("start", "at"), ["source_no", "at"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.coalesce("shards", F.array().cast("array<long>")).alias("shards"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ FILE_RECORDS = 500
 END = "\r\n\r\n"
 RESPONSE, REVISIT = "response", "revisit"
 _ID = "urn:page:"
+#: About 3,000 years, so that the times of captures without one keep four-digit years for any page_id.
+CAPTURE_SECONDS = 100_000_000_000
 _INDEX_SCHEMA = ("url_key string, captured_at string, page_id long, url string, record_type string, refers_to long, "
                  "payload_bytes long, payload_digest string, file string, position long")
 
@@ -51,10 +53,11 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     MIN_SHARED_BYTES the one with the largest page_id is a response, and the others are revisits that
     refer to it. Rows that repeat that page_id are responses too, and so are all smaller payloads. A
     row without page_id is a revisit when a named row has its payload. Where `pages` has no
-    captured_at (text, ISO 8601), captures count as one second apart in order of page_id. Line
+    captured_at (text, ISO 8601), captures count as one second apart in order of page_id, starting anew after
+    CAPTURE_SECONDS ids. Line
     breaks in a URL become spaces, as a header can't hold them.
     """
-    seconds = F.expr("timestamp_ntz'2000-01-01 00:00:00' + make_dt_interval(0, 0, 0, coalesce(page_id, 0))")
+    seconds = F.expr(f"timestamp_ntz'2000-01-01 00:00:00' + make_dt_interval(0, 0, 0, pmod(coalesce(page_id, 0), {CAPTURE_SECONDS}))")
     time = F.col("captured_at") if "captured_at" in pages.columns else F.concat(F.replace(seconds.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(
