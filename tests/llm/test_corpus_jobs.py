@@ -46,6 +46,34 @@ def test_the_mix_meets_its_targets(spark):
     assert words == +taken
 
 
+def shared_out(sizes: dict) -> dict:
+    """Each source's target: 1.5 times all words by the weights 5, 2, 1, ... with the excess over twice a source's size shared anew."""
+    order = sorted((s for s in sizes if s is not None), key=str) + [None] * (None in sizes)
+    weights = {s: (5, 2, 1)[k % 3] for k, s in enumerate(order)}
+    targets, free, left = {}, set(order), 1.5 * sum(sizes.values())
+    while free:
+        rate = left / sum(weights[s] for s in free)
+        over = {s for s in free if weights[s] * rate > 2 * sizes[s]}
+        targets |= {s: 2 * sizes[s] if over else weights[s] * rate for s in over or free}
+        free -= over or free
+        left -= sum(2 * sizes[s] for s in over)
+    return targets
+
+
+def test_targets_and_shards_of_the_mix(spark):
+    sizes = {"a": 900, "b": 60000, "c": 200, "d": 30000, None: 700}
+    docs = documents(spark, [(10 * k + part, "w " * (size // 10), None, source) for k, (source, size) in enumerate(sizes.items()) for part in range(10)])
+    numbered, targets = source_mix.numbered_documents(docs)
+    found = {r.source: r for r in targets.collect()}
+    assert {s: r.target for s, r in found.items()} == pytest.approx(shared_out(sizes))
+    # Each block of a source draws its shard by hash, so a source's blocks spread evenly over the shards.
+    for source, of in source_mix.mixed_pieces(numbered, targets).select("source_no", "pass_no", "block", "shard").distinct().toPandas().groupby("source_no"):
+        counts, shards = of.shard.value_counts(), of.shard.max() + 1
+        assert abs(counts - len(of) / shards).max() <= 5 * (len(of) / shards) ** 0.5 + 1, source
+    taken = source_mix.words_taken(docs).collect()
+    assert all(bool(r.shards) == (r.taken > 0) and r.shards == sorted(set(r.shards)) for r in taken)
+
+
 def test_permutations_visit_every_block_once(spark):
     for size in (1, 2, 7, 100):
         key = F.lit(5).cast("long")
@@ -56,14 +84,14 @@ def test_permutations_visit_every_block_once(spark):
 
 def test_packed_ids_are_the_documents(spark):
     rows = [r for r in odd_texts() if r[0]] + [(100 + k, sentence(k, length=50 * k), "en", "s") for k in range(40)]
+    rows += [(200, "one <|endoftext|> two<|endoftext|>", None, None), (201, "<|endoftext|", None, None)]
     docs = documents(spark, rows)
     got = packing.pack(packing.token_pieces(docs, jobs.ranks_file())).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = {r[0]: r[1] or "" for r in rows}
     pieces = defaultdict(dict)
     for r in got:
-        pieces[r.doc_id][r.start] = np.frombuffer(r.ids, "<u4")
+        pieces[r.doc_id][r.start] = np.frombuffer(r.ids, "<u2")
         assert len(pieces[r.doc_id][r.start]) == r.length
     for doc_id, own in pieces.items():
         ids = np.concatenate([own[at] for at in sorted(own)])
@@ -144,6 +172,14 @@ def test_archives_give_every_page_back(spark, scratch):
         (i, len((h or "").encode()), "revisit" if h == big and i != 5 else "response", 5 if h == big and i != 5 else None) for i, _, h in pages}
 
 
+def test_archives_of_hashed_ids_and_of_no_pages(spark, scratch):
+    ids = [10**12, 2**63 - 1, -(2**63), -5, 0]
+    web_archives.write_archives(spark.createDataFrame([(i, "http://a.org", f"p{i}") for i in ids], "page_id long, url string, html string"), f"{scratch}/ids")
+    assert sorted(r.page_id for r in web_archives.capture_index(spark, f"{scratch}/ids").collect()) == sorted(ids)
+    web_archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
+    assert web_archives.capture_index(spark, f"{scratch}/none").collect() == []
+
+
 def test_the_loser_tree_merges_sorted_runs():
     order = random.Random(4)
     for count in range(9):
@@ -210,7 +246,7 @@ def test_the_pipeline_takes_odd_rows(spark, scratch):
     short = Counter()
     for own in sequences.values():
         own.sort(key=lambda r: r.offset)
-        ids = np.frombuffer(b"".join(r.ids for r in own), "<u4")
+        ids = np.frombuffer(b"".join(r.ids for r in own), "<u2")
         assert len(ids) == sum(r.length for r in own) <= packing.SEQUENCE
         for r in own:
             if r.doc_tokens == r.length:

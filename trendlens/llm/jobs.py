@@ -96,7 +96,7 @@ def ranks_file() -> str:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenized document lies in sequences of 2048 tokens, with a checksum of its token ids."""
-    packed = packing.pack(packing.token_pieces(read_table(spark, folder, "documents"), ranks_file()))
+    packed = packing.wide_ids(packing.pack(packing.token_pieces(read_table(spark, folder, "documents"), ranks_file())))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -3,8 +3,8 @@
 A document longer than a sequence is cut at multiples of the sequence length. What is packed depends
 only on how many pieces of each length there are. Combinations of up to three lengths that fill a
 sequence are enumerated, and non-negative least squares finds how often to use each so that together
-they meet the histogram. The rounded counts are applied, and a greedy rule packs what is left. Pieces
-are then placed by their number among the pieces of their length.
+they meet the histogram. These numbers are rounded down first, then up as long as there are pieces, and a
+greedy rule packs what is left. Pieces are then placed by their number among the pieces of their length.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from trendlens.plans.session import ensure_checkpoint_dir
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
+#: Tokens that a text can name, with their ids; the rank file has no line for them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Pieces of one length are numbered in this many independent parts.
 PARTS = 1024
 #: Steps of the lengths that triples try for their second piece, and rounds of the least-squares solver.
@@ -36,14 +38,14 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 def encoding(ranks: bytes) -> tiktoken.Encoding:
     """The tokenizer of a rank file's content: lines of a base64 token and its id."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens=SPECIAL_TOKENS)
 
 
 def token_pieces(docs: DataFrame, ranks_file: str) -> DataFrame:
     """(doc_id, start, length, ids, doc_tokens) of every piece of `docs` (doc_id, text).
 
-    `ids` holds the piece's token ids as little-endian unsigned 32-bit numbers, `start` the number of
-    ids before it and `doc_tokens` those of the whole document, with the end mark that follows every
+    `ids` holds the piece's token ids as little-endian unsigned 16-bit numbers, which all ids of such a
+    vocabulary fit; `wide_ids` turns them into 32-bit ones. `start` is the number of ids before the piece and `doc_tokens` those of the whole document, with the end mark that follows every
     text. Null counts as an empty text, whose only id is that mark. The driver reads `ranks_file`.
     """
     with open(ranks_file, "rb") as file:
@@ -54,7 +56,7 @@ def token_pieces(docs: DataFrame, ranks_file: str) -> DataFrame:
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(np.array(tokenizer.encode_ordinary(text.as_py() or ""), "<u4"), np.array([END_OF_TEXT], "<u4"))
+                ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT], "<u2")
                 rows += ((doc_id.as_py(), at, min(SEQUENCE, len(ids) - at), ids[at : at + SEQUENCE].tobytes(), len(ids))
                          for at in range(0, len(ids), SEQUENCE))
                 if len(rows) >= 2000:
@@ -66,6 +68,17 @@ def token_pieces(docs: DataFrame, ranks_file: str) -> DataFrame:
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
 
 
+def wide_ids(pieces: DataFrame) -> DataFrame:
+    """The same pieces with their token ids as little-endian unsigned 32-bit numbers."""
+    def widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("ids")
+            ids = pa.array([np.frombuffer(i.as_buffer(), "<u2").astype("<u4").tobytes() for i in batch.column(at)], pa.binary())
+            yield batch.set_column(at, "ids", ids)
+
+    return pieces.mapInArrow(widened, pieces.schema)
+
+
 def _pieces(rows: list[tuple]) -> pa.RecordBatch:
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
     return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)],
@@ -104,12 +117,15 @@ def packing_plan(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     left, plan = histogram.astype(np.int64).copy(), []
     left[0] = 0
     combinations = _combinations()
-    counts = np.floor(_least_squares(combinations, left)).astype(np.int64)
-    for at in np.argsort(-counts, kind="stable"):
-        lengths, times = np.unique(combinations[at][combinations[at] > 0], return_counts=True)
-        if (count := min(counts[at], (left[lengths] // times).min())) > 0:
-            left[lengths] -= count * times
-            plan.append((tuple(int(x) for x in combinations[at] if x), int(count)))
+    counts = _least_squares(combinations, left)
+    for rounded, order in ((np.floor(counts), -counts), (np.ones(len(counts)), np.floor(counts) - counts)):
+        for at in np.argsort(order, kind="stable"):
+            if not rounded[at] or not left[combinations[at][:2]].any():
+                continue
+            lengths, times = np.unique(combinations[at][combinations[at] > 0], return_counts=True)
+            if (count := min(int(rounded[at]), int((left[lengths] // times).min()))) > 0:
+                left[lengths] -= count * times
+                plan.append((tuple(int(x) for x in combinations[at] if x), count))
     while left.any():
         room, own, rest = SEQUENCE, [], left.copy()
         while len(fitting := np.flatnonzero(rest[: room + 1])):
