@@ -14,6 +14,11 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("trendlens-tests")
+        # One session serves all tests, so its driver needs room and must not keep the plans of thousands of queries.
+        .config("spark.driver.memory", "6g")
+        .config("spark.sql.ui.retainedExecutions", "5")
+        .config("spark.ui.retainedJobs", "50")
+        .config("spark.ui.retainedStages", "50")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")

@@ -59,8 +59,6 @@ PAIRS = [
     ("load_trending_tables", job_sql.LOAD_TRENDING_TABLES_SQL),
     ("stored_tables_readback", job_sql.STORED_TABLES_READBACK_SQL),
     ("snapshot_csv_roundtrip", job_sql.SNAPSHOT_CSV_ROUNDTRIP_SQL),
-    ("incremental_engagement_upsert", job_sql.INCREMENTAL_ENGAGEMENT_UPSERT_SQL),
-    ("incremental_tag_count_upsert", job_sql.INCREMENTAL_TAG_COUNT_UPSERT_SQL),
     ("video_identity_components", job_sql.VIDEO_IDENTITY_COMPONENTS_SQL),
     ("late_trending_records", job_sql.LATE_TRENDING_RECORDS_SQL),
     ("video_title_changes", job_sql.VIDEO_TITLE_CHANGES_SQL),

@@ -63,9 +63,12 @@ def joined_rows(raw: DataFrame, docs: DataFrame, columns: Iterable[str]) -> Data
     `columns` become doubles.
     """
     needed = set(columns) | {"category_id"}
-    records = snapshot_records(raw, [c for c in raw.columns if c in needed])
-    typed = type_counters(derive_years(records))
-    return join_categories(typed, flatten_categories(docs))
+    return typed_and_joined(snapshot_records(raw, [c for c in raw.columns if c in needed]), docs)
+
+
+def typed_and_joined(records: DataFrame, docs: DataFrame) -> DataFrame:
+    """Distinct records of a table or stream, typed and joined to categories, as by `joined_rows`."""
+    return join_categories(type_counters(derive_years(records)), flatten_categories(docs))
 
 
 # Reference SQL (DuckDB) for the shared steps above; each query's SQL appends

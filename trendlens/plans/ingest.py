@@ -1,23 +1,17 @@
-"""Typed snapshot table, loaded file by file, partitioned by country.
+"""The typed snapshot table, partitioned by country, and the quarantine of unreadable records.
 
-Each run takes the snapshot records not loaded yet, types them, joins the
-categories and appends the rows under a folder of its own, partitioned by
-country. A ledger of loaded records and a commit log make the load
-exactly-once: a rerun skips loaded records, a file whose rows come in several
-runs is loaded in full, and a run stopped before its commit leaves nothing
-visible, so the next run loads its records again.
+A load appends only records that the table doesn't hold yet. So the table itself says what is loaded: a rerun
+adds nothing, a file whose rows come in several loads is taken in full, and a load that stopped half-way is
+completed by the next one. All rows of a record are written to one file, so a record is there in full or not.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.prepare import TYPED_SNAPSHOT_COLUMNS, TYPED_SNAPSHOT_SCHEMA, joined_rows
 from trendlens.operators.quality import split_records
-from trendlens.plans.commits import CommitLog, RecordLedger, utc_now
 from trendlens.sources.categories import check_coverage, check_documents, flatten_categories
 from trendlens.sources.snapshots import RECORD_KEY, country_of, snapshot_records
 
@@ -25,43 +19,26 @@ TYPED_INPUT = ["video_id", "title", "category_id", "tags", "trending_date", "pub
                "views", "likes", "comment_count", "arrived_at"]
 
 
-class TypedSnapshotTable:
-    """Append-only typed snapshot rows under `root`, partitioned by country."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = CommitLog(spark, f"{self.root}/commits", "attempt string, committed_at string")
-        self.ledger = RecordLedger(spark, f"{self.root}/ledger")
+def typed_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The typed rows of all loaded records."""
+    return spark.read.schema(TYPED_SNAPSHOT_SCHEMA).parquet(path)
 
-    def load(self, raw: DataFrame, docs: DataFrame) -> str | None:
-        """Load the records of `raw` not loaded yet; returns the run id, or None
-        when every record was already loaded."""
-        check_documents(docs)
-        new = self.ledger.unseen(raw, self.log.read()).select(*RECORD_KEY, *TYPED_INPUT).persist()
-        try:
-            if new.isEmpty():
-                return None
-            check_coverage(new.select(country_of("file_name").alias("country")).distinct(), docs)
-            run_id = f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-            rows = joined_rows(new, docs, TYPED_INPUT).select(*TYPED_SNAPSHOT_COLUMNS)
-            rows.write.partitionBy("country").parquet(f"{self.root}/data/run_id={run_id}")
-            self.ledger.add(new, run_id)
-            self.log.append(run_id, utc_now().isoformat())
-            return run_id
-        finally:
-            new.unpersist()
 
-    def table(self) -> DataFrame:
-        """Rows of every committed run, in the typed snapshot columns.
+def load_snapshots(raw: DataFrame, docs: DataFrame, path: str) -> None:
+    """Append the typed, category-joined rows of the records in `raw` that the table at `path` lacks.
 
-        Runs are matched in a join, so the plan does not grow with their number.
-        """
-        runs = self.log.read().select(F.col("attempt").alias("run_id"))
-        if runs.isEmpty():
-            raise FileNotFoundError(f"nothing loaded yet in {self.root}")
-        data = self.spark.read.schema(f"{TYPED_SNAPSHOT_SCHEMA}, run_id string").parquet(f"{self.root}/data")
-        return data.join(runs, "run_id", "left_semi").select(*TYPED_SNAPSHOT_COLUMNS)
+    Fails, naming the file, when a category document is malformed or missing. Of the table, only the keys in
+    the partitions of the countries in `raw` are read.
+    """
+    check_documents(docs)
+    spark = raw.sparkSession
+    # An empty append creates the table where there is none.
+    spark.createDataFrame([], TYPED_SNAPSHOT_SCHEMA).write.mode("append").partitionBy("country").parquet(path)
+    countries = raw.select(country_of("file_name").alias("country")).distinct()
+    check_coverage(countries, docs)
+    loaded = typed_snapshots(spark, path).where(F.col("country").isin([r.country for r in countries.collect()]))
+    new = raw.join(loaded.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+    joined_rows(new, docs, TYPED_INPUT).select(*TYPED_SNAPSHOT_COLUMNS).write.mode("append").partitionBy("country").parquet(path)
 
 
 def quarantine(raw: DataFrame, docs: DataFrame, clean_path: str, quarantine_path: str) -> dict[str, int]:

@@ -33,7 +33,7 @@ from trendlens.operators.prepare import (
     with_trending_day,
 )
 from trendlens.operators.setops import union_by_name
-from trendlens.plans import incremental, ingest, load
+from trendlens.plans import ingest, load
 from trendlens.plans.session import work_dir
 from trendlens.sources import csv_files, jdbc, tables
 from trendlens.sources.categories import check_documents, flatten_categories
@@ -445,13 +445,12 @@ def ingest_snapshot_files(spark: SparkSession, folder: str, root: str | None = N
     """Load the snapshot files into the typed table partitioned by country and
     return the table: each record once per matching category item.
 
-    Files already loaded under `root` (by default a fresh folder under the
+    Records already loaded under `root` (by default a fresh folder under the
     session's checkpoint folder) are skipped, so rerunning loads nothing twice.
     """
-    table = ingest.TypedSnapshotTable(
-        spark, root or work_dir(spark, f"typed_snapshots_{uuid.uuid4().hex}"))
-    table.load(_raw(spark, folder), _docs(spark, folder))
-    return table.table()
+    path = root or work_dir(spark, f"typed_snapshots_{uuid.uuid4().hex}")
+    ingest.load_snapshots(_raw(spark, folder), _docs(spark, folder), path)
+    return ingest.typed_snapshots(spark, path)
 
 
 # Load job and stored tables --------------------------------------------------------------
@@ -517,28 +516,6 @@ def snapshot_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return csv_files.csv_multiline_scan(spark, path, SNAPSHOT_COLUMNS)
 
 
-# Incremental tables ----------------------------------------------------------------------
-
-UPSERT_BATCHES = 4
-
-
-def incremental_engagement_upsert(spark: SparkSession, folder: str, batches: int = UPSERT_BATCHES,
-                                  root: str | None = None) -> DataFrame:
-    """Apply the snapshot files in arrival order, `batches` at a time, to a stored
-    engagement table; returns the table after the last batch."""
-    table = incremental.engagement_table(
-        spark, root or work_dir(spark, f"engagement_upsert_{uuid.uuid4().hex}"), _docs(spark, folder))
-    return incremental.apply_in_batches(table, _raw(spark, folder), batches)
-
-
-def incremental_tag_count_upsert(spark: SparkSession, folder: str, batches: int = UPSERT_BATCHES,
-                                 root: str | None = None) -> DataFrame:
-    """As incremental_engagement_upsert, for the stored tag table."""
-    table = incremental.tag_table(
-        spark, root or work_dir(spark, f"tag_upsert_{uuid.uuid4().hex}"), _docs(spark, folder))
-    return incremental.apply_in_batches(table, _raw(spark, folder), batches)
-
-
 # Approximate aggregates, graph and models ----------------------------------------------------
 
 def approx_distinct_videos_per_country(spark: SparkSession, folder: str) -> DataFrame:

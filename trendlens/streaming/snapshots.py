@@ -1,31 +1,31 @@
 """Structured Streaming over landed snapshot files.
 
-Raw snapshot rows land as Parquet files (one source CSV per file, or several
-whole files per landed file); the stream reads new files as they appear.
+Raw snapshot rows land as Parquet files (one source CSV per file, or several whole files per landed file); the
+stream reads new files as they appear.
 
-* `ingest_stream` appends typed, category-joined rows to a table partitioned
-  by country;
-* `maintain_table` keeps a `MergeTable` (engagement, tag or category counts,
-  daily counts) current.
+* `ingest_stream` appends typed, category-joined rows to a table partitioned by country.
+* `maintain_table` keeps an aggregate of all records current, for example the engagement table, written with
+  the same operators as for stored records.
 
-Both take in each record once, by the table's own ledger. A batch replayed
-after a failure adds nothing, a file is never too late, and a new checkpoint
-on an existing table goes on where the table is.
+Spark's checkpoint holds what is read, which records were seen and the groups' aggregates. So a stopped stream
+goes on from its last committed batch, and a record counts once however often it is logged. No file is too late.
+With a new checkpoint, a stream reads all landed files again and comes to the same tables. For many records, keep
+the state on disk: set `spark.sql.streaming.stateStore.providerClass` to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from trendlens.functions import trending_day
-from trendlens.plans.incremental import MergeTable
-from trendlens.plans.ingest import TypedSnapshotTable
-from trendlens.sources.snapshots import country_of
+from trendlens.operators.prepare import with_trending_day
+from trendlens.plans.ingest import load_snapshots
+from trendlens.plans.load import TableStore
+from trendlens.sources.snapshots import RECORD_KEY, country_of
 
 
 def snapshot_stream(spark: SparkSession, path: str, schema: StructType,
@@ -37,21 +37,32 @@ def snapshot_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def stream_records(stream: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The distinct records of a stream of raw rows, with `country` and the wanted columns."""
+    wanted = dict.fromkeys([*RECORD_KEY, *columns])
+    return stream.select(*wanted).dropDuplicates(RECORD_KEY).withColumn("country", country_of("file_name"))
 
 
-def ingest_stream(stream: DataFrame, docs: DataFrame, table: TypedSnapshotTable, checkpoint: str,
+def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def ingest_stream(stream: DataFrame, docs: DataFrame, path: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Load the new records of every micro-batch into the typed table."""
-    return _run(stream, lambda batch, _: table.load(batch, docs), checkpoint, available_now)
+    """Load the new records of every micro-batch of raw rows into the typed table at `path`."""
+    return _start(stream.writeStream.foreachBatch(lambda batch, _: load_snapshots(batch, docs, path)), checkpoint, available_now)
+
 
+def maintain_table(table: DataFrame, name: str, store: TableStore, checkpoint: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Publish an aggregate of a stream under `name` in `store` after every micro-batch.
 
-def maintain_table(stream: DataFrame, table: MergeTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge the new records of every micro-batch of raw rows into `table`."""
-    return _run(stream, lambda batch, _: table.apply(batch), checkpoint, available_now)
+    `table` is one grouped aggregation of `stream_records`. Each batch updates the groups of its records in the
+    stream's state and publishes the whole table, so readers see the state after one batch or another.
+    """
+    writer = table.writeStream.outputMode("complete").foreachBatch(lambda batch, _: store.write_all({name: batch}))
+    return _start(writer, checkpoint, available_now)
 
 
 # Daily counts with a lateness limit ---------------------------------------------------------
@@ -64,12 +75,9 @@ def on_time(day: Column, arrived: Column, days: int = LATE_AFTER_DAYS) -> Column
     return arrived < F.date_add(day, days).cast("timestamp_ntz")
 
 
-def daily_partial(rows: DataFrame) -> DataFrame:
-    """Raw rows -> additive daily state per (country, trending_day, video_id, late)."""
-    dated = rows.withColumns({
-        "country": country_of("file_name"),
-        "trending_day": trending_day("trending_date"),
-    }).where(F.col("trending_day").isNotNull())
+def daily_videos(records: DataFrame) -> DataFrame:
+    """Records per (country, trending_day, video_id) and whether they came late, the table behind the daily counts."""
+    dated = with_trending_day(records).where(F.col("trending_day").isNotNull())
     arrived = F.col("arrived_at").cast("timestamp_ntz")
     return dated.groupBy(
         "country", "trending_day", "video_id",
@@ -102,11 +110,3 @@ def finalized_days(state: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     if clock is None:
         return view.where(F.lit(False))
     return view.where(F.date_add("trending_day", days).cast("timestamp_ntz") <= F.lit(clock).cast("timestamp_ntz"))
-
-
-def daily_table(spark: SparkSession, root: str) -> MergeTable:
-    """Stored daily counts, merged per micro-batch; see `daily_view`."""
-    return MergeTable(
-        spark, root, ["country", "trending_day", "video_id", "late"], ["records"],
-        daily_partial, daily_view, maxima=["last_arrival"],
-    )
