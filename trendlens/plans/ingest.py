@@ -21,7 +21,7 @@ TYPED_INPUT = ["video_id", "title", "category_id", "tags", "trending_date", "pub
 
 def typed_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """The typed rows of all loaded records."""
-    return spark.read.schema(TYPED_SNAPSHOT_SCHEMA).parquet(path)
+    return spark.read.schema(TYPED_SNAPSHOT_SCHEMA).parquet(path).select(*TYPED_SNAPSHOT_COLUMNS)
 
 
 def load_snapshots(raw: DataFrame, docs: DataFrame, path: str) -> None:
