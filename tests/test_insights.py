@@ -7,12 +7,14 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_reference_sql import same_rows
 from trendlens.operators import related, series
 from trendlens.operators.latest import latest_before
 from trendlens.operators.tag_rules import tag_rules
-from trendlens.plans import insights, insights_sql, jobs
+from trendlens.plans import insights, insights_sql, jobs, purge
+from trendlens.plans.load import MEASURES, TableStore
 from trendlens.sources import tables
 from trendlens.streaming import sessions
 
@@ -25,6 +27,7 @@ PAIRS = [
     ("channel_profile", insights_sql.CHANNEL_PROFILE_SQL),
     ("country_overlap", insights_sql.COUNTRY_OVERLAP_SQL),
     ("trending_totals", insights_sql.TRENDING_TOTALS_SQL),
+    ("engagement_history", insights_sql.ENGAGEMENT_HISTORY_SQL),
     ("search_request_freshness", insights_sql.SEARCH_REQUEST_FRESHNESS_SQL),
 ]
 
@@ -136,6 +139,31 @@ def test_totals_tell_null_keys_from_subtotals(spark):
     assert series.trending_totals(df.limit(0)).collect() == []
 
 
+def test_purge_leaves_the_tables_of_the_remaining_records(spark, small, scratch):
+    raw, docs = tables.read_table(spark, small, tables.TRENDING_ROWS), tables.read_table(spark, small, tables.CATEGORY_DOCS)
+    gone = [r.video_id for r in raw.where("video_error_or_removed = 'True' AND video_id IS NOT NULL").select("video_id").distinct().collect()]
+    gone = gone or [r.video_id for r in raw.where("video_id IS NOT NULL").select("video_id").distinct().orderBy("video_id").limit(5).collect()]
+    marked = raw.withColumn("video_error_or_removed", F.when(F.col("video_id").isin(gone) & (F.col("line_no") % 2 == 0), "True").otherwise("False"))
+    listed = marked.where("video_error_or_removed = 'True'").select("video_id").distinct()
+    rest = marked.join(listed, "video_id", "left_anti").select(raw.columns)
+    assert 0 < rest.count() < raw.count()
+
+    store, fresh = TableStore(spark, f"{scratch}/store"), TableStore(spark, f"{scratch}/fresh")
+    purge.store_with_records(marked, docs, store)
+    found = purge.purge_removed(docs, store).collect()
+    purge.store_with_records(rest, docs, fresh)
+
+    def same(name: str) -> bool:
+        def rounded(df):
+            return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+        return rounded(store.read(name)) == rounded(fresh.read(name))
+
+    assert all(same(name) for name in MEASURES)
+    assert sum(r.total_after for r in found if r.table_name == "tag_count") == fresh.read("tag_count").agg(F.sum("num_tags")).first()[0]
+    again = purge.purge_removed(docs, store).collect()
+    assert all((r.rows_before, r.total_before) == (r.rows_after, r.total_after) for r in again)
+
+
 # Search requests -----------------------------------------------------------------
 
 def test_latest_mark_at_equal_times_and_across_tasks(spark):

@@ -7,7 +7,7 @@ tenth of all records reaches the reducer as one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions import engagement_ratio, round_to_int
@@ -44,6 +44,24 @@ def engagement_averages(joined: DataFrame) -> DataFrame:
     )
 
 
+def engagement_history(joined: DataFrame) -> DataFrame:
+    """Every version of each engagement group: what `engagement_metrics` gave after each arrival of its rows.
+
+    A version holds from `valid_from`, an arrival time, until `valid_to`, the next one, or still if that is null.
+    Rows are summed up per arrival first, so the running sums go over a group's arrivals and not its rows.
+    """
+    rate = engagement_ratio("likes", "comment_count", "views")
+    measures = {"avg_views": F.col("views"), "avg_likes": F.col("likes"), "avg_comments": F.col("comment_count"), "engagement_rate": rate}
+    sums = [total for name, c in measures.items() for total in (F.sum(c).alias(f"s_{name}"), F.count(c).alias(f"n_{name}"))]
+    arrivals = joined.groupBy(*ENGAGEMENT_KEY, F.col("arrived_at").alias("valid_from")).agg(F.count(F.lit(1)).alias("rows"), *sums)
+    group = Window.partitionBy(*ENGAGEMENT_KEY).orderBy("valid_from")
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    means = {name: F.try_divide(F.sum(f"s_{name}").over(so_far), F.sum(f"n_{name}").over(so_far)) for name in measures}
+    return arrivals.select(
+        *ENGAGEMENT_KEY, "valid_from", F.lead("valid_from").over(group).alias("valid_to"), F.sum("rows").over(so_far).alias("video_count"),
+        *(round_to_int(means[c]).alias(c) for c in ("avg_views", "avg_likes", "avg_comments")), means["engagement_rate"].alias("engagement_rate"))
+
+
 def category_count(engagement: DataFrame) -> DataFrame:
     """Per (country, category): the number of engagement groups, not of records."""
     return engagement.groupBy("country", "category").agg(

@@ -126,3 +126,18 @@ FROM search_requests r LEFT JOIN (SELECT DISTINCT substr(file_name, 1, 2) AS cou
   ON f.country = r.country AND f.arrived_at <= requested_at
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY f.arrived_at DESC NULLS LAST, f.file_name DESC) = 1
 """
+
+ENGAGEMENT_HISTORY_SQL = JOINED_ROWS_SQL + """
+, versions AS (
+  SELECT DISTINCT country, trending_year, upload_year, category, title, arrived_at AS valid_from, count(*) OVER w AS video_count,
+    CAST(round(avg(n_views) OVER w) AS BIGINT) AS avg_views, CAST(round(avg(n_likes) OVER w) AS BIGINT) AS avg_likes,
+    CAST(round(avg(n_comments) OVER w) AS BIGINT) AS avg_comments,
+    avg(CASE WHEN n_views <> 0 THEN (n_likes + n_comments) / n_views END) OVER w AS engagement_rate
+  FROM joined WINDOW w AS (PARTITION BY country, trending_year, upload_year, category, title ORDER BY arrived_at
+    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT country, trending_year, upload_year, category, title, valid_from,
+  lead(valid_from) OVER (PARTITION BY country, trending_year, upload_year, category, title ORDER BY valid_from) AS valid_to,
+  video_count, avg_views, avg_likes, avg_comments, engagement_rate
+FROM versions
+"""
+
