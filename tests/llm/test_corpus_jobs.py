@@ -116,6 +116,17 @@ def test_packing_plans_hold_every_piece():
         assert (used[1:] == histogram[1:]).all()
 
 
+def test_packing_plans_fill_sequences():
+    order = np.random.default_rng(3)
+    cuts = np.sort(order.integers(1, 2048, (3000, 2)), axis=1)
+    lengths = np.column_stack((cuts[:, 0], cuts[:, 1] - cuts[:, 0], 2048 - cuts[:, 1])).ravel()
+    histogram = np.bincount(lengths[lengths > 0], minlength=2049)
+    plan = packing.packing_plan(histogram)
+    full = sum(len(own) * count for own, count in plan if sum(own) == 2048)
+    assert full > 0.95 * histogram.sum()
+    assert sum(count for _, count in plan) <= 3000 * 1.01
+
+
 FORMS = (  # the patterns' plain Python form
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20), ("hex", r"[0-9a-f]+", 0, 24))

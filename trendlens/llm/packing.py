@@ -2,8 +2,8 @@
 
 A document longer than a sequence is cut at multiples of the sequence length. What is packed depends
 only on how many pieces of each length there are. Combinations of up to three lengths that fill a
-sequence are enumerated, and non-negative least squares finds how often to use each so that together
-they meet the histogram. These numbers are rounded down first, then up as long as there are pieces, and a
+sequence are enumerated from the lengths that occur, and non-negative least squares finds how often to
+use each so that together they meet the histogram. These numbers are rounded down first, then up as long as there are pieces, and a
 greedy rule packs what is left. Pieces are then placed by their number among the pieces of their length.
 """
 
@@ -27,9 +27,10 @@ END_OF_TEXT = 1
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Pieces of one length are numbered in this many independent parts.
 PARTS = 1024
-#: Steps of the lengths that triples try for their second piece, and rounds of the least-squares solver.
-TRIPLE_STEP = 64
-SOLVER_ROUNDS = 300
+#: Rounds of the least-squares solver over all lengths, its moves for each length in a round, and the least move that counts.
+SOLVER_ROUNDS = 10
+MOVES = 3
+LEAST_STEP = 0.05
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -85,27 +86,43 @@ def _pieces(rows: list[tuple]) -> pa.RecordBatch:
                                       names=["doc_id", "start", "length", "ids", "doc_tokens"])
 
 
-def _combinations() -> np.ndarray:
-    """Rows of three lengths that add up to a sequence; a zero stands for no piece."""
-    first = np.arange(SEQUENCE // 2, SEQUENCE + 1)
-    pairs = np.column_stack((first, SEQUENCE - first, np.zeros_like(first)))
-    long, short = np.meshgrid(np.arange(1, SEQUENCE), np.arange(TRIPLE_STEP, SEQUENCE, TRIPLE_STEP))
-    triples = np.column_stack((long.ravel(), short.ravel(), SEQUENCE - long.ravel() - short.ravel()))
-    triples = np.sort(triples[triples[:, 2] > 0], axis=1)[:, ::-1]
-    return np.unique(np.concatenate((pairs, triples)), axis=0)
+def _combinations(histogram: np.ndarray) -> np.ndarray:
+    """Rows of up to three lengths that occur and add up to a sequence, longest first; a zero stands for no piece."""
+    lengths = np.flatnonzero(histogram)
+    first, second = (side.ravel() for side in np.meshgrid(lengths, lengths, indexing="ij"))
+    rows = np.column_stack((first, second, SEQUENCE - first - second))
+    rows = rows[(first >= second) & (second >= rows[:, 2]) & (rows[:, 2] >= 0)]
+    rows = rows[(rows[:, 2] == 0) | (histogram[rows[:, 2]] > 0)]
+    return np.concatenate((rows, [[SEQUENCE, 0, 0]])) if histogram[SEQUENCE] else rows
 
 
 def _least_squares(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """Non-negative repeat counts whose pieces come closest to the histogram, by multiplicative updates."""
-    def per_combination(values: np.ndarray) -> np.ndarray:
-        return values[combinations].sum(axis=1)
+    """Non-negative repeat counts whose pieces come closest to the histogram, by coordinate descent.
 
-    counts = np.full(len(combinations), histogram.sum() / 3 / len(combinations))
-    wanted = per_combination(histogram.astype(float))
+    Among the combinations with the same longest length, the one that gains most moves. Starting from
+    zero, few combinations are ever used, so most counts are large enough to survive rounding.
+    """
+    counts, missing = np.zeros(len(combinations)), histogram.astype(float)
+    one, two, three = combinations.T
+    twins, triplets = (one == two).astype(int) + ((two == three) & (two > 0)), (one == three) & (one > 0)
+    # Squared length of a combination's column, in which a length that it holds k times stands as k.
+    squares = (combinations > 0).sum(axis=1) + 2 * twins + 2 * triplets
+    groups = np.searchsorted(one, np.arange(SEQUENCE + 2))
     for _ in range(SOLVER_ROUNDS):
-        used = np.bincount(combinations.ravel(), np.repeat(counts, 3), minlength=len(histogram))
-        used[0] = 0
-        counts *= wanted / np.maximum(per_combination(used), 1e-9)
+        moved = 0.0
+        for longest in range(SEQUENCE, 0, -1):
+            own = slice(groups[longest], groups[longest + 1])
+            for _ in range(MOVES if own.start < own.stop else 0):
+                steps = np.maximum(missing[combinations[own]].sum(axis=1) / squares[own], -counts[own])
+                best = int(np.argmax(steps**2 * squares[own]))
+                if abs(steps[best]) < LEAST_STEP:
+                    break
+                counts[own.start + best] += steps[best]
+                np.subtract.at(missing, combinations[own.start + best], steps[best])
+                missing[0] = 0
+                moved += abs(steps[best])
+        if moved < histogram.sum() / 100:
+            break
     return counts
 
 
@@ -116,11 +133,12 @@ def packing_plan(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """
     left, plan = histogram.astype(np.int64).copy(), []
     left[0] = 0
-    combinations = _combinations()
+    combinations = _combinations(left)
     counts = _least_squares(combinations, left)
-    for rounded, order in ((np.floor(counts), -counts), (np.ones(len(counts)), np.floor(counts) - counts)):
+    down = np.floor(counts)
+    for rounded, order in ((down, -counts), (np.ceil(counts) - down, down - counts)):
         for at in np.argsort(order, kind="stable"):
-            if not rounded[at] or not left[combinations[at][:2]].any():
+            if not rounded[at]:
                 continue
             lengths, times = np.unique(combinations[at][combinations[at] > 0], return_counts=True)
             if (count := min(int(rounded[at]), int((left[lengths] // times).min()))) > 0:
