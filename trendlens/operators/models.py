@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions import clean_tags, engagement_ratio
+from trendlens.plans.session import ensure_checkpoint_dir
 
 TEXT_FEATURES = 1 << 18
 # The rate model has one dense coefficient per feature, so it hashes into fewer.
@@ -77,6 +78,9 @@ def predict_categories(model: PipelineModel, labels: list[str], records: DataFra
 def fill_missing_categories(joined: DataFrame) -> DataFrame:
     """Predict a category for records whose category id has no lookup entry,
     learning from the records whose category is known."""
+    ensure_checkpoint_dir(joined.sparkSession)
+    # Fitting reads the records several times.
+    joined = joined.select("file_name", "line_no", "country", "category_id", "title", "tags", "category").checkpoint()
     known = joined.where(F.col("category").isNotNull())
     unknown = joined.where(F.col("category").isNull())
     model, labels = category_classifier(known)
@@ -129,7 +133,8 @@ def split_of(video_id: str = "video_id", test_share: float = 0.2):
 def engagement_rate_model(joined: DataFrame) -> DataFrame:
     """Train on 80% of videos and predict every video's rate; the held-out
     videos (split = 'test') measure how well the model ranks new uploads."""
-    videos = video_rates(joined).withColumn("split", split_of())
+    ensure_checkpoint_dir(joined.sparkSession)
+    videos = video_rates(joined).withColumn("split", split_of()).checkpoint()
     model = rate_regressor(videos.where(F.col("split") == "train"))
     return model.transform(_prepare_videos(videos)).select(
         "country", "video_id", "category", "title", "engagement_rate",
