@@ -202,8 +202,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     `component_id` is the smallest doc_id of the row's group and `kept` marks the row that has it.
     Letters A-Z count as lower case. A text of fewer than five words is one shingle. Texts that are
     null or have no word form groups of their own and are kept. Rows that repeat a doc_id get the
-    same group when their texts do. A row without doc_id is compared like any other but names no
-    group; it is kept only when its group has no named row.
+    same group when their texts do. A row without doc_id belongs to the group of rows with the same
+    shingles and is kept only when there is none; it isn't compared with texts that are merely similar.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
