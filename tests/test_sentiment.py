@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from trendlens.operators.sentiment import text_sentiment
 
@@ -37,6 +39,15 @@ def test_sentiment_of_unseen_texts(spark):
             assert all(r[f"{name}_sentiment"] == pytest.approx(mean) for r in own)
 
 
+def test_sentiment_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    # Made-up titles and votes.
+    rows = [("US", f"v{k}", "Music", "lovely" if k % 2 else "awful", None, "90" if k % 2 else "30", "30") for k in range(40)]
+    scores = {r.title: r.sentiment for r in text_sentiment(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert seen.get == {"rows": 3} and 0 < scores["awful"] < scores["lovely"] < 1
+
+
 def test_nothing_to_learn_from(spark):
     got = text_sentiment(spark.createDataFrame([("US", "a", None, "fine", None, "50", "0")], SCHEMA)).collect()
     assert [(r.liked_share, r.sentiment, r.country_sentiment) for r in got] == [(1.0, None, None)]

@@ -7,6 +7,8 @@ with its number of votes, so that a few viral videos don't decide what the words
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions import to_number
 from trendlens.operators.models import split_of
-from trendlens.plans.session import ensure_checkpoint_dir
+from trendlens.plans.session import ensure_checkpoint_dir, work_dir
 
 SENTIMENT_INPUT = ["video_id", "title", "description", "category_id", "likes", "dislikes"]
 #: Videos with fewer votes are scored but teach nothing.
@@ -41,17 +43,24 @@ def video_votes(joined: DataFrame) -> DataFrame:
 
 
 def fit_sentiment(videos: DataFrame) -> PipelineModel | None:
-    """The model of `videos` (text, likes, votes); None when likes and dislikes don't both occur."""
+    """The model of `videos` (text, likes, votes); None when likes and dislikes don't both occur.
+
+    The model is saved under the session's checkpoint folder and read back. A freshly trained one carries its
+    training summary and with it the session, which can't be sent to tasks once a query was observed.
+    """
     share = F.col("likes") / F.col("votes")
     outcomes = F.array(F.struct(F.lit(1.0).alias("liked"), share.alias("weight")), F.struct(F.lit(0.0).alias("liked"), (1 - share).alias("weight")))
     votes = videos.where(F.col("votes") >= LEAST_VOTES).select("text", F.inline(outcomes)).where("weight > 0")
     if votes.select("liked").distinct().count() < 2:
         return None
-    return Pipeline(stages=[
+    model = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+", toLowercase=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True),
         LogisticRegression(labelCol="liked", weightCol="weight", regParam=0.05, maxIter=50),
     ]).fit(votes)
+    path = work_dir(videos.sparkSession, f"sentiment_model_{uuid.uuid4().hex}")
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def text_sentiment(joined: DataFrame) -> DataFrame:
