@@ -8,9 +8,11 @@ import random
 import re
 import string
 from collections import Counter, defaultdict
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -106,6 +108,24 @@ def test_packed_ids_are_the_documents(spark):
     assert len(sequences) <= tokens / 2048 * 1.1 + 1
 
 
+def test_repeated_words_are_encoded_once():
+    plain, order, encoded = packing.encoding(Path(jobs.ranks_file()).read_bytes()), random.Random(4), []
+
+    class Recorded(type(plain)):
+        def __init__(self):
+            self.__dict__.update(plain.__dict__)
+
+        def encode_to_numpy(self, text, **options):
+            encoded.append(len(text))
+            return super().encode_to_numpy(text, **options)
+
+    parts = [" ", "  ", "\n", " \n", "a", "don't", "é", "\xa0", "\u3000", "\u2009", " дом", "р ", "す", "漢字 ", "<|endoftext|>", "\x1c", " b", "😀"]
+    texts = [None, "", *("".join(order.choices(parts, k=k % 12)) for k in range(3000)), "here and there " * 50_000]
+    ids, ends = packing.text_ids(Recorded(), pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(ends)] == [[*plain.encode(t or "", allowed_special="all"), 1] for t in texts]
+    assert sum(encoded) < 100_000
+
+
 def test_packing_plans_hold_every_piece():
     order = np.random.default_rng(2)
     for histogram in (np.zeros(2049, int), order.integers(0, 9, 2049), np.bincount([1] * 5000 + [2048] * 3 + [1500] * 40, minlength=2049)):

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ SEQUENCE = 2048
 END_OF_TEXT = 1
 #: Tokens that a text can name, with their ids; the rank file has no line for them.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+#: Bytes of text that are encoded together. More of them repeat more words, but need more memory.
+BATCH_BYTES = 16_000_000
 #: Pieces of one length are numbered in this many independent parts.
 PARTS = 1024
 #: Rounds of the least-squares solver over all lengths, its moves for each length in a round, and the least move that counts.
@@ -42,6 +45,68 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=2)
+def _token_sizes(tokenizer: tiktoken.Encoding) -> np.ndarray:
+    """Bytes of text that each token id stands for."""
+    sizes = np.zeros(tokenizer.max_token_value + 1, np.int64)
+    for token in [*tokenizer.token_byte_values(), *SPECIAL_TOKENS]:
+        sizes[tokenizer.encode_single_token(token)] = len(token)
+    return sizes
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Where UTF-8 bytes hold a single space between two other characters. A token always starts there.
+
+    Next to a character that begins like one of the non-ASCII spaces, a space may be left out.
+    """
+    at = np.flatnonzero(data[3:-1] == 0x20) + 3
+    last, following = data[at - 1], data[at + 1]
+    wide = (last >= 0x80) & ((data[at - 2] == 0xC2) | ((data[at - 3] >= 0xE1) & (data[at - 3] <= 0xE3)))
+    return at[(last > 0x20) & ~wide & (following > 0x20) & (following != 0xC2) & ((following < 0xE1) | (following > 0xE3))]
+
+
+def _bytes_of(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and where each value starts and ends."""
+    ends = np.frombuffer(values.buffers()[1] or bytes(8), np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(values.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
+def text_ids(tokenizer: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts in a row, END_OF_TEXT after each, and where each text's ids start and end.
+
+    Most words of a text occur many times, so each distinct word is encoded once.
+    """
+    data, ends = _bytes_of(pc.fill_null(texts, "").cast(pa.large_binary()))
+    inside, bounds = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+    inside[_word_starts(data)], bounds[ends] = True, True
+    starts = np.flatnonzero(inside | bounds)
+    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
+    which, distinct = words.indices.to_numpy(), words.dictionary
+
+    # Words between two such spaces can be encoded in one go, as they are cut at the same places again.
+    joins = (inside & ~bounds)[starts]
+    plain = np.zeros(len(distinct), bool)
+    plain[which[joins[:-1] & joins[1:]]] = True
+    together, own_ends = _bytes_of(distinct.filter(pa.array(plain)))
+    ids = tokenizer.encode_to_numpy(together.tobytes().decode(), allowed_special="all")
+    cuts = np.searchsorted(np.cumsum(_token_sizes(tokenizer)[ids]), own_ends[1:]) + 1
+    alone = [tokenizer.encode_to_numpy(w.decode(), allowed_special="all") for w in distinct.filter(pa.array(~plain)).to_pylist()]
+
+    counts = np.zeros(len(distinct), np.int64)
+    counts[plain] = np.diff(cuts, prepend=0)
+    counts[~plain] = [len(w) for w in alone]
+    first = np.zeros(len(distinct), np.int64)
+    first[plain] = cuts - counts[plain]
+    first[~plain] = len(ids) + np.cumsum(counts[~plain]) - counts[~plain]
+    ids = np.concatenate([ids, *alone]).astype("<u2")
+
+    used = counts[which]
+    before = np.concatenate(([0], np.cumsum(used)))
+    found = ids[np.repeat(first[which] - before[:-1], used) + np.arange(before[-1])]
+    after = before[np.searchsorted(starts, ends)]
+    return np.insert(found, after[1:], END_OF_TEXT), after + np.arange(len(after))
+
+
 def token_pieces(docs: DataFrame, ranks_file: str) -> DataFrame:
     """(doc_id, start, length, ids, doc_tokens) of every piece of `docs` (doc_id, text).
 
@@ -55,20 +120,36 @@ def token_pieces(docs: DataFrame, ranks_file: str) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(ranks.value)
         for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT], "<u2")
-                rows += ((doc_id.as_py(), at, min(SEQUENCE, len(ids) - at), ids[at : at + SEQUENCE].tobytes(), len(ids))
-                         for at in range(0, len(ids), SEQUENCE))
-                if len(rows) >= 2000:
-                    yield _pieces(rows)
-                    rows = []
-            yield _pieces(rows)
+            # Neighbouring texts are encoded together, up to BATCH_BYTES at a time or a single longer text.
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            at = 0
+            while at < len(batch):
+                end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + BATCH_BYTES, side="right")))
+                yield from _pieces(batch["doc_id"].slice(at, end - at), *text_ids(tokenizer, batch["text"].slice(at, end - at)))
+                at = end
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
 
 
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The pieces of documents whose ids lie in a row, each from one of `ends` to the next."""
+    tokens = np.diff(ends)
+    pieces = -(-tokens // SEQUENCE)
+    doc = np.repeat(np.arange(len(tokens)), pieces)
+    start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * SEQUENCE
+    length = np.minimum(SEQUENCE, tokens[doc] - start)
+    places = np.concatenate(([0], np.cumsum(length))) * ids.itemsize
+    for at in range(0, len(doc), 2000):
+        own = slice(at, at + 2000)
+        part = places[at : at + 2001]
+        texts = pa.BinaryArray.from_buffers(pa.binary(), len(part) - 1, [
+            None, pa.py_buffer((part - part[0]).astype(np.int32)), pa.py_buffer(ids.view(np.uint8)[part[0] : part[-1]])])
+        yield pa.RecordBatch.from_arrays(
+            [doc_ids.take(pa.array(doc[own])), pa.array(start[own]), pa.array(length[own]), texts, pa.array(tokens[doc[own]])],
+            names=["doc_id", "start", "length", "ids", "doc_tokens"])
+
+
 def wide_ids(pieces: DataFrame) -> DataFrame:
     """The same pieces with their token ids as little-endian unsigned 32-bit numbers."""
     def widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,12 +161,6 @@ def wide_ids(pieces: DataFrame) -> DataFrame:
     return pieces.mapInArrow(widened, pieces.schema)
 
 
-def _pieces(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
-    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)],
-                                      names=["doc_id", "start", "length", "ids", "doc_tokens"])
-
-
 def _combinations(histogram: np.ndarray) -> np.ndarray:
     """Rows of up to three lengths that occur and add up to a sequence, longest first; a zero stands for no piece."""
     lengths = np.flatnonzero(histogram)
