@@ -207,3 +207,14 @@ def test_sessions_end_after_a_longer_pause(spark):
 def test_sessions_cover_all_requests(spark, small):
     requests = tables.read_table(spark, small, tables.SEARCH_REQUESTS)
     assert sessions.search_sessions(requests).agg({"requests": "sum"}).first()[0] == requests.count()
+
+
+def test_tags_are_compared_in_close_pairs_only(spark):
+    sets = [("a", ["x", "y", "z"], "v1", 0.1), ("b", ["x", "y"], "v2", 0.2), ("c", ["x", "p", "q", "r"], "v3", 0.3)]
+    links = related.similar_sets(spark.createDataFrame(sets, "set_id string, tags array<string>, video_id string, engagement_rate double"), 5)
+    found = {(r.set_id, r.partner_id): round(r.similarity, 3) for r in links.collect()}
+    assert found == {("a", "a"): 1, ("b", "b"): 1, ("c", "c"): 1, ("a", "b"): 0.667, ("b", "a"): 0.667}
+    # A condition that names the common tags twice would have Spark look for them in every pair.
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line and "array_intersect" in line]
+    assert joins and all(line.count("array_intersect") == 1 and line.index("bit_count") < line.index("array_intersect") for line in joins)
