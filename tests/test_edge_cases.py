@@ -3,12 +3,15 @@ tag pipelines, ordinal ranks and search that keeps overall ranks."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures
 from trendlens.operators import metrics, ranking, search, tags
 from trendlens.operators.prepare import joined_rows
+from trendlens.sources.snapshots import snapshot_records
 
 B_TITLE = 'B, "two"\nlines'
 
@@ -183,3 +186,13 @@ def test_hit_summary_of_texts_and_patterns(spark, monkeypatch):
     needles = spark.createDataFrame(list(wanted), "table string, country string, needle string")
     got = {(r.table, r.country, r.needle): (r.hits, r.first_rank) for r in s.hit_summary(rows, needles).collect()}
     assert got == {k: v for k, v in wanted.items() if v}
+
+
+def test_whole_records_are_shuffled_only_from_files_with_copies(spark):
+    rows = [("a.csv", 1, "x"), ("a.csv", 1, "x"), ("a.csv", 2, "x"), ("b.csv", 1, "x"), ("b.csv", 2, None), (None, 1, "y"), (None, 1, "y"),
+            ("c.csv", None, None), ("c.csv", None, None), ("d.csv", 1, "one"), ("d.csv", 1, "other")]
+    raw = spark.createDataFrame(rows, "file_name string, line_no long, title string")
+    records = snapshot_records(raw)
+    assert Counter((r.file_name, r.line_no, r.title) for r in records.collect()) == Counter(set(rows))
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftAnti" in plan.split("Aggregate")[0]

@@ -42,14 +42,26 @@ def snapshot_records(raw: DataFrame, columns: Iterable[str] | None = None) -> Da
     identical, so a DISTINCT over the projected columns keeps exactly one
     row per record; it runs as a hash aggregation keyed by the whole
     projected row (key included), which spreads evenly however skewed the
-    content is.
+    content is. Whole records are long, so without `columns` only those of
+    files that hold some record twice are shuffled.
     """
-    chosen = raw.columns if columns is None else columns
-    wanted = [c for c in dict.fromkeys(chosen) if c not in RECORD_KEY]
-    records = raw.select(*RECORD_KEY, *wanted).distinct()
+    if columns is None:
+        records = _distinct_rows(raw)
+    else:
+        wanted = [c for c in dict.fromkeys(columns) if c not in RECORD_KEY]
+        records = raw.select(*RECORD_KEY, *wanted).distinct()
     return records.withColumn("country", country_of("file_name"))
 
 
+def _distinct_rows(raw: DataFrame) -> DataFrame:
+    """The distinct rows of `raw`. Rows of files without a repeated key are distinct as they are."""
+    repeated = raw.groupBy(*RECORD_KEY).count().where("count > 1").select(F.col("file_name").alias("_file")).distinct()
+    # File names alone are few and short beside the records.
+    files, same = F.broadcast(repeated), F.col("file_name").eqNullSafe(F.col("_file"))
+    raw = raw.select(*RECORD_KEY, *(c for c in raw.columns if c not in RECORD_KEY))
+    return raw.join(files, same, "left_anti").unionByName(raw.join(files, same, "left_semi").distinct())
+
+
 def country_rows(raw: DataFrame, country: str | None) -> DataFrame:
     """Raw rows of one country.
 
