@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import fixtures
 from trendlens.operators import metrics, ranking, search, tags
 from trendlens.operators.prepare import joined_rows
-from trendlens.sources.snapshots import snapshot_records
+from trendlens.sources.snapshots import snapshot_records, split_possible_copies
 
 B_TITLE = 'B, "two"\nlines'
 
@@ -196,3 +196,13 @@ def test_whole_records_are_shuffled_only_from_files_with_copies(spark):
     assert Counter((r.file_name, r.line_no, r.title) for r in records.collect()) == Counter(set(rows))
     plan = records._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftAnti" in plan.split("Aggregate")[0]
+
+
+def test_one_repeated_record_leaves_the_rest_of_its_file_unshuffled(spark):
+    rows = [(f"{name}.csv", n, f"{name}{n}") for name in "ab" for n in range(1, 501)]
+    raw = spark.createDataFrame([*rows, rows[99], rows[700]], "file_name string, line_no long, title string")
+    single, copies = split_possible_copies(raw)
+    found = Counter((r.file_name, r.line_no, r.title) for r in copies.collect())
+    assert found[rows[99]] == found[rows[700]] == 2 and sum(found.values()) < 30
+    assert single.count() + copies.count() == len(rows) + 2
+    assert Counter((r.file_name, r.line_no, r.title) for r in snapshot_records(raw).collect()) == Counter(rows)

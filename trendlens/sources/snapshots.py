@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_KEY = ["file_name", "line_no"]
+#: Lines of a file that are marked together when one of them is repeated, and the number of different marks.
+MARKED_LINES = 8
+MARKS = 1 << 20
 
 # Columns of a raw snapshot record, in file order.
 SNAPSHOT_COLUMNS = [
@@ -42,8 +45,8 @@ def snapshot_records(raw: DataFrame, columns: Iterable[str] | None = None) -> Da
     identical, so a DISTINCT over the projected columns keeps exactly one
     row per record; it runs as a hash aggregation keyed by the whole
     projected row (key included), which spreads evenly however skewed the
-    content is. Whole records are long, so without `columns` only those of
-    files that hold some record twice are shuffled.
+    content is. Whole records are long, so without `columns` only those
+    that may have copies are shuffled.
     """
     if columns is None:
         records = _distinct_rows(raw)
@@ -53,13 +56,22 @@ def snapshot_records(raw: DataFrame, columns: Iterable[str] | None = None) -> Da
     return records.withColumn("country", country_of("file_name"))
 
 
+def split_possible_copies(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows that are there once, rows that may have copies).
+
+    Repeated keys mark their file's block of lines, as a file that was logged twice repeats whole blocks.
+    Marks are hashes from a fixed range, so there are never too many to broadcast. Rows that share a mark
+    by chance count as possible copies.
+    """
+    mark = F.pmod(F.xxhash64("file_name", F.floor(F.col("line_no") / MARKED_LINES)), F.lit(MARKS))
+    repeated = F.broadcast(raw.groupBy(*RECORD_KEY).count().where("count > 1").select(mark.alias("_mark")).distinct())
+    return raw.join(repeated, mark == F.col("_mark"), "left_anti"), raw.join(repeated, mark == F.col("_mark"), "left_semi")
+
+
 def _distinct_rows(raw: DataFrame) -> DataFrame:
-    """The distinct rows of `raw`. Rows of files without a repeated key are distinct as they are."""
-    repeated = raw.groupBy(*RECORD_KEY).count().where("count > 1").select(F.col("file_name").alias("_file")).distinct()
-    # File names alone are few and short beside the records.
-    files, same = F.broadcast(repeated), F.col("file_name").eqNullSafe(F.col("_file"))
-    raw = raw.select(*RECORD_KEY, *(c for c in raw.columns if c not in RECORD_KEY))
-    return raw.join(files, same, "left_anti").unionByName(raw.join(files, same, "left_semi").distinct())
+    """The distinct rows of `raw`, key first. Rows whose key isn't repeated are distinct as they are."""
+    single, copies = split_possible_copies(raw.select(*RECORD_KEY, *(c for c in raw.columns if c not in RECORD_KEY)))
+    return single.unionByName(copies.distinct())
 
 
 def country_rows(raw: DataFrame, country: str | None) -> DataFrame:
