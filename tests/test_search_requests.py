@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from trendlens.operators import ranking
+from trendlens.operators import ranking, search
 from trendlens.plans import jobs
 
 
@@ -64,3 +65,16 @@ def test_result_lines_show_rank_label_and_value(spark):
     assert lines("engagement", "alpha") == ["2. Alpha — 0.1100", "3. Alpha — (unknown)"]
     # Of the tags counted once, " cats " and "Funny" come before "cats".
     assert lines("tags", "^cats$") == ["1. cats — 2", "4. cats — 1"]
+
+
+def test_pages_of_a_popular_search_come_from_many_tasks(spark):
+    # Made-up titles and requests: everybody asks for the word that all titles have.
+    engagement = spark.range(300).select(
+        F.lit("US").alias("country"), F.lit(2020).alias("trending_year"), F.lit(2020).alias("upload_year"), F.lit("Music").alias("category"),
+        F.format_string("lovely song %d", "id").alias("title"), (F.col("id") / 1000).alias("engagement_rate"))
+    tags = spark.createDataFrame([("US", 2020, "song", 1)], "country string, upload_year int, tag string, num_tags long")
+    requests = spark.createDataFrame([(k, "Song", "engagement", "US") for k in range(40)], "request_id long, search string, table_name string, country string")
+    pages = search.result_pages(requests, engagement, tags)
+    found = pages.select("*", F.spark_partition_id().alias("task")).toPandas()
+    assert len(found) == len(found[["request_id", "rank"]].drop_duplicates()) == 300 * 40
+    assert found.task.value_counts().max() < len(found) / 2
